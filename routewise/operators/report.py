@@ -34,7 +34,9 @@ def assemble_worksheet(
     w = w.withColumnRenamed("_matched", "_sold")
     lst = last.select("run_date", "customer_id", "last_sale_ts", "last_sale_amount")
     w = null_safe_join(w, lst, ["run_date", "customer_id"]).drop("_matched")
-    s = surveys.select("run_date", F.col("customer_num").alias("customer_id"), "reason")
+    s = surveys.select(
+        "run_date", F.col("customer_num").alias("customer_id"), "reason", F.col("response_id").alias("_response_id")
+    )
     w = null_safe_join(w, s, ["run_date", "customer_id"], null_safe=["customer_id"]).drop("_matched")
 
     sale_made = flag_sale_made(F.col("_sold"))
@@ -52,17 +54,26 @@ def assemble_worksheet(
         status.alias("service_status"),
         classify_outcome(F.col("reason"), last_sale_date, status).alias("survey_result"),
         F.col("reason").alias("_survey_reason"),
+        F.col("_response_id"),
+        F.col("last_sale_ts").alias("_last_sale_ts"),
     )
 
 
-def worksheets(tables: Tables, schedule: RunSchedule, strict: bool | None = None) -> DataFrame:
+def worksheets(
+    tables: Tables,
+    schedule: RunSchedule,
+    strict: bool | None = None,
+    skip_run_dates: DataFrame | None = None,
+) -> DataFrame:
     """Worksheet rows of every run day of ``schedule``, with ``run_date`` and the survey reason.
 
-    ``_survey_reason`` is the expected-day survey reason (null when none), kept for
-    reports that count explained visits. With ``strict`` (the default for one run
+    ``_survey_reason`` and ``_response_id`` describe the expected-day survey (null when
+    none) and ``_last_sale_ts`` the last sale, kept for reports built on the worksheet. With ``strict`` (the default for one run
     time) a bad calendar fails the job; otherwise failed run days give no rows.
     """
     runs = resolved_runs(tables.phases, schedule, strict)
+    if skip_run_dates is not None:
+        runs = runs.join(F.broadcast(skip_run_dates.select("run_date")), "run_date", "left_anti")
     due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
     matches = expected_day_matches(tables.invoices, runs, schedule)
     last = last_sales(tables.invoices, runs, schedule)

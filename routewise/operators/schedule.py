@@ -124,18 +124,25 @@ def _strict_resolution(phases: DataFrame, schedule: RunSchedule) -> DataFrame:
     )
 
 
-def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run day, one row per due customer (null customer as one): its first due stop.
+def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run day, each due customer's (null as one) lowest-line_no due stop.
 
-    A stop is due when its phase and weekday code equal the run's; nulls never match.
-    The first stop is the lowest line_no among the due ones, so another slot's row never
-    wins. The territory's region, district and manager come from its first lookup row.
-    The run table is bounded by the run-date range, so it is broadcast and the schedule
-    is never shuffled for the filter.
+    A stop is due when its phase and weekday code equal the run's; nulls never match,
+    so another slot's row never wins. The run table is bounded by the run-date range,
+    so it is broadcast and the schedule is never shuffled for the filter.
     """
     slots = F.broadcast(runs.select("run_date", "expected_day", "phase", "day_of_week"))
     due = stops.join(slots, ["phase", "day_of_week"])
-    first = first_by(due, ["run_date", "expected_day", "customer_id"], "line_no", STOP_COLUMNS)
+    return first_by(due, ["run_date", "expected_day", "customer_id"], "line_no", STOP_COLUMNS)
+
+
+def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFrame) -> DataFrame:
+    """Due customers per run day with their first due stop and its territory's region.
+
+    Region, district and manager come from the territory's first lookup row (exact
+    match; a null territory matches nothing).
+    """
+    first = first_due_stops(stops, runs)
     regions = territory_regions(region_lookup).select("territory", *LOOKUP_COLUMNS)
     with_region = first.join(regions, "territory", "left")
     return with_region.select("run_date", *STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day")

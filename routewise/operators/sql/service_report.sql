@@ -1,93 +1 @@
--- The daily service worksheet for run time ${run_ts}, one row per due customer.
-WITH params AS (
-  SELECT t, e, t - INTERVAL ${lookback_days} DAY AS lookback_start, CAST(CAST(t AS DATE) AS TIMESTAMP) AS run_midnight
-  FROM (
-    SELECT TIMESTAMP '${run_ts}' AS t,
-           CAST(CAST(TIMESTAMP '${run_ts}' AS DATE)
-                - CAST(CASE dayofweek(TIMESTAMP '${run_ts}') WHEN 1 THEN 3 WHEN 0 THEN 2 ELSE 1 END AS INTEGER)
-                AS TIMESTAMP) AS e
-  )
-),
-cal AS (
-  SELECT p.line_no, p.day_name, p.phase_name
-  FROM phases p JOIN params ON p.cal_date = params.e
-  ORDER BY p.line_no LIMIT 1
-),
-codes AS (
-  SELECT CASE day_name WHEN 'Sunday' THEN 1 WHEN 'Monday' THEN 2 WHEN 'Tuesday' THEN 3
-           WHEN 'Wednesday' THEN 4 WHEN 'Thursday' THEN 5 WHEN 'Friday' THEN 6 WHEN 'Saturday' THEN 7 END AS dow,
-         CASE phase_name WHEN 'One' THEN 1 WHEN 'Two' THEN 2 WHEN 'Three' THEN 3 WHEN 'Four' THEN 4 END AS phase
-  FROM cal
-),
-due AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT s.*, row_number() OVER (PARTITION BY s.customer_id ORDER BY s.line_no) AS rn
-    FROM stops s JOIN codes ON s.phase = codes.phase AND s.day_of_week = codes.dow
-  ) WHERE rn = 1
-),
-reg AS (
-  SELECT territory, region, district, territory_manager FROM (
-    SELECT *, row_number() OVER (PARTITION BY territory ORDER BY line_no) AS rn FROM region_lookup
-  ) WHERE rn = 1
-),
-inv AS (
-  SELECT i.* FROM invoices i, params WHERE i.received_ts <= params.t
-),
-matched AS (
-  SELECT customer_id, count(*) AS invoice_lines,
-         CASE WHEN customer_id IS NULL THEN NULL
-              ELSE round_even(sum(coalesce(total_cases, 0)) * 100, 0) / 100 + 0.0 END AS net_sales
-  FROM inv, params WHERE inv.invoice_ts = params.e GROUP BY customer_id
-),
-last_sale AS (
-  SELECT customer_id, invoice_ts AS last_sale_ts, total_cases AS last_sale_amount FROM (
-    SELECT inv.*, row_number() OVER (PARTITION BY customer_id
-                                     ORDER BY invoice_ts DESC, invoice_no DESC, line_no DESC) AS rn
-    FROM inv, params
-    WHERE inv.invoice_ts IS NOT NULL AND inv.invoice_ts >= params.lookback_start
-      AND inv.invoice_ts <> params.run_midnight
-      AND (inv.total_cases IS NULL OR inv.total_cases <> 0)
-      AND inv.customer_id IS NOT NULL
-  ) WHERE rn = 1
-),
-survey AS (
-  SELECT customer_num,
-         CASE WHEN reason IS NULL OR reason IN ('', 'N/A', 'n/a', 'NA', '<NA>', '#NA', '#N/A', '#N/A N/A',
-              'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
-              THEN NULL ELSE reason END AS reason
-  FROM (
-    SELECT s.*, row_number() OVER (PARTITION BY customer_num ORDER BY response_id) AS rn
-    FROM surveys s, params WHERE s.received_ts <= params.t AND s.completed_ts = params.e
-  ) WHERE rn = 1
-),
-joined AS (
-  SELECT due.*, reg.region, reg.district, reg.territory_manager, params.e AS expected_day,
-         matched.invoice_lines IS NOT NULL AS sold, matched.net_sales,
-         last_sale.last_sale_ts, last_sale.last_sale_amount, survey.reason
-  FROM due
-  CROSS JOIN params
-  LEFT JOIN reg ON due.territory = reg.territory
-  LEFT JOIN matched ON due.customer_id IS NOT DISTINCT FROM matched.customer_id
-  LEFT JOIN last_sale ON due.customer_id = last_sale.customer_id
-  LEFT JOIN survey ON due.customer_id IS NOT DISTINCT FROM survey.customer_num
-),
-labelled AS (
-  SELECT *,
-         CASE WHEN sold THEN 'Yes' ELSE 'No' END AS sale_made,
-         coalesce(strftime(last_sale_ts, '%Y-%m-%d %H:%M:%S'), 'No Sale Last 6 Days') AS last_sale_date,
-         CASE WHEN sold THEN 'Completed'
-              WHEN last_sale_amount IS NOT NULL THEN 'Service Completed In Last 6 Days'
-              ELSE '6 Day Non Buy' END AS service_status
-  FROM joined
-)
-SELECT line_no, customer_id, customer_name, territory, route_code, phase, day_of_week, address,
-       delivery_notes, region, district, territory_manager, expected_day,
-       CASE WHEN sold THEN expected_day END AS invoice_on_expected_day,
-       sale_made, net_sales,
-       CASE WHEN net_sales IS NOT NULL AND net_sales <> 0 THEN 1 ELSE 0 END AS positive_sale,
-       last_sale_date, last_sale_amount, service_status,
-       coalesce(reason,
-                CASE WHEN last_sale_date = 'No Sale Last 6 Days' AND service_status = '6 Day Non Buy' THEN 'Missed Stop'
-                     WHEN service_status = 'Service Completed In Last 6 Days' THEN service_status
-                     ELSE 'Completed' END) AS survey_result
-FROM labelled
+SELECT * EXCLUDE (run_date, survey_reason, survey_response_id, last_sale_ts) FROM w

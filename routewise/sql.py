@@ -15,4 +15,4 @@ _ROOT = Path(__file__).resolve().parent
 def sql_text(relative: str, **params: object) -> str:
     """The SQL file ``relative`` (to the package) with its parameters filled in."""
     text = (_ROOT / relative).read_text()
-    return string.Template(text).substitute({k: str(v) for k, v in params.items()})
+    return string.Template(text).safe_substitute({k: str(v) for k, v in params.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -34,6 +35,9 @@ def _norm(v):
         return round(v, 6) + 0.0
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        # DuckDB results come back through pandas, which widens dates to midnight.
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
