@@ -75,16 +75,27 @@ def resolved_runs(phases: DataFrame, schedule: RunSchedule, strict: bool | None
     Strict resolution, the default for a single run time, fails the job when the
     calendar has no row for the expected day or the row's labels are not listed.
     Otherwise failed run days are left out (see :func:`run_day_status`).
+
+    The result has one row per run day, at most the schedule's span (itself capped),
+    so it is computed once and handed to the plan as a local table: every join
+    against it is a broadcast, and the calendar is not re-read by each branch.
     """
     if strict is None:
         strict = schedule.is_single
     if not strict:
         spark = phases.sparkSession
         status = run_day_status(schedule.frame(spark), phases)
-        return status.where(F.col("failure").isNull()).drop("failure")
-    if not schedule.is_single:
+        runs = status.where(F.col("failure").isNull()).drop("failure")
+    elif not schedule.is_single:
         raise ValueError("strict resolution needs a single run time")
-    return _strict_resolution(phases, schedule)
+    else:
+        runs = _strict_resolution(phases, schedule)
+    return _local_copy(runs)
+
+
+def _local_copy(small: DataFrame) -> DataFrame:
+    """The same rows as a local relation; only for tables bounded by a parameter."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
 
 
 def _strict_resolution(phases: DataFrame, schedule: RunSchedule) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routewise.operators import billing, daily, history, survey_reports, validation
 from routewise.operators.report import service_report as _service_report
@@ -17,7 +18,10 @@ from routewise.operators.schedule import first_stop_per_customer as _first_stop_
 from routewise.operators.schedule import route_day_codes as _route_day_codes
 from routewise.operators.schedule import territory_regions as _territory_regions
 from routewise.plans import defaults as d
+from routewise.plans import maintenance
 from routewise.runs import RunSchedule
+from routewise.schema import WORKSHEET_COLUMNS
+from routewise.sources.scratch import new_output_path
 from routewise.sources.tables import read_table, read_tables
 
 
@@ -240,3 +244,79 @@ def late_data_report_changes(
     spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
 ) -> DataFrame:
     return history.late_data_report_changes(read_tables(spark, folder), _range(first, last, at))
+
+
+# Tables on storage ------------------------------------------------------------------
+
+
+def service_report_backfill(
+    spark: SparkSession,
+    folder: str,
+    first: str = d.RANGE_FIRST,
+    last: str = d.RANGE_LAST,
+    at: str = d.RUN_AT,
+    output: str | None = None,
+) -> DataFrame:
+    """Backfill worksheets for a run-day range and return the partitioned table.
+
+    Without ``output`` a fresh folder below the session's shared folder is used; the
+    failures table sits beside it with the suffix ``_failures``.
+    """
+    output = output or new_output_path(spark, "worksheet_backfill")
+    maintenance.backfill_worksheets(
+        read_tables(spark, folder),
+        dt.date.fromisoformat(first),
+        dt.date.fromisoformat(last),
+        dt.time.fromisoformat(at),
+        output,
+        output + "_failures",
+    )
+    return maintenance.read_run_day_table(spark, output, ["run_date", *WORKSHEET_COLUMNS])
+
+
+def worksheet_history_merge(
+    spark: SparkSession,
+    folder: str,
+    first: str = d.RANGE_FIRST,
+    last: str = d.RANGE_LAST,
+    at: str = d.RUN_AT,
+    history: str | None = None,
+) -> DataFrame:
+    """Merge every run day of the range into a history table (later half first, then all)."""
+    history = history or new_output_path(spark, "worksheet_history")
+    tables = read_tables(spark, folder)
+    a, b = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    middle = a + (b - a) / 2
+    at_time = dt.time.fromisoformat(at)
+    maintenance.merge_worksheet_days(tables, RunSchedule(middle, b, at_time), history)
+    maintenance.merge_worksheet_days(tables, RunSchedule(a, b, at_time), history)
+    return maintenance.read_run_day_table(spark, history, maintenance.HISTORY_COLUMNS)
+
+
+def invoice_dedup_upsert(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
+    """Merge the invoice feed into a curated line table, month by month of receipt.
+
+    The last month is applied twice to show that reapplying a batch changes nothing.
+    """
+    curated = curated or new_output_path(spark, "curated_invoices")
+    invoices = read_table(spark, folder, "invoices")
+    month = F.date_format(F.col("received_ts"), "yyyy-MM")
+    # The receipt months are a handful of strings; each becomes one merge job.
+    months = sorted(r[0] for r in invoices.select(month.alias("m")).distinct().collect())
+    for m in [*months, *months[-1:]]:
+        maintenance.merge_invoice_batch(invoices.where(month == F.lit(m)), curated)
+    return maintenance.read_curated_invoices(spark, curated)
+
+
+def invoice_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the quarantine and clean invoice tables; return the quarantine table."""
+    output = output or new_output_path(spark, "invoice_quarantine")
+    maintenance.write_invoice_quarantine(read_table(spark, folder, "invoices"), output + "/quarantine", output + "/clean")
+    return spark.read.parquet(output + "/quarantine")
+
+
+def survey_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the quarantine and clean survey tables; return the quarantine table."""
+    output = output or new_output_path(spark, "survey_quarantine")
+    maintenance.write_survey_quarantine(read_table(spark, folder, "surveys"), output + "/quarantine", output + "/clean")
+    return spark.read.parquet(output + "/quarantine")

@@ -53,6 +53,7 @@ TABLE_LEVEL = [
     "unscheduled_customer_invoices",
     "off_schedule_service",
     "invoice_quarantine",
+    "invoice_dedup_upsert",
     "survey_quarantine",
     "survey_reason_normalization",
     "survey_reason_counts",
@@ -106,6 +107,14 @@ def late_data_sql(first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str
     return sql_text("operators/sql/late_data_report_changes.sql", known=known, final=final)
 
 
+def backfill_sql(first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:
+    return worksheet_parts(first, last, at, False) + sql_text("operators/sql/service_report_backfill.sql")
+
+
+def history_sql(first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:
+    return worksheet_parts(first, last, at, False) + sql_text("operators/sql/worksheet_history_merge.sql")
+
+
 def table_sql(name: str) -> str:
     return sql_text(
         f"operators/sql/{name}.sql",
@@ -120,5 +129,7 @@ def oracle_statements() -> dict[str, str]:
     out = {name: single_run_sql(name) for name in SINGLE_RUN}
     out.update({name: range_sql(name) for name in RANGE})
     out["late_data_report_changes"] = late_data_sql()
+    out["service_report_backfill"] = backfill_sql()
+    out["worksheet_history_merge"] = history_sql()
     out.update({name: table_sql(name) for name in TABLE_LEVEL})
     return out

@@ -45,7 +45,8 @@ class RunSchedule:
     """Run dates ``first`` to ``last`` at time of day ``at``.
 
     ``weekdays_only`` keeps Monday to Friday. ``lookback_days`` is the length of the
-    recent-sale window (six days by default).
+    recent-sale window (six days by default). ``skip_dates`` leaves run dates out,
+    e.g. the days an interrupted backfill already wrote.
     """
 
     first: dt.date
@@ -53,6 +54,7 @@ class RunSchedule:
     at: dt.time
     weekdays_only: bool = False
     lookback_days: int = LOOKBACK_DAYS
+    skip_dates: tuple[dt.date, ...] = ()
 
     def __post_init__(self) -> None:
         if self.first > self.last:
@@ -115,6 +117,8 @@ class RunSchedule:
         )
         if self.weekdays_only:
             days = days.where(~F.dayofweek("run_date").isin(1, 7))
+        if self.skip_dates:
+            days = days.where(~F.col("run_date").isin([date_literal(d) for d in self.skip_dates]))
         run_ts = F.concat(F.col("run_date").cast("string"), F.lit(" " + at)).cast("timestamp_ntz")
         return days.select(
             "run_date",
