@@ -11,6 +11,7 @@ from routewise.functions.calendar import decode_phase, decode_weekday
 from routewise.operators.common import first_by
 from routewise.runs import RunSchedule, date_literal, ts_literal
 from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS
+from routewise.sources.tables import literal_table
 
 RUN_COLUMNS = ["run_date", "run_ts", "expected_day", "run_midnight", "lookback_start"]
 
@@ -95,7 +96,7 @@ def resolved_runs(phases: DataFrame, schedule: RunSchedule, strict: bool | None
 
 def _local_copy(small: DataFrame) -> DataFrame:
     """The same rows as a local relation; only for tables bounded by a parameter."""
-    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+    return literal_table(small.sparkSession, small.collect(), small.schema)
 
 
 def _strict_resolution(phases: DataFrame, schedule: RunSchedule) -> DataFrame:

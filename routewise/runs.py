@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from routewise.functions.calendar import previous_workday, previous_workday_of
 from routewise.schema import LOOKBACK_DAYS
 
-# A range longer than this is almost certainly a parameter mistake; it also keeps the
-# broadcast run table small on every executor.
-MAX_RUN_DAYS = 20_000
+# A range longer than this (ten years) is almost certainly a parameter mistake; it also
+# keeps the run table, which is planned as literal rows and broadcast, small.
+MAX_RUN_DAYS = 3_660
 
 
 def ts_literal(value: dt.datetime | dt.date) -> Column:
