@@ -109,6 +109,11 @@ def backfill_worksheets(
         _write_run_days(failed.select("expected_day", F.col("failure").alias("reason"), "run_date"), failures)
 
 
+def read_backfill_failures(spark: SparkSession, path: str) -> DataFrame:
+    """The failed run days of a backfill (empty when none failed)."""
+    return spark.read.schema(FAILURES).parquet(path).select("run_date", "expected_day", "reason")
+
+
 def read_run_day_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(F.col("run_date").cast("date").alias("run_date"), *[c for c in columns if c != "run_date"])
