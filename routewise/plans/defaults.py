@@ -15,3 +15,10 @@ WORKLOAD_LAST = "2024-06-30"
 LATE_DAYS = 2          # an invoice line is late when received over two days after its stamp
 TOP_CUSTOMERS = 20     # customers listed by the concentration report
 REPEAT_MISSES = 3      # misses that make a customer a repeat-missed customer
+
+# Run time whose due customers the risk model scores (the Monday after the range).
+SCORE_RUN_TS = "2024-07-01 08:00:00"
+# Day up to which the case forecast learns; later visits are forecast and backtested.
+FORECAST_AS_OF = "2024-05-31"
+# Last day the invoice history is complete; visits up to it carry their actual demand.
+OBSERVED_UNTIL = "2024-06-28"

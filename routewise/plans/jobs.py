@@ -320,3 +320,32 @@ def survey_quarantine(spark: SparkSession, folder: str, output: str | None = Non
     output = output or new_output_path(spark, "survey_quarantine")
     maintenance.write_survey_quarantine(read_table(spark, folder, "surveys"), output + "/quarantine", output + "/clean")
     return spark.read.parquet(output + "/quarantine")
+
+
+# Learned views -----------------------------------------------------------------------
+
+
+def missed_stop_risk_model(
+    spark: SparkSession,
+    folder: str,
+    first: str = d.RANGE_FIRST,
+    last: str = d.RANGE_LAST,
+    at: str = d.RUN_AT,
+    score_run_ts: str = d.SCORE_RUN_TS,
+) -> DataFrame:
+    """Miss probabilities of the customers due at ``score_run_ts``, learned from the range."""
+    from routewise.operators import models
+
+    scores, _ = models.missed_stop_risk(read_tables(spark, folder), _range(first, last, at), score_run_ts)
+    return scores
+
+
+def customer_case_forecast(
+    spark: SparkSession, folder: str, as_of: str = d.FORECAST_AS_OF, observed_until: str = d.OBSERVED_UNTIL
+) -> DataFrame:
+    """Forecast each scheduled customer's next two visits after ``as_of``, with actuals to compare."""
+    from routewise.operators import models
+
+    return models.case_forecast(
+        read_tables(spark, folder), dt.date.fromisoformat(as_of), observed_until=dt.date.fromisoformat(observed_until)
+    )
