@@ -65,17 +65,57 @@ def recent_invoices_for_runs(invoices: DataFrame, runs: DataFrame, schedule: Run
     )
 
 
+def _sale_groups(invoices: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Sale lines collapsed to one row per (customer, stamp, first run day that sees them).
+
+    A line counts for run day D when it was received by D's run time, i.e. from the
+    first run date on or after ``received_ts`` minus the run's time of day. Lines of
+    one customer with the same stamp and first run date therefore behave alike for
+    every run, and only the best of them (largest invoice_no, then line_no) can be a
+    last sale. Collapsing them before expanding into run days shrinks the expansion,
+    most of all for customers with many lines a day.
+    """
+    at = F.expr(f"INTERVAL '{schedule.at.strftime('%H:%M:%S.%f')}' HOUR TO SECOND")
+    shifted = F.col("received_ts") - at
+    shifted_day = shifted.cast("date")
+    first_run = F.when(shifted == shifted_day.cast("timestamp_ntz"), shifted_day).otherwise(F.date_add(shifted_day, 1))
+    sales = invoices.where(
+        (F.col("received_ts") <= ts_literal(schedule.latest_run_ts))
+        & (F.col("invoice_ts") >= ts_literal(schedule.earliest_lookback))
+        & ~F.col("total_cases").eqNullSafe(0.0)
+        & F.col("customer_id").isNotNull()
+    )
+    return sales.groupBy("customer_id", "invoice_ts", first_run.alias("first_run_date")).agg(
+        F.max(F.struct("invoice_no", "line_no", "total_cases")).alias("best")
+    )
+
+
 def last_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
     """Per run day and non-null customer, the latest recent line whose quantity is not 0.
 
     A null quantity counts as a sale. Ties on the time go to the largest invoice_no,
-    then line_no. ``max(struct)`` combines per task before the shuffle, so a customer
-    holding a large share of the lines costs one row per task.
+    then line_no. Both aggregations combine per task before their shuffle, so a
+    customer holding a large share of the lines costs one row per task and key.
     """
-    recent = recent_invoices_for_runs(invoices, runs, schedule)
-    sales = recent.where(~F.col("total_cases").eqNullSafe(0.0) & F.col("customer_id").isNotNull())
-    best = sales.groupBy("run_date", "customer_id").agg(
-        F.max(F.struct("invoice_ts", "invoice_no", "line_no", "total_cases")).alias("b")
+    groups = _sale_groups(invoices, schedule)
+    lo = F.greatest(F.col("first_run_date"), date_literal(schedule.first))
+    hi = F.least(
+        F.date_add(F.col("invoice_ts").cast("date"), schedule.lookback_days + 1), date_literal(schedule.last)
+    )
+    candidates = groups.withColumn("run_date", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
+    windows = F.broadcast(runs.select("run_date", "run_midnight", "lookback_start"))
+    recent = candidates.join(windows, "run_date").where(
+        (F.col("invoice_ts") >= F.col("lookback_start")) & (F.col("invoice_ts") != F.col("run_midnight"))
+    )
+    best = recent.groupBy("run_date", "customer_id").agg(
+        F.max(
+            F.struct(
+                "invoice_ts",
+                F.col("best.invoice_no").alias("invoice_no"),
+                F.col("best.line_no").alias("line_no"),
+                F.col("best.total_cases").alias("total_cases"),
+            )
+        ).alias("b")
     )
     return best.select(
         "run_date",

@@ -141,11 +141,16 @@ def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
 
     A stop is due when its phase and weekday code equal the run's; nulls never match,
     so another slot's row never wins. The run table is bounded by the run-date range,
-    so it is broadcast and the schedule is never shuffled for the filter.
+    so it is broadcast and the schedule is never shuffled for the filter. The pick
+    runs on narrow columns only; the wide stop row (address, notes) is fetched once
+    per picked line afterwards instead of travelling through the aggregation.
     """
     slots = F.broadcast(runs.select("run_date", "expected_day", "phase", "day_of_week"))
-    due = stops.join(slots, ["phase", "day_of_week"])
-    return first_by(due, ["run_date", "expected_day", "customer_id"], "line_no", STOP_COLUMNS)
+    due = stops.select("line_no", "customer_id", "phase", "day_of_week").join(slots, ["phase", "day_of_week"])
+    picked = due.groupBy("run_date", "expected_day", "customer_id").agg(F.min("line_no").alias("line_no"))
+    return picked.join(stops.drop("customer_id"), "line_no").select(
+        "run_date", "expected_day", *STOP_COLUMNS
+    )
 
 
 def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFrame) -> DataFrame:
