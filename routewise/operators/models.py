@@ -40,28 +40,36 @@ def _history_features(visits: DataFrame) -> DataFrame:
 
     ``visits`` has run_date, customer_id, territory, day_of_week and, for past
     visits, ``missed`` and ``served_recently`` flags (null for the visit scored).
+    Customer windows span the customer's due run days; the territory rate is built
+    from per-(territory, run day) counts, so its window spans run days too.
     """
     earlier = Window.partitionBy("customer_id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     by_customer = Window.partitionBy("customer_id").orderBy("run_date")
-    terr = Window.partitionBy("territory").orderBy("run_date").rangeBetween(Window.unboundedPreceding, -1)
     missed = F.col("missed").cast("double")
-    v = visits.withColumn("_day", F.unix_date("run_date"))
     v = (
-        v.withColumn("prior_due", F.count("missed").over(earlier).cast("double"))
+        visits.withColumn("prior_due", F.count("missed").over(earlier).cast("double"))
         .withColumn("prior_missed", F.coalesce(F.sum(missed).over(earlier), F.lit(0.0)))
         .withColumn("prior_served_recently", F.coalesce(F.sum(F.col("served_recently").cast("double")).over(earlier), F.lit(0.0)))
         .withColumn("last_visit_missed", F.coalesce(F.lag(missed).over(by_customer), F.lit(0.0)))
-        .withColumn(
-            "territory_prior_miss_rate",
-            F.coalesce(
-                F.sum(missed).over(terr.orderBy("_day")) / F.count("missed").over(terr.orderBy("_day")), F.lit(0.0)
-            ),
-        )
     )
+    daily = visits.groupBy("territory", "run_date").agg(
+        F.sum(missed).alias("_m"), F.count("missed").alias("_n")
+    )
+    before = Window.partitionBy("territory").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.select(
+        F.col("territory").alias("_territory"),
+        F.col("run_date").alias("_run_date"),
+        F.coalesce(F.sum("_m").over(before) / F.sum("_n").over(before), F.lit(0.0)).alias("territory_prior_miss_rate"),
+    )
+    v = v.join(
+        daily,
+        F.col("territory").eqNullSafe(F.col("_territory")) & (F.col("run_date") == F.col("_run_date")),
+        "left",
+    ).drop("_territory", "_run_date")
     return v.withColumn(
         "prior_miss_rate",
         F.when(F.col("prior_due") > 0, F.col("prior_missed") / F.col("prior_due")).otherwise(F.lit(0.0)),
-    ).drop("_day")
+    )
 
 
 def _past_visits(w: DataFrame) -> DataFrame:

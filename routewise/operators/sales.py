@@ -36,35 +36,6 @@ def recent_invoices(invoices: DataFrame, run_ts: dt.datetime, lookback_days: int
     )
 
 
-def recent_invoices_for_runs(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Pairs of (run day, invoice line) where the line is in that run's look-back window.
-
-    A line can only fall in the windows of run days between the day before it was
-    received and a week after its stamp; those candidate days are generated per line
-    and matched to the broadcast run table by equality, so the work grows with the
-    lines times the window length, not with lines times run days.
-    """
-    pre = invoices.where(
-        (F.col("received_ts") <= ts_literal(schedule.latest_run_ts))
-        & (F.col("invoice_ts") >= ts_literal(schedule.earliest_lookback))
-    )
-    if schedule.is_single:
-        candidates = pre.withColumn("run_date", date_literal(schedule.first))
-    else:
-        lo = F.greatest(F.date_sub(F.col("received_ts").cast("date"), 1), date_literal(schedule.first))
-        hi = F.least(
-            F.date_add(F.col("invoice_ts").cast("date"), schedule.lookback_days + 1),
-            date_literal(schedule.last),
-        )
-        candidates = pre.withColumn("run_date", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
-    windows = F.broadcast(runs.select("run_date", "run_ts", "run_midnight", "lookback_start"))
-    return candidates.join(windows, "run_date").where(
-        (F.col("received_ts") <= F.col("run_ts"))
-        & (F.col("invoice_ts") >= F.col("lookback_start"))
-        & (F.col("invoice_ts") != F.col("run_midnight"))
-    )
-
-
 def _sale_groups(invoices: DataFrame, schedule: RunSchedule) -> DataFrame:
     """Sale lines collapsed to one row per (customer, stamp, first run day that sees them).
 

@@ -60,10 +60,20 @@ def stop_validation(stops: DataFrame, region_lookup: DataFrame) -> DataFrame:
     known = region_lookup.select("territory").where(F.col("territory").isNotNull()).distinct()
     known = known.withColumn("_known", F.lit(True))
     s = stops.join(known, "territory", "left")
+    # Rows without a customer cannot repeat or contradict a row, so they skip the
+    # per-customer windows instead of all landing in one window partition.
+    keyed = s.where(F.col("customer_id").isNotNull())
     slot = Window.partitionBy("customer_id", "phase", "day_of_week").orderBy("line_no")
     earlier = Window.partitionBy("customer_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_slot_rank", F.row_number().over(slot))
-    s = s.withColumn("_lo", F.min("territory").over(earlier)).withColumn("_hi", F.max("territory").over(earlier))
+    keyed = keyed.withColumn("_slot_rank", F.row_number().over(slot))
+    keyed = keyed.withColumn("_lo", F.min("territory").over(earlier)).withColumn("_hi", F.max("territory").over(earlier))
+    unkeyed = s.where(F.col("customer_id").isNull()).select(
+        "*",
+        F.lit(1).alias("_slot_rank"),
+        F.lit(None).cast("string").alias("_lo"),
+        F.lit(None).cast("string").alias("_hi"),
+    )
+    s = keyed.unionByName(unkeyed)
     has_slot = F.col("customer_id").isNotNull() & F.col("phase").isNotNull() & F.col("day_of_week").isNotNull()
     conflict = (
         F.col("customer_id").isNotNull()

@@ -20,8 +20,9 @@ from routewise.operators.daily import missed_stop_list
 from routewise.operators.report import service_report
 from routewise.operators.survey_reports import survey_quarantine
 from routewise.plans.maintenance import merge_invoice_batch
+from routewise.runs import parse_run_time
 from routewise.schema import INVOICES, SURVEYS
-from routewise.sources.tables import Tables, literal_table
+from routewise.sources.tables import Tables
 from routewise.streaming.ledger import land_batch, read_feed, read_ledger
 
 
@@ -79,10 +80,10 @@ def start_survey_ingest(
     copy that has arrived, wherever it arrived.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, ledger)
-        days = batch.select(F.col("received_ts").cast("date").alias("received_day")).distinct()
-        landed = read_ledger(spark, ledger, SURVEYS).withColumn("received_day", F.col("received_ts").cast("date"))
-        touched = landed.join(F.broadcast(days), "received_day", "left_semi").drop("received_day")
+        land_batch(batch, batch_id, ledger, F.col("received_ts"))
+        days = batch.select(F.col("received_ts").cast("date").alias("day")).distinct()
+        landed = read_ledger(spark, ledger, SURVEYS)
+        touched = landed.join(F.broadcast(days), "day", "left_semi").select(*SURVEYS.fieldNames())
         q, c = survey_quarantine(touched)
         day_of = touched.select("response_id", F.col("received_ts").cast("date").alias("received_day")).distinct()
         _write_days(q.join(day_of, "response_id"), quarantine, "received_day")
@@ -112,20 +113,21 @@ def start_daily_cases(
 ) -> StreamingQuery:
     """Keep per-day invoiced cases current; a late line refreshes its own invoice day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, ledger)
-        days = batch.where(F.col("invoice_ts").isNotNull()).select(
-            F.col("invoice_ts").cast("date").alias("invoice_day")
-        ).distinct()
+        land_batch(batch, batch_id, ledger, F.col("invoice_ts"))
+        days = batch.where(F.col("invoice_ts").isNotNull()).select(F.col("invoice_ts").cast("date").alias("day")).distinct()
         landed = read_ledger(spark, ledger, INVOICES)
-        touched = landed.join(F.broadcast(days), F.col("invoice_ts").cast("date") == F.col("invoice_day"), "left_semi")
+        touched = landed.join(F.broadcast(days), "day", "left_semi").select(*INVOICES.fieldNames())
         _write_days(daily_cases(touched), output, "invoice_day")
 
     return _start(read_feed(spark, source, INVOICES, files_per_batch), handle, checkpoint, available_now)
 
 
 def _refresh_worksheet(spark: SparkSession, fixed: Tables, invoice_ledger: str, survey_ledger: str, run_ts, output: str, missed_only: bool) -> None:
+    # Ledgers are partitioned by receipt day: later days cannot count for the run.
+    run_day = F.lit(parse_run_time(run_ts).date().isoformat()).cast("date")
     tables = fixed.replace(
-        invoices=read_ledger(spark, invoice_ledger, INVOICES), surveys=read_ledger(spark, survey_ledger, SURVEYS)
+        invoices=read_ledger(spark, invoice_ledger, INVOICES).where(F.col("day") <= run_day).select(*INVOICES.fieldNames()),
+        surveys=read_ledger(spark, survey_ledger, SURVEYS).where(F.col("day") <= run_day).select(*SURVEYS.fieldNames()),
     )
     result = missed_stop_list(tables, run_ts) if missed_only else service_report(tables, run_ts)
     result.write.mode("overwrite").parquet(output)
@@ -151,16 +153,13 @@ def start_live_worksheet(
     received after the run time never count.
     """
     inv_ledger, srv_ledger = f"{work}/invoice_ledger", f"{work}/survey_ledger"
-    for ledger, schema in ((inv_ledger, INVOICES), (srv_ledger, SURVEYS)):
-        # An empty landing lets the ledger be read before its feed's first batch.
-        literal_table(spark, [], schema).write.mode("ignore").parquet(f"{ledger}/batch={0:012d}-empty")
     # Both feeds refresh one output; the lock keeps their refreshes from interleaving.
     lock = threading.Lock()
 
     def handler(ledger):
         def handle(batch: DataFrame, batch_id: int) -> None:
             with lock:
-                land_batch(batch, batch_id, ledger)
+                land_batch(batch, batch_id, ledger, F.col("received_ts"))
                 _refresh_worksheet(spark, fixed, inv_ledger, srv_ledger, run_ts, output, missed_only)
 
         return handle

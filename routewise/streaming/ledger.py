@@ -1,26 +1,43 @@
 """Exactly-once landing of micro-batches.
 
 ``foreachBatch`` may run a micro-batch again after a failure, with the same batch id
-and the same rows. Each batch is therefore written to its own ``batch=<id>`` folder
-with overwrite: a replay replaces its own earlier attempt and never adds a second
-copy. Writes become visible at job commit, so a reader sees whole batches only.
-Downstream tables are recomputed from the ledger, only for the partitions a batch
-touched.
+and the same rows. Each batch is written to its own ``day=<d>/batch=<id>`` partitions
+with dynamic overwrite: a replay replaces its own earlier attempt and never adds a
+second copy. Writes become visible at job commit, so readers see whole batches only.
+The day column is the one downstream refreshes select by, so a refresh reads only
+the days a batch touched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routewise.plans.maintenance import _path_exists
+from routewise.sources.tables import literal_table
 
-def land_batch(batch: DataFrame, batch_id: int, ledger: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{ledger}/batch={batch_id:012d}")
+LEDGER_PARTS = [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
+
+
+def land_batch(batch: DataFrame, batch_id: int, ledger: str, day: Column) -> None:
+    (
+        batch.withColumn("day", day.cast("date"))
+        .withColumn("batch", F.lit(batch_id).cast("long"))
+        .repartition("day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch")
+        .parquet(ledger)
+    )
 
 
 def read_ledger(spark: SparkSession, ledger: str, schema: T.StructType) -> DataFrame:
-    """Every row landed so far, each stored copy once per landing (copies in the feed stay)."""
-    return spark.read.schema(schema).option("basePath", ledger).parquet(f"{ledger}/batch=*")
+    """Every row landed so far with its ``day`` and ``batch``; copies in the feed stay."""
+    full = T.StructType([*schema.fields, *LEDGER_PARTS])
+    if not _path_exists(spark, ledger):
+        return literal_table(spark, [], full)
+    return spark.read.schema(full).parquet(ledger)
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
