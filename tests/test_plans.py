@@ -8,7 +8,7 @@ from tests.helpers import data_dir
 
 
 def plan_text(df) -> str:
-    df.write.format("noop").mode("overwrite").save()  # let adaptive planning settle
+    df.collect()  # the explain below then shows the final adaptive plan
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain("formatted")
