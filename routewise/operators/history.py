@@ -208,3 +208,38 @@ def late_data_report_changes(tables: Tables, schedule: RunSchedule) -> DataFrame
         F.col("survey_result").alias("known_survey_result"),
         F.col("final_survey_result"),
     )
+
+
+def route_code_compliance(w: DataFrame) -> DataFrame:
+    """Per route and weekday code, due visits, misses and completion over the range.
+
+    Helps re-plan routes: a route whose visits on one weekday are often missed shows
+    up as a low completion rate for that (route_code, day_of_week).
+    """
+    g = w.groupBy("route_code", "day_of_week").agg(
+        F.count(F.lit(1)).alias("due_visits"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.count_if(F.col("sale_made") == YES).alias("sold_on_day"),
+        F.count_if(_missed()).alias("missed"),
+        F.count_if(_explained()).alias("explained"),
+    )
+    return g.withColumn("completion_rate", (F.col("due_visits") - F.col("missed")) / F.col("due_visits"))
+
+
+def outcome_changes(w: DataFrame) -> DataFrame:
+    """Due visits whose result differs from the same customer's previous due visit.
+
+    Flapping between served and missed points at unreliable visits. The window spans
+    one customer's due run days, bounded by the range, not by the data.
+    """
+    keyed = w.where(F.col("customer_id").isNotNull())
+    prev = Window.partitionBy("customer_id").orderBy("run_date")
+    rows = keyed.select(
+        "customer_id",
+        "run_date",
+        "expected_day",
+        F.lag("run_date").over(prev).alias("previous_run_date"),
+        F.lag("survey_result").over(prev).alias("previous_result"),
+        "survey_result",
+    )
+    return rows.where(F.col("previous_run_date").isNotNull() & (F.col("previous_result") != F.col("survey_result")))

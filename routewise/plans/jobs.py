@@ -240,6 +240,18 @@ def miss_recovery_days(
     return history.miss_recovery_days(history.range_worksheets(t, _range(first, last, at)), t.invoices)
 
 
+def route_code_compliance(
+    spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
+) -> DataFrame:
+    return history.route_code_compliance(_w(spark, folder, first, last, at))
+
+
+def outcome_changes(
+    spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
+) -> DataFrame:
+    return history.outcome_changes(_w(spark, folder, first, last, at))
+
+
 def late_data_report_changes(
     spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
 ) -> DataFrame:

@@ -33,6 +33,8 @@ RANGE = [
     "repeat_missed_customers",
     "customer_miss_streaks",
     "miss_recovery_days",
+    "route_code_compliance",
+    "outcome_changes",
 ]
 TABLE_LEVEL = [
     "territory_regions",
