@@ -11,7 +11,6 @@ from routewise.functions.calendar import decode_phase, decode_weekday
 from routewise.operators.common import first_by
 from routewise.runs import RunSchedule, date_literal, ts_literal
 from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS
-from routewise.sources.tables import literal_table
 
 RUN_COLUMNS = ["run_date", "run_ts", "expected_day", "run_midnight", "lookback_start"]
 
@@ -78,8 +77,11 @@ def resolved_runs(phases: DataFrame, schedule: RunSchedule, strict: bool | None
     Otherwise failed run days are left out (see :func:`run_day_status`).
 
     The result has one row per run day, at most the schedule's span (itself capped),
-    so it is computed once and handed to the plan as a local table: every join
-    against it is a broadcast, and the calendar is not re-read by each branch.
+    so every join against it is a broadcast. It is cached, so the branches of a plan
+    that use it share one computed copy instead of each re-reading the calendar; a
+    lost copy is recomputed from the calendar. Strict resolution fills the cache
+    at once, so a bad calendar fails in one small job, with its own message, before
+    the worksheet starts.
     """
     if strict is None:
         strict = schedule.is_single
@@ -91,12 +93,10 @@ def resolved_runs(phases: DataFrame, schedule: RunSchedule, strict: bool | None
         raise ValueError("strict resolution needs a single run time")
     else:
         runs = _strict_resolution(phases, schedule)
-    return _local_copy(runs)
-
-
-def _local_copy(small: DataFrame) -> DataFrame:
-    """The same rows as a local relation; only for tables bounded by a parameter."""
-    return literal_table(small.sparkSession, small.collect(), small.schema)
+    runs = runs.cache()
+    if strict:
+        runs.count()
+    return runs
 
 
 def _strict_resolution(phases: DataFrame, schedule: RunSchedule) -> DataFrame:

@@ -19,7 +19,7 @@ from routewise.functions.calendar import previous_workday, previous_workday_of
 from routewise.schema import LOOKBACK_DAYS
 
 # A range longer than this (ten years) is almost certainly a parameter mistake; it also
-# keeps the run table, which is planned as literal rows and broadcast, small.
+# keeps the run table, which every executor receives as a broadcast, small.
 MAX_RUN_DAYS = 3_660
 
 
