@@ -68,6 +68,8 @@ def last_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> D
     then line_no. Both aggregations combine per task before their shuffle, so a
     customer holding a large share of the lines costs one row per task and key.
     """
+    if schedule.is_single:
+        return _last_sales_single(invoices, runs, schedule)
     groups = _sale_groups(invoices, schedule)
     lo = F.greatest(F.col("first_run_date"), date_literal(schedule.first))
     hi = F.least(
@@ -97,6 +99,28 @@ def last_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> D
     )
 
 
+def _last_sales_single(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """One run time: the window is a literal filter, so one aggregation suffices.
+
+    ``runs`` is not needed: the run date is the schedule's, and a strict schedule has
+    already been checked against the calendar when its run table was resolved.
+    """
+    run_ts = schedule.run_time(schedule.first)
+    sales = recent_invoices(invoices, run_ts, schedule.lookback_days).where(
+        ~F.col("total_cases").eqNullSafe(0.0) & F.col("customer_id").isNotNull()
+    )
+    best = sales.groupBy("customer_id").agg(
+        F.max(F.struct("invoice_ts", "invoice_no", "line_no", "total_cases")).alias("b")
+    )
+    return best.select(
+        date_literal(schedule.first).alias("run_date"),
+        "customer_id",
+        F.col("b.invoice_ts").alias("last_sale_ts"),
+        label_no_sale(F.col("b.invoice_ts")).alias("last_sale_date"),
+        F.col("b.total_cases").alias("last_sale_amount"),
+    )
+
+
 def expected_day_matches(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
     """Per run day and customer (null as one), the lines stamped exactly on the expected day.
 
