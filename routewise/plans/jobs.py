@@ -21,7 +21,9 @@ from routewise.plans import defaults as d
 from routewise.plans import maintenance
 from routewise.runs import RunSchedule
 from routewise.schema import WORKSHEET_COLUMNS
+from routewise.sources.csv_export import read_csv_export
 from routewise.sources.scratch import new_output_path
+from routewise.sources.sink import write_worksheet
 from routewise.sources.tables import read_table, read_tables
 
 
@@ -32,9 +34,20 @@ def _range(first: str, last: str, at: str) -> RunSchedule:
 # One run time -----------------------------------------------------------------------
 
 
-def service_report(spark: SparkSession, folder: str, run_ts: str = d.RUN_TS) -> DataFrame:
-    """The daily service worksheet for ``run_ts``."""
-    return _service_report(read_tables(spark, folder), run_ts)
+def service_report(
+    spark: SparkSession, folder: str, run_ts: str = d.RUN_TS, output: str | None = None
+) -> DataFrame:
+    """The daily service worksheet for ``run_ts``.
+
+    With ``output`` the worksheet is also written there as CSV, replacing the previous
+    one, and the written file is what is returned (read back with the worksheet's
+    types).
+    """
+    report = _service_report(read_tables(spark, folder), run_ts)
+    if output is None:
+        return report
+    write_worksheet(report, output)
+    return read_csv_export(spark, output, report.schema)
 
 
 def run_day_resolution(spark: SparkSession, folder: str, run_ts: str = d.RUN_TS) -> DataFrame:

@@ -131,3 +131,15 @@ def test_worksheet_file_round_trip(spark):
     assert back.columns == WORKSHEET_COLUMNS
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
     assert isinstance(report.schema["expected_day"].dataType, T.TimestampNTZType)
+
+
+def test_daily_job_writes_and_replaces_the_worksheet(spark):
+    from routewise.plans import jobs
+    from tests.helpers import data_dir
+
+    out = tempfile.mkdtemp(prefix="routewise-job-") + "/worksheet"
+    first = jobs.service_report(spark, data_dir("sf0.001"), output=out)
+    second = jobs.service_report(spark, data_dir("sf0.001"), output=out)
+    plain = jobs.service_report(spark, data_dir("sf0.001"))
+    assert first.count() == second.count() == plain.count() > 0
+    assert sorted(map(tuple, second.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
