@@ -138,8 +138,8 @@ def test_daily_job_writes_and_replaces_the_worksheet(spark):
     from tests.helpers import data_dir
 
     out = tempfile.mkdtemp(prefix="routewise-job-") + "/worksheet"
-    first = jobs.service_report(spark, data_dir("sf0.001"), output=out)
-    second = jobs.service_report(spark, data_dir("sf0.001"), output=out)
+    first = jobs.service_report(spark, data_dir("sf0.001"), output=out).count()
+    second = jobs.service_report(spark, data_dir("sf0.001"), output=out)  # replaces the first file
     plain = jobs.service_report(spark, data_dir("sf0.001"))
-    assert first.count() == second.count() == plain.count() > 0
+    assert first == second.count() == plain.count() > 0
     assert sorted(map(tuple, second.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
