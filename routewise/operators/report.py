@@ -21,7 +21,7 @@ from routewise.operators.sales import expected_day_matches, last_sales
 from routewise.operators.schedule import due_stops_for_runs, resolved_runs
 from routewise.operators.surveys import expected_day_surveys
 from routewise.runs import RunSchedule
-from routewise.schema import WORKSHEET_COLUMNS
+from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS, WORKSHEET_COLUMNS
 from routewise.sources.tables import Tables
 
 
@@ -44,7 +44,9 @@ def assemble_worksheet(
     status = classify_service(sale_made, F.col("last_sale_amount"))
     return w.select(
         "run_date",
-        *[c for c in WORKSHEET_COLUMNS[:13]],
+        *STOP_COLUMNS,
+        *LOOKUP_COLUMNS,
+        "expected_day",
         F.when(F.col("_sold"), F.col("expected_day")).alias("invoice_on_expected_day"),
         sale_made.alias("sale_made"),
         F.col("net_sales"),
@@ -63,8 +65,9 @@ def worksheets(tables: Tables, schedule: RunSchedule, strict: bool | None = None
     """Worksheet rows of every run day of ``schedule``, with ``run_date`` and the survey reason.
 
     ``_survey_reason`` and ``_response_id`` describe the expected-day survey (null when
-    none) and ``_last_sale_ts`` the last sale, kept for reports built on the worksheet. With ``strict`` (the default for one run
-    time) a bad calendar fails the job; otherwise failed run days give no rows.
+    none) and ``_last_sale_ts`` the last sale, kept for reports built on the worksheet.
+    With ``strict`` (the default for one run time) a bad calendar fails the job;
+    otherwise failed run days give no rows.
     """
     runs = resolved_runs(tables.phases, schedule, strict)
     due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
