@@ -72,12 +72,20 @@ def customer_regions(stops: DataFrame, region_lookup: DataFrame) -> DataFrame:
 
 
 def region_daily_cases(invoices: DataFrame, stops: DataFrame, region_lookup: DataFrame) -> DataFrame:
-    """Delivered cases per region and invoice day, customers placed by their first stop."""
-    lines = _dated_lines(invoices).join(customer_regions(stops, region_lookup), "customer_id", "left")
-    return lines.groupBy("region", "invoice_day").agg(
-        F.countDistinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(_cases()).alias("cases"),
+    """Delivered cases per region and invoice day, customers placed by their first stop.
+
+    Lines are first reduced to one row per customer and day, combining inside each
+    task, so a customer with a large share of the lines reaches the region join as
+    one row per day.
+    """
+    per_customer = _dated_lines(invoices).groupBy("customer_id", "invoice_day").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(_cases()).alias("cases")
+    )
+    placed = per_customer.join(customer_regions(stops, region_lookup), "customer_id", "left")
+    return placed.groupBy("region", "invoice_day").agg(
+        F.count("customer_id").alias("customers"),
+        F.sum("lines").alias("lines"),
+        F.sum("cases").alias("cases"),
     )
 
 
@@ -112,16 +120,25 @@ def customer_invoice_concentration(invoices: DataFrame, k: int = 10) -> DataFram
 
 
 def unscheduled_customer_invoices(invoices: DataFrame, stops: DataFrame) -> DataFrame:
-    """Billing activity of customers that have no route stop at all."""
+    """Billing activity of customers that have no route stop at all.
+
+    Aggregated per customer before the anti-join with the schedule, so the join sees
+    one row per customer however many lines a customer has.
+    """
     scheduled = stops.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    lines = distinct_lines(invoices).where(F.col("customer_id").isNotNull()).join(scheduled, "customer_id", "left_anti")
-    return lines.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("invoice_no").alias("invoices"),
-        F.min("invoice_ts").alias("first_invoice_ts"),
-        F.max("invoice_ts").alias("last_invoice_ts"),
-        F.sum(_cases()).alias("cases"),
+    per_customer = (
+        distinct_lines(invoices)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("invoice_no").alias("invoices"),
+            F.min("invoice_ts").alias("first_invoice_ts"),
+            F.max("invoice_ts").alias("last_invoice_ts"),
+            F.sum(_cases()).alias("cases"),
+        )
     )
+    return per_customer.join(scheduled, "customer_id", "left_anti")
 
 
 def off_schedule_service(invoices: DataFrame, stops: DataFrame, phases: DataFrame) -> DataFrame:
