@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the operators, used to cross-check them on DuckDB.
+"""SQL statements kept beside the operators, used to cross-check them on DuckDB.
 
 Each ``.sql`` file states what one query returns in plain SQL over the input tables
 (registered as views under their names). Parameters are written ``${name}``.
