@@ -94,7 +94,7 @@ def days_since_last_sale(spark: SparkSession, folder: str, run_ts: str = d.RUN_T
     return daily.days_since_last_sale(read_tables(spark, folder), run_ts)
 
 
-# Reference data ---------------------------------------------------------------------
+# Schedule and lookup data ----------------------------------------------------------
 
 
 def territory_regions(spark: SparkSession, folder: str) -> DataFrame:
