@@ -68,3 +68,61 @@ def test_worksheet_matches_statement_on_random_rows(spark, stops, invoices, surv
     for name, (rows, schema) in data.items():
         con.register(name, arrow(rows, schema))
     assert_same(service_report(tables, golden.RUN_TS), con, single_run_sql("service_report", golden.RUN_TS))
+
+
+range_stamps = st.sampled_from(
+    [dt.datetime(2024, 1, d) for d in range(19, 32)] + [dt.datetime(2024, 1, 26, 10, 30), dt.datetime(2025, 1, 27), None]
+)
+range_received = st.sampled_from(
+    [
+        dt.datetime(2024, 1, 25, 12, 0),
+        dt.datetime(2024, 1, 27, 7, 59),
+        dt.datetime(2024, 1, 27, 8, 0),
+        dt.datetime(2024, 1, 27, 8, 1),
+        dt.datetime(2024, 1, 29, 8, 0),
+        dt.datetime(2024, 1, 30, 23, 0),
+    ]
+)
+range_invoice_row = st.tuples(customers, range_stamps, st.sampled_from([0.0, 1.0, -1.0, 2.125, None]), range_received)
+range_survey_row = st.tuples(
+    customers,
+    st.sampled_from([dt.datetime(2024, 1, 26), dt.datetime(2024, 1, 25), dt.datetime(2024, 1, 29)]),
+    st.sampled_from(["Store closed", "", "N/A", None]),
+    range_received,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(stop_row, min_size=1, max_size=8),
+    st.lists(range_invoice_row, max_size=14),
+    st.lists(range_survey_row, max_size=6),
+)
+def test_range_worksheets_match_statement_on_random_rows(spark, stops, invoices, surveys):
+    from routewise.operators.report import worksheets
+    from routewise.plans.oracles import worksheet_parts
+    from routewise.runs import RunSchedule
+    from routewise.schema import WORKSHEET_COLUMNS
+    from routewise.sql import sql_text
+
+    stop_rows = [(i, c, f"S{c}", t, "R", p, d, "addr", None) for i, (c, t, p, d) in enumerate(stops, 1)]
+    stop_rows += [(100 + i, c, f"S{c}", t, "R", 1, 2, "addr", None) for i, (c, t, _, _) in enumerate(stops)]
+    inv_rows = [(100 + i // 2, i % 2 + 1, c, ts, q, q, "P", r) for i, (c, ts, q, r) in enumerate(invoices)]
+    srv_rows = [(500 + i, c, ts, reason, None, "D", r) for i, (c, ts, reason, r) in enumerate(surveys)]
+    data = {
+        "stops": (stop_rows, STOPS),
+        "invoices": (inv_rows, INVOICES),
+        "surveys": (srv_rows, SURVEYS),
+        "phases": (golden.PHASE_ROWS, PHASES),
+        "region_lookup": (golden.LOOKUP_ROWS, REGION_LOOKUP),
+    }
+    tables = Tables(**{name: literal_table(spark, rows, schema) for name, (rows, schema) in data.items()})
+    con = duckdb.connect()
+    for name, (rows, schema) in data.items():
+        con.register(name, arrow(rows, schema))
+    schedule = RunSchedule.daily("2024-01-25", "2024-01-31", "08:00:00", weekdays_only=False)
+    got = worksheets(tables, schedule, strict=False).select("run_date", *WORKSHEET_COLUMNS)
+    sql = worksheet_parts("2024-01-25", "2024-01-31", "08:00:00", False) + sql_text(
+        "operators/sql/service_report_backfill.sql"
+    )
+    assert_same(got, con, sql)
