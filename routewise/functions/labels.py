@@ -26,9 +26,18 @@ def flag_positive_sale(net_sales: Column) -> Column:
     return F.when(net_sales.isNotNull() & (net_sales != 0), 1).otherwise(0)
 
 
+def ntz_text(ts: Column) -> Column:
+    """A timestamp_ntz as ``yyyy-MM-dd HH:mm:ss``, whatever the session time zone.
+
+    ``date_format`` would pass the value through the session time zone, which moves
+    wall-clock times inside a daylight-saving gap; the string cast does not.
+    """
+    return F.substring(ts.cast("string"), 1, 19)
+
+
 def label_no_sale(last_sale_ts: Column) -> Column:
     """The last sale time as text, or ``No Sale Last 6 Days`` when there is none."""
-    return F.coalesce(F.date_format(last_sale_ts, "yyyy-MM-dd HH:mm:ss"), F.lit(NO_RECENT_SALE))
+    return F.coalesce(ntz_text(last_sale_ts), F.lit(NO_RECENT_SALE))
 
 
 def classify_service(sale_made: Column, last_sale_amount: Column) -> Column:

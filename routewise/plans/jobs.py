@@ -325,7 +325,7 @@ def invoice_dedup_upsert(spark: SparkSession, folder: str, curated: str | None =
     """
     curated = curated or new_output_path(spark, "curated_invoices")
     invoices = read_table(spark, folder, "invoices")
-    month = F.date_format(F.col("received_ts"), "yyyy-MM")
+    month = F.substring(F.col("received_ts").cast("string"), 1, 7)
     # The receipt months are a handful of strings; each becomes one merge job.
     months = sorted(r[0] for r in invoices.select(month.alias("m")).distinct().collect())
     for m in [*months, *months[-1:]]:

@@ -105,3 +105,17 @@ def test_reason_normalization(spark):
     df = literal_table(spark, [(r[0],) for r in rows], T.StructType([T.StructField("r", T.StringType())]))
     got = [(r[0], r[1]) for r in df.select(reason_code(F.col("r")), reason_key(F.col("r"))).collect()]
     assert got == [(r[1], r[2]) for r in rows]
+
+
+def test_last_sale_text_ignores_session_time_zone(spark):
+    from routewise.functions import label_no_sale
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York (clocks jump to 03:00).
+        ts = F.lit("2024-03-10 02:30:00").cast("timestamp_ntz")
+        assert one(spark, label_no_sale(ts)) == "2024-03-10 02:30:00"
+        assert one(spark, label_no_sale(F.lit(None).cast("timestamp_ntz"))) == NO_RECENT_SALE
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
