@@ -69,19 +69,19 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(np.count_nonzero((a == b) & (a != 0)) / used)) if used else 1.0
 
 
-def _text_of(fingerprint: np.ndarray) -> str:
-    return fingerprint.astype(">u2").tobytes().hex()
+def _packed(fingerprint: np.ndarray) -> bytes:
+    return fingerprint.astype(">u2").tobytes()
 
 
 _COLUMNS = {
     "n_chars": pa.int64(),
-    "edited_sha256": pa.string(),
-    "fingerprint": pa.string(),
-    "edited_fingerprint": pa.string(),
+    "edited_sha256": pa.binary(),
+    "fingerprint": pa.binary(),
+    "edited_fingerprint": pa.binary(),
     "near_edited": pa.float64(),
     "near_next": pa.float64(),
 }
-_SCHEMA = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_SCHEMA = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compared(text: str, own: np.ndarray, following: str, next_own: np.ndarray) -> tuple:
@@ -89,8 +89,8 @@ def _compared(text: str, own: np.ndarray, following: str, next_own: np.ndarray)
     cut = len(text) // 4
     edited = text[: len(text) - cut] + following[:cut]
     changed = order_minhash(edited) if cut else own
-    digest = hashlib.sha256(edited.encode()).hexdigest()
-    return len(text), digest, _text_of(own), _text_of(changed), likeness(own, changed), likeness(own, next_own)
+    digest = hashlib.sha256(edited.encode()).digest()
+    return len(text), digest, _packed(own), _packed(changed), likeness(own, changed), likeness(own, next_own)
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -169,4 +169,6 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     tails = swept.where("edge = 'last'").select("doc_id", "text", "part")
     edges = tails.join(follows, "part").join(heads, "next_part").select("doc_id", "text", "following")
     whole = swept.where("edge is null").select("doc_id", *_COLUMNS)
-    return whole.union(edges.mapInArrow(pair, f"doc_id {kind}, {_SCHEMA}"))
+    found = whole.union(edges.mapInArrow(pair, f"doc_id {kind}, {_SCHEMA}"))
+    as_text = {name: F.lower(F.hex(name)) for name, kind in _COLUMNS.items() if kind == pa.binary()}
+    return found.withColumns(as_text)
