@@ -86,7 +86,8 @@ def judge_urls(
     urls = urls.withColumn("key", F.concat(to_key("host"), F.lit("\x00"), "salt"))
 
     ranges = shuffle_partitions(spark)
-    by_hash = urls.select("key", "salt").orderBy("salt").limit(_SAMPLED_PER_RANGE * ranges)
+    # By a hash of its own: the sampled salts must be spread like all salts.
+    by_hash = urls.select("key").orderBy(F.xxhash64("key")).limit(_SAMPLED_PER_RANGE * ranges)
     sample = sorted(row.key for row in by_hash.collect())
     limits = sample[_SAMPLED_PER_RANGE // 2 :: _SAMPLED_PER_RANGE]
 
