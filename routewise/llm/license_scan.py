@@ -17,6 +17,7 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ LICENCE_NOTICES = (
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
 CATCH = 0.9999
-_SLICE = 1 << 16  # shingles of a text that are held at once
+_FILTER = 1 << 18  # entries of the table that most band values are looked up in
 _TRIM = re.compile(r"^[^\w]+|[^\w]+$")
 
 
@@ -60,15 +61,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _shingles(text: str, words: _WordHashes) -> np.ndarray:
-    """One hash for every run of five words; a shorter text has none."""
-    split = text.split()
-    h = np.fromiter(map(words.__getitem__, split), np.uint64, len(split))
-    n = max(0, len(h) - SHINGLE_WORDS + 1)
-    out = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        out = _mixed(out + h[i : i + n])
-    return out
+class _Shingles:
+    """Hashes of all runs of five words within each of several texts, one after the other."""
+
+    def __init__(self, texts: list[str], words: _WordHashes) -> None:
+        split = [text.split() for text in texts]
+        counts = np.array([len(s) for s in split], np.int64)
+        h = np.fromiter(map(words.__getitem__, chain.from_iterable(split)), np.uint64, counts.sum())
+        n = max(0, len(h) - SHINGLE_WORDS + 1)
+        hashes = np.zeros(n, np.uint64)
+        for i in range(SHINGLE_WORDS):
+            hashes = _mixed(hashes + h[i : i + n])
+        text = np.repeat(np.arange(len(texts)), counts)
+        whole = np.flatnonzero(text[:n] == text[len(text) - n :])
+        self.hashes, self.text = hashes[whole], text[whole]
+        self.word = whole - (np.cumsum(counts) - counts)[self.text]
 
 
 class _Templates:
@@ -76,12 +83,20 @@ class _Templates:
 
     def __init__(self, size: int, members: list[tuple[str, np.ndarray]]) -> None:
         self.size, self.members = size, members
+        self.window = size if size == 1 else 2 * size
         smallest = min(len(s) for _, s in members)
         hits = math.ceil(CONTAINED * smallest)
-        window = size if size == 1 else 2 * size
-        least = hits / (window + smallest - hits)
+        least = hits / (self.window + smallest - hits)
         self.bands = 1 if least >= 1 else math.ceil(math.log(1 - CATCH) / math.log(1 - least))
         self.values = [np.unique([_band(s, b).min() for _, s in members]) for b in range(self.bands)]
+        self.filters = [np.zeros(_FILTER, bool) for _ in self.values]
+        for passes, values in zip(self.filters, self.values):
+            passes[values % _FILTER] = True
+
+    def retrieved(self, band: int, low: np.ndarray) -> np.ndarray:
+        """Windows, given their band values, that share one with a template."""
+        likely = np.flatnonzero(self.filters[band][low % _FILTER])
+        return likely[np.isin(low[likely], self.values[band])]
 
 
 def _band(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -91,37 +106,40 @@ def _band(shingles: np.ndarray, band: int) -> np.ndarray:
 def _templates(notices) -> list[_Templates]:
     words, sizes = _WordHashes(), {}
     for name, text in notices:
-        shingles = np.unique(_shingles(text, words))
+        shingles = np.unique(_Shingles([text], words).hashes)
         if not len(shingles):
             raise ValueError(f"a notice needs {SHINGLE_WORDS} words: {text!r}")
         sizes.setdefault(1 << (len(shingles) - 1).bit_length(), []).append((name, shingles))
     return [_Templates(size, members) for size, members in sorted(sizes.items())]
 
 
-def _retrieved(shingles: np.ndarray, group: _Templates) -> np.ndarray:
-    """First shingle of each window that shares a band value with a template of the group."""
-    found = []
-    for band, values in enumerate(group.values):
-        low = _band(shingles, band)
-        if group.size > 1:
-            low = np.minimum.reduceat(low, np.arange(0, len(low), group.size))
-            low = np.minimum(low, np.append(low[1:], low[-1]))
-        near = values[np.minimum(np.searchsorted(values, low), len(values) - 1)]
-        found.append(np.flatnonzero(near == low))
-    return np.unique(np.concatenate(found)) * group.size
-
-
-def _confirmed(shingles: np.ndarray, groups: list[_Templates]) -> set[tuple[int, int, str]]:
-    """(first word, last word + 1, licence) of every notice held to at least 80 %."""
-    spans = set()
-    for group in groups:
-        window = group.size if group.size == 1 else 2 * group.size
-        for start in _retrieved(shingles, group).tolist():
-            part = shingles[start : start + window]
-            for name, template in group.members:
-                at = np.flatnonzero(np.isin(part, template))
-                if len(np.unique(part[at])) >= CONTAINED * len(template):
-                    spans.add((start + int(at[0]), start + int(at[-1]) + SHINGLE_WORDS, name))
+def _retrieved(hashes: np.ndarray, groups: list[_Templates]) -> set[tuple[int, int]]:
+    """(first shingle, place of the group) of each window that shares a band value with a template."""
+    found = set()
+    for band in range(max(group.bands for group in groups) if len(hashes) else 0):
+        low, size = _band(hashes, band), 1
+        for place, group in enumerate(groups):
+            low = np.minimum.reduceat(low, np.arange(0, len(low), group.size // size))
+            size = group.size
+            if band < group.bands:
+                windows = low if size == 1 else np.minimum(low, np.append(low[1:], low[-1]))
+                found.update((at * size, place) for at in group.retrieved(band, windows).tolist())
+    return found
+
+
+def notices_in(texts: list[str], groups: list[_Templates], words: _WordHashes) -> list[set[tuple[int, int, str]]]:
+    """For each text, (first word, last word + 1, licence) of every notice held to at least 80 %."""
+    shingles, spans = _Shingles(texts, words), [set() for _ in texts]
+    for start, place in _retrieved(shingles.hashes, groups):
+        group = groups[place]
+        part = slice(start, start + group.window)
+        hashes, text, word = shingles.hashes[part], shingles.text[part], shingles.word[part]
+        for name, template in group.members:
+            hit = np.isin(hashes, template)
+            for own in np.unique(text[hit]).tolist():
+                at = np.flatnonzero(hit & (text == own))
+                if len(np.unique(hashes[at])) >= CONTAINED * len(template):
+                    spans[own].add((int(word[at[0]]), int(word[at[-1]]) + SHINGLE_WORDS, name))
     return spans
 
 
@@ -145,18 +163,13 @@ def scan_licences(docs: DataFrame, notices=LICENCE_NOTICES) -> DataFrame:
     short texts hold no notice. Repeated rows are scanned one by one.
     """
     groups = _templates(notices)
-    longest = 2 * groups[-1].size
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
         for batch in batches:
             licences, spans = [], []
             for _, texts in texts_of(batch.column("text")):
-                for text in texts:
-                    shingles, found = _shingles(text, words), set()
-                    for start in range(0, len(shingles), _SLICE):
-                        part = shingles[start : start + _SLICE + longest]
-                        found |= {(a + start, b + start, name) for a, b, name in _confirmed(part, groups)}
+                for found in notices_in(texts, groups, words):
                     licences.append(",".join(sorted({name for _, _, name in found})))
                     spans.append(",".join(f"{name}:{a}:{b}" for a, b, name in _joined(found)))
             yield pa.RecordBatch.from_arrays(
