@@ -119,8 +119,9 @@ def _retrieved(hashes: np.ndarray, groups: list[_Templates]) -> set[tuple[int, i
     for band in range(max(group.bands for group in groups) if len(hashes) else 0):
         low, size = _band(hashes, band), 1
         for place, group in enumerate(groups):
-            low = np.minimum.reduceat(low, np.arange(0, len(low), group.size // size))
-            size = group.size
+            if group.size > size:
+                low = np.minimum.reduceat(low, np.arange(0, len(low), group.size // size))
+                size = group.size
             if band < group.bands:
                 windows = low if size == 1 else np.minimum(low, np.append(low[1:], low[-1]))
                 found.update((at * size, place) for at in group.retrieved(band, windows).tolist())
