@@ -31,8 +31,9 @@ def reason_key(reason: Column) -> Column:
 
 
 def _fold(text: Column) -> Column:
-    # Upper then lower approximates full case folding (e.g. 'ß' and 'ss' meet).
-    return F.lower(F.upper(text))
+    # Upper then lower approximates full case folding (e.g. 'ß' and 'ss' meet). The
+    # dotless i folds to itself, not to 'i'; a private character stands in for it.
+    return F.lower(F.upper(F.translate(text, "\u0131", "\ue000")))
 
 
 def reason_code(reason: Column) -> Column:

@@ -24,7 +24,7 @@ def run_day_resolution(phases: DataFrame, run_ts) -> DataFrame:
 def due_stops(tables: Tables, run_ts) -> DataFrame:
     """Customers due on the run's expected day, with their first due stop and region."""
     schedule = RunSchedule.single(run_ts)
-    runs = resolved_runs(tables.phases, schedule)
+    runs = resolved_runs(tables.phases, schedule, strict=True)
     due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
     return due.select(*STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day")
 
@@ -32,7 +32,7 @@ def due_stops(tables: Tables, run_ts) -> DataFrame:
 def expected_day_invoice_match(tables: Tables, run_ts) -> DataFrame:
     """Per customer, the count and rounded net of invoice lines stamped on the expected day."""
     schedule = RunSchedule.single(run_ts)
-    runs = resolved_runs(tables.phases, schedule)
+    runs = resolved_runs(tables.phases, schedule, strict=True)
     return expected_day_matches(tables.invoices, runs, schedule).drop("run_date")
 
 
@@ -49,7 +49,7 @@ def customer_last_sale(invoices: DataFrame, run_ts) -> DataFrame:
 def expected_day_survey(tables: Tables, run_ts) -> DataFrame:
     """Per customer_num, the first survey reason recorded on the expected day."""
     schedule = RunSchedule.single(run_ts)
-    runs = resolved_runs(tables.phases, schedule)
+    runs = resolved_runs(tables.phases, schedule, strict=True)
     return expected_day_surveys(tables.surveys, runs, schedule).drop("run_date")
 
 
@@ -61,7 +61,7 @@ def recent_invoice_lines(invoices: DataFrame, run_ts) -> DataFrame:
 def unserved_due_customers(tables: Tables, run_ts) -> DataFrame:
     """Due customers with no invoice line stamped exactly on the expected day."""
     schedule = RunSchedule.single(run_ts)
-    runs = resolved_runs(tables.phases, schedule)
+    runs = resolved_runs(tables.phases, schedule, strict=True)
     due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
     matched = expected_day_matches(tables.invoices, runs, schedule).select("run_date", "customer_id")
     joined = null_safe_join(due, matched, ["run_date", "customer_id"], null_safe=["customer_id"])
@@ -72,7 +72,7 @@ def unserved_due_customers(tables: Tables, run_ts) -> DataFrame:
 
 def missed_stop_list(tables: Tables, run_ts) -> DataFrame:
     """Due customers whose worksheet result is a missed stop, for dispatch follow-up."""
-    w = worksheets(tables, RunSchedule.single(run_ts))
+    w = worksheets(tables, RunSchedule.single(run_ts), strict=True)
     return w.where(F.col("survey_result") == MISSED_STOP).select(
         "customer_id",
         "customer_name",
@@ -87,7 +87,7 @@ def missed_stop_list(tables: Tables, run_ts) -> DataFrame:
 
 def outcome_counts(tables: Tables, run_ts) -> DataFrame:
     """How the run's due customers split over (service_status, survey_result), with shares."""
-    w = worksheets(tables, RunSchedule.single(run_ts))
+    w = worksheets(tables, RunSchedule.single(run_ts), strict=True)
     counts = w.groupBy("service_status", "survey_result").agg(F.count(F.lit(1)).alias("customers"))
     # The grouped result holds one row per outcome pair, so a global window is cheap.
     total = F.sum("customers").over(Window.partitionBy())
@@ -98,7 +98,7 @@ def outcome_counts(tables: Tables, run_ts) -> DataFrame:
 
 def survey_override_sales(tables: Tables, run_ts) -> DataFrame:
     """Customers sold to on the expected day whose result is nevertheless a survey reason."""
-    w = worksheets(tables, RunSchedule.single(run_ts))
+    w = worksheets(tables, RunSchedule.single(run_ts), strict=True)
     return w.where((F.col("sale_made") == YES) & F.col("_survey_reason").isNotNull()).select(
         "customer_id", "net_sales", "survey_result", F.col("_response_id").alias("response_id")
     )
@@ -107,7 +107,7 @@ def survey_override_sales(tables: Tables, run_ts) -> DataFrame:
 def days_since_last_sale(tables: Tables, run_ts) -> DataFrame:
     """For each due customer, calendar days from its last recent sale to the expected day."""
     schedule = RunSchedule.single(run_ts)
-    runs = resolved_runs(tables.phases, schedule)
+    runs = resolved_runs(tables.phases, schedule, strict=True)
     due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
     last = last_sales(tables.invoices, runs, schedule).select("run_date", "customer_id", "last_sale_ts")
     joined = null_safe_join(due, last, ["run_date", "customer_id"])

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -94,16 +95,19 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[onehot, assemble, model])
 
 
-def missed_stop_risk(tables: Tables, history: RunSchedule, score_run_ts) -> tuple[DataFrame, DataFrame]:
+def missed_stop_risk(
+    tables: Tables, history: RunSchedule, score_run_ts, *, evaluate: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """Train on the worksheets of ``history`` and score the customers due at ``score_run_ts``.
 
     Returns (scores, evaluation): scores has one row per customer due at the scoring
-    run with its miss probability; evaluation holds the area under the ROC curve on
-    the last fifth of the history's run days, which the model never trained on.
+    run with its miss probability, learned from all run days of the history. With
+    ``evaluate``, evaluation holds the area under the ROC curve on the last fifth of the
+    run days for a second model that never trained on them.
     """
     past = _past_visits(worksheets(tables, history, strict=False))
     score = RunSchedule.single(score_run_ts)
-    runs = resolved_runs(tables.phases, score)
+    runs = resolved_runs(tables.phases, score, strict=True)
     coming = due_stops_for_runs(tables.stops, tables.region_lookup, runs).where(F.col("customer_id").isNotNull())
     coming = coming.select(
         "run_date",
@@ -120,11 +124,15 @@ def missed_stop_risk(tables: Tables, history: RunSchedule, score_run_ts) -> tupl
     split = history.first + (history.last - history.first) * 4 / 5
     train = labelled.where(F.col("run_date") <= F.lit(split))
     held_out = labelled.where(F.col("run_date") > F.lit(split))
-    fitted = _pipeline().fit(train)
     prob = vector_to_array(F.col("probability"))[1]
-    scored_held_out = fitted.transform(held_out).select("label", prob.alias("p"))
-    evaluation = _auc(scored_held_out)
-    scores = fitted.transform(feats.where(F.col("missed").isNull())).select(
+    if evaluate:
+        auc = BinaryClassificationEvaluator().evaluate(_pipeline().fit(train).transform(held_out))
+        evaluation = held_out.agg(
+            F.count("*").alias("held_out_visits"), F.sum("label").alias("held_out_missed"), F.lit(auc).alias("auc")
+        )
+    else:
+        evaluation = None
+    scores = _pipeline().fit(labelled).transform(feats.where(F.col("missed").isNull())).select(
         "run_date",
         "customer_id",
         "territory",
@@ -137,22 +145,6 @@ def missed_stop_risk(tables: Tables, history: RunSchedule, score_run_ts) -> tupl
     return scores, evaluation
 
 
-def _auc(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve as a rank statistic: one small aggregate, no driver loop."""
-    ranked = scored.withColumn("_rank", F.rank().over(Window.orderBy("p")))
-    # Ties share their average rank.
-    tie = Window.partitionBy("p")
-    ranked = ranked.withColumn("_avg", (F.min("_rank").over(tie) + F.count(F.lit(1)).over(tie) - 1 + F.min("_rank").over(tie)) / 2)
-    stats = ranked.agg(
-        F.sum(F.when(F.col("label") == 1, F.col("_avg"))).alias("rank_sum"),
-        F.sum("label").alias("pos"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    neg = F.col("n") - F.col("pos")
-    auc = (F.col("rank_sum") - F.col("pos") * (F.col("pos") + 1) / 2) / (F.col("pos") * neg)
-    return stats.select(F.col("n").alias("held_out_visits"), F.col("pos").alias("held_out_missed"), auc.alias("auc"))
-
-
 def visit_demand(tables: Tables) -> DataFrame:
     """Per scheduled customer and scheduled visit day, the cases bought for that visit.
 
@@ -192,22 +184,22 @@ def case_forecast(
     as_of: dt.date,
     visits_ahead: int = 2,
     decay: float = 0.7,
-    depth: int = 8,
     observed_until: dt.date | None = None,
 ) -> DataFrame:
     """Forecast the demand of each customer's next ``visits_ahead`` scheduled visits after ``as_of``.
 
     The forecast is an exponentially weighted mean of the demand of the customer's
-    last ``depth`` visits up to ``as_of`` (weights ``decay**age``, see
-    :func:`visit_demand`). For visits on or before ``observed_until`` (a day up to
+    visits up to ``as_of`` (weights ``decay**age``, see :func:`visit_demand`), from the
+    invoice lines received by the end of that day. For visits on or before ``observed_until`` (a day up to
     which the invoice history is complete) ``actual_cases`` holds the visit's real
     demand, which backtests the forecast; otherwise it is null.
     """
     vd = visit_demand(tables)
     cutoff = F.lit(as_of.isoformat()).cast("date")
-    past = vd.where(F.col("visit_day") <= cutoff)
+    received = tables.invoices.where(F.col("received_ts") < F.date_add(cutoff, 1).cast("timestamp_ntz"))
+    past = visit_demand(tables.replace(invoices=received)).where(F.col("visit_day") <= cutoff)
     age = Window.partitionBy("customer_id").orderBy(F.desc("visit_day"))
-    recent = past.withColumn("_age", F.row_number().over(age) - 1).where(F.col("_age") < depth)
+    recent = past.withColumn("_age", F.row_number().over(age) - 1)
     weight = F.pow(F.lit(decay), F.col("_age"))
     level = recent.groupBy("customer_id").agg(
         (F.sum(weight * F.col("cases")) / F.sum(weight)).alias("forecast_cases"),

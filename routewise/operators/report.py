@@ -61,15 +61,14 @@ def assemble_worksheet(
     )
 
 
-def worksheets(tables: Tables, schedule: RunSchedule, strict: bool | None = None) -> DataFrame:
+def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFrame:
     """Worksheet rows of every run day of ``schedule``, with ``run_date`` and the survey reason.
 
     ``_survey_reason`` and ``_response_id`` describe the expected-day survey (null when
     none) and ``_last_sale_ts`` the last sale, kept for reports built on the worksheet.
-    With ``strict`` (the default for one run time) a bad calendar fails the job;
-    otherwise failed run days give no rows.
+    With ``strict`` a run day with a bad calendar fails the job; otherwise it gives no rows.
     """
-    runs = resolved_runs(tables.phases, schedule, strict)
+    runs = resolved_runs(tables.phases, schedule, strict=strict)
     due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
     matches = expected_day_matches(tables.invoices, runs, schedule)
     last = last_sales(tables.invoices, runs, schedule)
@@ -79,4 +78,4 @@ def worksheets(tables: Tables, schedule: RunSchedule, strict: bool | None = None
 
 def service_report(tables: Tables, run_ts) -> DataFrame:
     """The daily service worksheet for one run time, in the worksheet's column order."""
-    return worksheets(tables, RunSchedule.single(run_ts)).select(*WORKSHEET_COLUMNS)
+    return worksheets(tables, RunSchedule.single(run_ts), strict=True).select(*WORKSHEET_COLUMNS)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewise.functions.calendar import decode_phase, decode_weekday
 from routewise.operators.common import first_by
-from routewise.runs import RunSchedule, date_literal, ts_literal
+from routewise.runs import RunSchedule, ts_literal
 from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS
 
 RUN_COLUMNS = ["run_date", "run_ts", "expected_day", "run_midnight", "lookback_start"]
@@ -63,77 +61,39 @@ def run_day_status(runs: DataFrame, phases: DataFrame) -> DataFrame:
     )
     failure = (
         F.when(F.col("calendar_line_no").isNull(), F.lit("missing calendar row"))
-        .when(F.col("day_of_week").isNull(), F.concat(F.lit("unknown day label: "), F.col("day_name")))
-        .when(F.col("phase").isNull(), F.concat(F.lit("unknown phase label: "), F.col("phase_name")))
+        .when(F.col("day_of_week").isNull(), F.concat(F.lit("unknown day label: "), F.coalesce("day_name", F.lit("null"))))
+        .when(F.col("phase").isNull(), F.concat(F.lit("unknown phase label: "), F.coalesce("phase_name", F.lit("null"))))
     )
     return joined.select(*RUN_COLUMNS, "phase", "day_of_week", "calendar_line_no", failure.alias("failure"))
 
 
-def resolved_runs(phases: DataFrame, schedule: RunSchedule, strict: bool | None = None) -> DataFrame:
+def resolved_runs(phases: DataFrame, schedule: RunSchedule, *, strict: bool) -> DataFrame:
     """The run days that can run, with their phase and weekday code.
 
-    Strict resolution, the default for a single run time, fails the job when the
-    calendar has no row for the expected day or the row's labels are not listed.
-    Otherwise failed run days are left out (see :func:`run_day_status`).
+    A run day fails when the calendar has no row for its expected day or the row's labels
+    are not listed. With ``strict`` any such day fails the job at once, in one small job of
+    its own; otherwise those days are left out (see :func:`run_day_status`).
 
-    The result has one row per run day, at most the schedule's span (itself capped),
-    so every join against it is a broadcast. It is cached, so the branches of a plan
-    that use it share one computed copy instead of each re-reading the calendar; a
-    lost copy is recomputed from the calendar. Strict resolution fills the cache
-    at once, so a bad calendar fails in one small job, with its own message, before
-    the worksheet starts.
+    The calendar is read when this is called. The result, one row per run day of the
+    schedule, becomes a local table of the plan: all branches share it, and a later call
+    sees a later calendar.
     """
-    if strict is None:
-        strict = schedule.is_single
-    if not strict:
-        spark = phases.sparkSession
-        status = run_day_status(schedule.frame(spark), phases)
-        runs = status.where(F.col("failure").isNull()).drop("failure")
-    elif not schedule.is_single:
-        raise ValueError("strict resolution needs a single run time")
-    else:
-        runs = _strict_resolution(phases, schedule)
-    runs = runs.cache()
-    if strict:
-        runs.count()
-    return runs
-
-
-def _strict_resolution(phases: DataFrame, schedule: RunSchedule) -> DataFrame:
-    run_ts = schedule.run_time(schedule.first)
-    expected = schedule.earliest_expected_day
-    day_text = expected.strftime("%Y-%m-%d")
-    # A global aggregate always yields one row, also when no calendar row matches.
-    row = phases.where(F.col("cal_date") == ts_literal(expected)).agg(
-        F.min(F.struct("line_no", "day_name", "phase_name")).alias("r")
-    )
-    phase = decode_phase(F.col("r.phase_name"))
-    dow = decode_weekday(F.col("r.day_name"))
-    # Every output column that joins downstream carries the check, so no plan can
-    # prune it away.
-    guard: Column = (
-        F.when(F.col("r").isNull(), F.raise_error(F.lit(f"route calendar has no row for {day_text}")))
-        .when(
-            dow.isNull(),
-            F.raise_error(F.concat(F.lit(f"unknown day label on {day_text}: "), F.coalesce(F.col("r.day_name"), F.lit("null")))),
-        )
-        .when(
-            phase.isNull(),
-            F.raise_error(F.concat(F.lit(f"unknown phase label on {day_text}: "), F.coalesce(F.col("r.phase_name"), F.lit("null")))),
-        )
-        .otherwise(date_literal(schedule.first))
-    )
-    lookback = run_ts - dt.timedelta(days=schedule.lookback_days)
-    return row.select(
-        guard.cast("date").alias("run_date"),
-        ts_literal(run_ts).alias("run_ts"),
-        ts_literal(expected).alias("expected_day"),
-        ts_literal(schedule.first).alias("run_midnight"),
-        ts_literal(lookback).alias("lookback_start"),
-        phase.alias("phase"),
-        dow.alias("day_of_week"),
-        F.col("r.line_no").alias("calendar_line_no"),
+    spark = phases.sparkSession
+    expected = F.col("cal_date").between(
+        ts_literal(schedule.earliest_expected_day), ts_literal(schedule.latest_expected_day)
     )
+    status = run_day_status(schedule.frame(spark), phases.where(expected))
+    if strict:
+        day = F.col("expected_day").cast("date").cast("string")
+        message = F.when(
+            F.col("calendar_line_no").isNull(), F.concat(F.lit("route calendar has no row for "), day)
+        ).otherwise(F.concat("failure", F.lit(" on "), day))
+        failed = F.raise_error(message).cast("date")
+        status = status.withColumn("run_date", F.when(F.col("failure").isNotNull(), failed).otherwise(F.col("run_date")))
+        runs = status.drop("failure")
+    else:
+        runs = status.where(F.col("failure").isNull()).drop("failure")
+    return spark.createDataFrame(runs.toArrow(), runs.schema)
 
 
 def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
@@ -148,7 +108,8 @@ def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
     slots = F.broadcast(runs.select("run_date", "expected_day", "phase", "day_of_week"))
     due = stops.select("line_no", "customer_id", "phase", "day_of_week").join(slots, ["phase", "day_of_week"])
     picked = due.groupBy("run_date", "expected_day", "customer_id").agg(F.min("line_no").alias("line_no"))
-    return picked.join(stops.drop("customer_id"), "line_no").select(
+    in_slot = stops.drop("customer_id").join(slots.select("phase", "day_of_week").distinct(), ["phase", "day_of_week"], "left_semi")
+    return picked.join(in_slot, "line_no").select(
         "run_date", "expected_day", *STOP_COLUMNS
     )
 

@@ -19,11 +19,10 @@ from routewise.operators.schedule import route_day_codes as _route_day_codes
 from routewise.operators.schedule import territory_regions as _territory_regions
 from routewise.plans import defaults as d
 from routewise.plans import maintenance
-from routewise.runs import RunSchedule
+from routewise.runs import RunSchedule, ts_literal
 from routewise.schema import WORKSHEET_COLUMNS
-from routewise.sources.csv_export import read_csv_export
-from routewise.sources.scratch import new_output_path
-from routewise.sources.sink import write_worksheet
+from routewise.sources.scratch import lasting_output_path, new_output_path
+from routewise.sources.sink import read_worksheet, write_worksheet
 from routewise.sources.tables import read_table, read_tables
 
 
@@ -39,15 +38,14 @@ def service_report(
 ) -> DataFrame:
     """The daily service worksheet for ``run_ts``.
 
-    With ``output`` the worksheet is also written there as CSV, replacing the previous
-    one, and the written file is what is returned (read back with the worksheet's
-    types).
+    The worksheet is written as CSV to ``output``, replacing the previous one, and the
+    written rows are returned. Without ``output`` it goes below the session's shared
+    folder, to the same place whenever the folder and run time are the same.
     """
     report = _service_report(read_tables(spark, folder), run_ts)
-    if output is None:
-        return report
+    output = output or lasting_output_path(spark, "worksheet", folder, str(run_ts))
     write_worksheet(report, output)
-    return read_csv_export(spark, output, report.schema)
+    return read_worksheet(spark, output, report.schema)
 
 
 def run_day_resolution(spark: SparkSession, folder: str, run_ts: str = d.RUN_TS) -> DataFrame:
@@ -268,7 +266,9 @@ def outcome_changes(
 def late_data_report_changes(
     spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
 ) -> DataFrame:
-    return history.late_data_report_changes(read_tables(spark, folder), _range(first, last, at))
+    return history.late_data_report_changes(
+        read_tables(spark, folder), RunSchedule.daily(first, last, at, weekdays_only=False)
+    )
 
 
 # Tables on storage ------------------------------------------------------------------
@@ -325,11 +325,14 @@ def invoice_dedup_upsert(spark: SparkSession, folder: str, curated: str | None =
     """
     curated = curated or new_output_path(spark, "curated_invoices")
     invoices = read_table(spark, folder, "invoices")
-    month = F.substring(F.col("received_ts").cast("string"), 1, 7)
-    # The receipt months are a handful of strings; each becomes one merge job.
+    month = F.trunc(F.col("received_ts").cast("date"), "month")
+    # The receipt months are a handful of dates; each becomes one merge job, whose range
+    # of receipt times is compared with the file statistics.
     months = sorted(r[0] for r in invoices.select(month.alias("m")).distinct().collect())
-    for m in [*months, *months[-1:]]:
-        maintenance.merge_invoice_batch(invoices.where(month == F.lit(m)), curated)
+    for first in [*months, *months[-1:]]:
+        after = (first + dt.timedelta(days=31)).replace(day=1)
+        received = (F.col("received_ts") >= ts_literal(first)) & (F.col("received_ts") < ts_literal(after))
+        maintenance.merge_invoice_batch(invoices.where(received), curated)
     return maintenance.read_curated_invoices(spark, curated)
 
 

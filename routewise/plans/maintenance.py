@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from routewise.operators.billing import invoice_quarantine
 from routewise.operators.report import worksheets
-from routewise.operators.schedule import run_day_status
+from routewise.operators.schedule import resolved_runs, run_day_status
 from routewise.operators.survey_reports import survey_quarantine
 from routewise.runs import RunSchedule
 from routewise.schema import INVOICES, WORKSHEET_COLUMNS
@@ -32,6 +32,7 @@ HISTORY_COLUMNS = [
     "last_sale_date",
     "region",
 ]
+_HAS_ROWS = "has_rows"
 FAILURES = T.StructType(
     [T.StructField("run_date", T.DateType()), T.StructField("expected_day", T.TimestampNTZType()), T.StructField("reason", T.StringType())]
 )
@@ -44,11 +45,15 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_run_days(df: DataFrame, path: str) -> None:
-    # Clustering by run day first gives one file per run-day partition instead of one
-    # per task and partition; a run day's rows are one day's due customers.
+def _write_run_days(df: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the partitions of all ``days`` (run_date) by the rows of ``df``.
+
+    A day without rows gets a single marker row, because only a partition that is written
+    replaces an older one. :func:`read_run_day_table` leaves markers out.
+    """
+    rows = days.select("run_date").join(df.withColumn(_HAS_ROWS, F.lit(True)), "run_date", "left")
     (
-        df.repartition("run_date")
+        rows.hint("rebalance", F.col("run_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
@@ -56,12 +61,15 @@ def _write_run_days(df: DataFrame, path: str) -> None:
     )
 
 
-def _written_run_dates(spark: SparkSession, path: str) -> DataFrame | None:
+def _run_dates(spark: SparkSession, path: str, with_rows: bool) -> set[dt.date]:
+    """Run days written to the table, or only those with rows; one value per day of the range."""
     if not _path_exists(spark, path):
-        return None
+        return set()
     # An explicit schema also reads a table whose jobs have written no rows yet.
-    only_dates = T.StructType([T.StructField("run_date", T.DateType())])
-    return spark.read.schema(only_dates).parquet(path).distinct()
+    written = spark.read.schema(f"run_date date, {_HAS_ROWS} boolean").parquet(path)
+    if with_rows:
+        written = written.where(_HAS_ROWS)
+    return {row.run_date for row in written.select("run_date").distinct().collect()}
 
 
 def _chunks(first: dt.date, last: dt.date, days: int):
@@ -86,48 +94,48 @@ def backfill_worksheets(
 
     Each run day is one ``run_date`` partition of ``output``; run days whose calendar
     row is missing or mislabelled are written to ``failures`` with the reason. The
-    range is committed in chunks of ``chunk_days``; a restart skips run days already
-    written to either table, so it finishes the rest without duplicating any. With
-    ``rerun`` every day of the range is recomputed and its partition replaced.
+    range is committed in chunks of ``chunk_days``; a restart skips run days that already
+    succeeded and tries failed ones again. With ``rerun`` every day of the range is
+    recomputed. A day's earlier rows are replaced in both tables, also by no rows.
     """
     spark = tables.stops.sparkSession
     done: set[dt.date] = set()
     if not rerun:
-        for path in (output, failures):
-            written = _written_run_dates(spark, path)
-            if written is not None:
-                # At most one row per day of the written range.
-                done.update(r.run_date for r in written.collect())
+        # A day is done once its failure record is settled, which is written last.
+        done = _run_dates(spark, failures, with_rows=False) - _run_dates(spark, failures, with_rows=True)
     for start, end in _chunks(first, last, chunk_days):
         days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
         if days <= done:
             continue
         schedule = RunSchedule(start, end, at, weekdays_only=False, skip_dates=tuple(sorted(days & done)))
         rows = worksheets(tables, schedule, strict=False)
-        _write_run_days(rows.select(*WORKSHEET_COLUMNS, "run_date"), output)
-        failed = run_day_status(schedule.frame(spark), tables.phases).where(F.col("failure").isNotNull())
-        _write_run_days(failed.select("expected_day", F.col("failure").alias("reason"), "run_date"), failures)
+        days_run = schedule.frame(spark)
+        _write_run_days(rows.select(*WORKSHEET_COLUMNS, "run_date"), days_run, output)
+        failed = run_day_status(days_run, tables.phases).where(F.col("failure").isNotNull())
+        _write_run_days(failed.select("expected_day", F.col("failure").alias("reason"), "run_date"), days_run, failures)
 
 
 def read_backfill_failures(spark: SparkSession, path: str) -> DataFrame:
     """The failed run days of a backfill (empty when none failed)."""
-    return spark.read.schema(FAILURES).parquet(path).select("run_date", "expected_day", "reason")
+    table = spark.read.schema(T.StructType([*FAILURES.fields, T.StructField(_HAS_ROWS, T.BooleanType())])).parquet(path)
+    return table.where(_HAS_ROWS).select("run_date", "expected_day", "reason")
 
 
 def read_run_day_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).where(_HAS_ROWS)
     return df.select(F.col("run_date").cast("date").alias("run_date"), *[c for c in columns if c != "run_date"])
 
 
 def merge_worksheet_days(tables: Tables, schedule: RunSchedule, history: str) -> None:
     """Merge the worksheets of the schedule's run days into the history table.
 
-    A run day's rows are replaced as one unit (customers no longer due disappear);
-    failed run days and other run days are left as they are. Merging a day again
+    A run day's rows are replaced as one unit (customers no longer due disappear, also
+    when none is left); failed run days and other run days are left as they are. Merging a day again
     gives the same table.
     """
     rows = worksheets(tables, schedule, strict=False).select(*HISTORY_COLUMNS)
-    _write_run_days(rows, history)
+    good = resolved_runs(tables.phases, schedule, strict=False)
+    _write_run_days(rows, good, history)
 
 
 def merge_invoice_batch(batch: DataFrame, curated: str) -> None:

@@ -97,12 +97,12 @@ def range_sql(name: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, a
 
 
 def late_data_sql(first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:
-    known = worksheet_parts(first, last, at, True)
+    known = worksheet_parts(first, last, at, False)
     final = worksheet_parts(
         first,
         last,
         at,
-        True,
+        False,
         invoices="(SELECT * REPLACE (least(received_ts, invoice_ts) AS received_ts) FROM invoices)",
         surveys="(SELECT * REPLACE (least(received_ts, completed_ts) AS received_ts) FROM surveys)",
     )

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from routewise.functions.calendar import previous_workday, previous_workday_of
 from routewise.schema import LOOKBACK_DAYS
 
-# A range longer than this (ten years) is almost certainly a parameter mistake; it also
-# keeps the run table, which every executor receives as a broadcast, small.
-MAX_RUN_DAYS = 3_660
-
 
 def ts_literal(value: dt.datetime | dt.date) -> Column:
     """A timestamp_ntz literal that no session time zone can move."""
@@ -59,8 +55,6 @@ class RunSchedule:
     def __post_init__(self) -> None:
         if self.first > self.last:
             raise ValueError(f"first run date {self.first} is after the last {self.last}")
-        if self.span > MAX_RUN_DAYS:
-            raise ValueError(f"{self.span} run days exceed the limit of {MAX_RUN_DAYS}")
 
     @classmethod
     def single(cls, run_ts: str | dt.datetime, lookback_days: int = LOOKBACK_DAYS) -> RunSchedule:

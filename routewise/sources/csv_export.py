@@ -10,7 +10,7 @@ null; any other text that does not parse fails the job rather than becoming null
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,19 @@ from pyspark.sql import types as T
 from routewise.functions.text import null_missing_text
 
 
-def parse_field(text: Column, name: str, dtype: T.DataType) -> Column:
-    """Cast exported text to ``dtype``; null for missing text, an error for bad text."""
-    value = null_missing_text(text)
+def parse_field(text: Column, name: str, dtype: T.DataType, pattern: str | None = None, tokens: bool = True) -> Column:
+    """Cast exported text to ``dtype``; null for missing text, an error for bad text.
+
+    ``pattern`` is the date or time format of the export (ISO without one). ``tokens``
+    reads missing-value tokens such as ``N/A`` as null; otherwise text columns keep them.
+    """
     if isinstance(dtype, T.StringType):
-        return value
-    parsed = value.try_cast(dtype)
+        return null_missing_text(text) if tokens else F.nullif(text, F.lit(""))
+    value = null_missing_text(text)
+    if pattern is None:
+        parsed = value.try_cast(dtype)
+    else:
+        parsed = F.try_to_timestamp(value, F.lit(pattern)).cast("timestamp_ntz").cast(dtype)
     failure = F.raise_error(
         F.concat(F.lit(f"cannot read column {name} as {dtype.simpleString()}: "), value)
     )
@@ -36,11 +43,17 @@ def read_csv_export(
     paths: str | Sequence[str],
     schema: T.StructType,
     multiline: bool = True,
+    headers: Mapping[str, str] | None = None,
+    formats: Mapping[str, str] | None = None,
+    missing_tokens: bool = True,
 ) -> DataFrame:
     """Read CSV exports with a header row into ``schema``'s columns and types.
 
     ``multiline`` allows quoted line breaks; it keeps each file in one task, so large
-    exports should come as several files. Columns absent from a file read as null.
+    exports should come as several files. ``headers`` maps column names to the headers that
+    the files use, where they differ, and ``formats`` maps date and time columns to their
+    pattern. A column that a file's header lacks fails the read. See :func:`parse_field`
+    for ``missing_tokens``.
     """
     raw = (
         spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8")
@@ -53,16 +66,22 @@ def read_csv_export(
         F.monotonically_increasing_id().alias("_id"),
         F.array(*fields).alias("_values"),
     )
-    headers = rows.groupBy("_file").agg(F.min(F.struct("_id", "_values")).alias("_h")).select(
+    first_records = rows.groupBy("_file").agg(F.min(F.struct("_id", "_values")).alias("_h")).select(
         "_file", F.col("_h._id").alias("_header_id"), F.col("_h._values").alias("_names")
     )
-    data = rows.join(headers, "_file").withColumn("_is_header", F.col("_id") == F.col("_header_id"))
+    # One row per file, a few hundred bytes each: far below any file's own size.
+    data = rows.join(F.broadcast(first_records), "_file").withColumn("_is_header", F.col("_id") == F.col("_header_id"))
     record = F.map_from_arrays(F.col("_names"), F.col("_values"))
     # The header test guards each parse too: the optimizer may evaluate predicates on
     # parsed columns before the filter that drops header records.
+    def text_of(name: str) -> Column:
+        header = (headers or {}).get(name, name)
+        absent = F.raise_error(F.concat(F.lit(f"no column {header!r} in "), F.col("_file"))).cast("string")
+        return F.when(F.array_contains("_names", header), F.element_at(record, header)).otherwise(absent)
+
     parsed = [
         F.when(F.col("_is_header"), F.lit(None).cast(f.dataType))
-        .otherwise(parse_field(F.element_at(record, f.name), f.name, f.dataType))
+        .otherwise(parse_field(text_of(f.name), f.name, f.dataType, (formats or {}).get(f.name), missing_tokens))
         .alias(f.name)
         for f in schema.fields
     ]

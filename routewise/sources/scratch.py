@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -9,14 +10,26 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; set to a fresh local folder only when unset."""
+    """The session's ``spark.checkpoint.dir``.
+
+    Where it is unset, a fresh local folder serves a session on one machine. On a cluster
+    each executor would write to its own disk, so there it is an error.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="routewise-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def lasting_output_path(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The same folder path for every run of a job over the same inputs, under the shared folder."""
+    digest = hashlib.sha256("\0".join(inputs).encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/routewise/{name}-{digest}"
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job, under the shared folder."""
     return f"{shared_folder(spark)}/routewise/{name}-{uuid.uuid4().hex[:12]}"

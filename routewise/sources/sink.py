@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from routewise.schema import WORKSHEET_HEADERS
 
@@ -26,3 +27,22 @@ def write_worksheet(report: DataFrame, path: str, display_names: bool = False) -
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
+
+
+def read_worksheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A worksheet as :func:`write_worksheet` wrote it, every value unchanged.
+
+    Text such as ``N/A`` stays text, and empty strings stay apart from nulls.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        # The reader turns an empty field into this text and then into null, so it must not be
+        # the empty text, which a quoted empty field stands for.
+        .option("nullValue", "\ue000")
+        .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )

@@ -54,7 +54,7 @@ def start_invoice_ingest(
 
 def _write_days(df: DataFrame, path: str, column: str) -> None:
     (
-        df.repartition(column)
+        df.hint("rebalance", F.col(column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -24,7 +24,7 @@ def land_batch(batch: DataFrame, batch_id: int, ledger: str, day: Column) -> Non
     (
         batch.withColumn("day", day.cast("date"))
         .withColumn("batch", F.lit(batch_id).cast("long"))
-        .repartition("day")
+        .hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "batch")

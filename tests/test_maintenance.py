@@ -36,7 +36,7 @@ def test_backfill_partitions_failures_and_resume(spark):
     part = tempfile.mkdtemp(prefix="routewise-bf-") + "/w"
     backfill(spark, t, dt.date(2024, 1, 26), dt.date(2024, 1, 28), part, chunk_days=2)
     resumed, _ = backfill(spark, t, dt.date(2024, 1, 26), dt.date(2024, 1, 31), part, chunk_days=4)
-    key = lambda r: (r["run_date"], r["customer_id"])
+    key = lambda r: (r["run_date"], r["customer_id"])
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, rows.collect()))
     assert max(Counter(map(key, resumed.collect())).values()) == 1
 
@@ -76,3 +76,30 @@ def test_invoice_upsert_any_order_and_repeats(spark):
     assert got.count() == inv.dropDuplicates(["invoice_no", "line_no"]).count()
     assert got.groupBy("invoice_no", "line_no").count().where("count > 1").count() == 0
     assert got.exceptAll(inv.dropDuplicates(["invoice_no", "line_no"])).count() == 0
+
+
+def test_a_day_that_fails_or_empties_leaves_no_old_rows(spark):
+    day = dt.date(2024, 1, 29)
+    good = golden.tables(spark)
+    bad = good.replace(phases=good.phases.where("false"))
+    none_due = good.replace(stops=good.stops.where("false"))
+    out = tempfile.mkdtemp(prefix="routewise-bf-") + "/w"
+
+    def run(tables, **kw):
+        rows, fails = backfill(spark, tables, day, day, out, **kw)
+        return rows.count(), len(fails)
+
+    full = run(good)
+    assert full[0] > 0 and full[1] == 0
+    assert run(bad) == full  # already done, so not tried again
+    assert run(bad, rerun=True) == (0, 1)
+    assert run(good) == full  # a failed day is tried again
+    assert run(none_due, rerun=True) == (0, 0)
+
+    hist = tempfile.mkdtemp(prefix="routewise-hist-") + "/h"
+    schedule = RunSchedule(day, day, AT)
+    sizes = []
+    for tables in (good, bad, none_due):
+        maintenance.merge_worksheet_days(tables, schedule, hist)
+        sizes.append(maintenance.read_run_day_table(spark, hist, maintenance.HISTORY_COLUMNS).count())
+    assert sizes == [full[0], full[0], 0]

@@ -12,7 +12,7 @@ from tests.helpers import data_dir
 
 def test_risk_model_ranks_held_out_visits_better_than_chance(spark):
     t = read_tables(spark, data_dir("sf0.01"))
-    scores, evaluation = models.missed_stop_risk(t, RunSchedule.daily("2024-01-08", "2024-06-28"), "2024-07-01 08:00:00")
+    scores, evaluation = models.missed_stop_risk(t, RunSchedule.daily("2024-01-08", "2024-06-28"), "2024-07-01 08:00:00", evaluate=True)
     ev = evaluation.first()
     assert ev["held_out_visits"] > 1000 and ev["held_out_missed"] > 50
     assert ev["auc"] > 0.55

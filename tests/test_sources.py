@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from routewise.schema import INVOICES, PHASES, REGION_LOOKUP, STOPS, WORKSHEET_COLUMNS
 from routewise.sources.csv_export import read_csv_export
-from routewise.sources.sink import write_worksheet
+from routewise.sources.sink import read_worksheet, write_worksheet
 from routewise.sources.workbook import read_workbooks
 from routewise.operators.report import service_report
 from tests import golden, xlsx
@@ -35,7 +35,7 @@ def test_csv_export_reads_by_header_name(spark):
     names = [f.name for f in STOPS.fields]
     order_a = names
     order_b = list(reversed(names))
-    as_text = lambda v: "" if v is None else str(v)
+    as_text = lambda v: "" if v is None else str(v)
     write_csv(os.path.join(folder, "a.csv"), order_a, [[as_text(v) for v in r] for r in STOP_ROWS[:2]])
     write_csv(
         os.path.join(folder, "b.csv"),
@@ -143,3 +143,27 @@ def test_daily_job_writes_and_replaces_the_worksheet(spark):
     plain = jobs.service_report(spark, data_dir("sf0.001"))
     assert first == second.count() == plain.count() > 0
     assert sorted(map(tuple, second.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_csv_export_with_its_own_headers_and_date_format(spark):
+    folder = tempfile.mkdtemp(prefix="routewise-csv-")
+    headers = {"customer_id": "Customer ID", "invoice_ts": "Date", "total_cases": "Total Cases"}
+    names = [headers.get(f.name, f.name) for f in INVOICES.fields]
+    write_csv(os.path.join(folder, "a.csv"), [*names, "Extra"], [["7", "1", "10", "1/26/2024", "1.5", "2.0", "N/A", "2024-01-27", "x"]])
+    read = lambda **kw: read_csv_export(spark, folder, INVOICES, formats={"invoice_ts": "M/d/yyyy"}, **kw)
+    row = read(headers=headers, missing_tokens=False).first()
+    assert (row.customer_id, row.invoice_ts, row.total_cases, row.product_code) == (10, dt.datetime(2024, 1, 26), 1.5, "N/A")
+    assert read(headers=headers).first().product_code is None
+    with pytest.raises(PySparkException, match="no column 'customer_id'"):
+        read().collect()
+
+
+def test_worksheet_comes_back_unchanged(spark, tmp_path):
+    # Made-up cells: tokens, empty text, quotes, line breaks and blanks at the ends.
+    cells = ["N/A", "", None, "null", 'say "x", y', "two\r\nlines\n", "  wide ", "\\", 'a\\"b', "é 🌾"]
+    rows = [(i, cell, dt.datetime(2024, 1, 26, 8, i), i / 8) for i, cell in enumerate(cells)]
+    report = spark.createDataFrame(rows, "n long, cell string, at timestamp_ntz, cases double")
+    path = str(tmp_path / "worksheet")
+    for _ in range(2):
+        write_worksheet(report, path)
+    assert sorted(map(tuple, read_worksheet(spark, path, report.schema).collect())) == rows
