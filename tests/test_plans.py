@@ -3,7 +3,10 @@
 import contextlib
 import io
 
+from routewise.operators.report import service_report
 from routewise.plans import jobs
+from routewise.plans.defaults import RUN_TS
+from routewise.sources.tables import read_tables
 from tests.helpers import data_dir
 
 
@@ -19,7 +22,8 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def test_daily_worksheet_plan(spark):
-    text = plan_text(jobs.service_report(spark, data_dir("sf0.01")))
+    # The job returns the written file; what is checked is the plan that computes it.
+    text = plan_text(service_report(read_tables(spark, data_dir("sf0.01")), RUN_TS))
     for op in FORBIDDEN:
         assert op not in text, op
     pushed = [line for line in text.splitlines() if "PushedFilters" in line and "received_ts" in line]
