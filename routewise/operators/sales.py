@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewise.functions.labels import flag_positive_sale, label_no_sale
@@ -36,6 +36,13 @@ def recent_invoices(invoices: DataFrame, run_ts: dt.datetime, lookback_days: int
     )
 
 
+def first_run_date(known: Column, schedule: RunSchedule) -> Column:
+    """The first date whose run, at the schedule's time of day, comes at or after ``known``."""
+    at = F.expr(f"INTERVAL '{schedule.at.strftime('%H:%M:%S.%f')}' HOUR TO SECOND")
+    day = (known - at).cast("date")
+    return F.when(known - at == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+
+
 def _sale_groups(invoices: DataFrame, schedule: RunSchedule) -> DataFrame:
     """Sale lines collapsed to one row per (customer, stamp, first run day that sees them).
 
@@ -46,10 +53,7 @@ def _sale_groups(invoices: DataFrame, schedule: RunSchedule) -> DataFrame:
     last sale. Collapsing them before expanding into run days shrinks the expansion,
     most of all for customers with many lines a day.
     """
-    at = F.expr(f"INTERVAL '{schedule.at.strftime('%H:%M:%S.%f')}' HOUR TO SECOND")
-    shifted = F.col("received_ts") - at
-    shifted_day = shifted.cast("date")
-    first_run = F.when(shifted == shifted_day.cast("timestamp_ntz"), shifted_day).otherwise(F.date_add(shifted_day, 1))
+    first_run = first_run_date(F.col("received_ts"), schedule)
     sales = invoices.where(
         (F.col("received_ts") <= ts_literal(schedule.latest_run_ts))
         & (F.col("invoice_ts") >= ts_literal(schedule.earliest_lookback))

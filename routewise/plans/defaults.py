@@ -8,13 +8,14 @@ RANGE_FIRST = "2024-01-08"
 RANGE_LAST = "2024-06-28"
 RUN_AT = "08:00:00"
 
-# Calendar range of the planned-workload job.
+# Calendar range of the jobs on planned visits.
 WORKLOAD_FIRST = "2024-01-01"
 WORKLOAD_LAST = "2024-06-30"
 
 LATE_DAYS = 2          # an invoice line is late when received over two days after its stamp
 TOP_CUSTOMERS = 20     # customers listed by the concentration report
 REPEAT_MISSES = 3      # misses that make a customer a repeat-missed customer
+OUTAGE_DUE = 3         # due customers a route needs before a day without invoices counts as an outage
 
 # Run time whose due customers the risk model scores (the Monday after the range).
 SCORE_RUN_TS = "2024-07-01 08:00:00"

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators import billing, daily, history, survey_reports, validation
+from routewise.operators import billing, daily, follow_up, history, survey_reports, validation
 from routewise.operators.report import service_report as _service_report
 from routewise.operators.schedule import first_stop_per_customer as _first_stop_per_customer
 from routewise.operators.schedule import route_day_codes as _route_day_codes
@@ -92,6 +92,10 @@ def days_since_last_sale(spark: SparkSession, folder: str, run_ts: str = d.RUN_T
     return daily.days_since_last_sale(read_tables(spark, folder), run_ts)
 
 
+def redelivery_plan(spark: SparkSession, folder: str, run_ts: str = d.RUN_TS) -> DataFrame:
+    return follow_up.redelivery_plan(read_tables(spark, folder), run_ts)
+
+
 # Schedule and lookup data ----------------------------------------------------------
 
 
@@ -136,6 +140,15 @@ def route_day_workload(
     return validation.route_day_workload(t.stops, t.phases, dt.date.fromisoformat(first), dt.date.fromisoformat(last))
 
 
+def unchecked_visits(
+    spark: SparkSession, folder: str, first: str = d.WORKLOAD_FIRST, last: str = d.WORKLOAD_LAST
+) -> DataFrame:
+    t = read_tables(spark, folder)
+    return follow_up.unchecked_visits(
+        t.stops, t.invoices, t.phases, dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    )
+
+
 # Billing ----------------------------------------------------------------------------
 
 
@@ -263,6 +276,32 @@ def outcome_changes(
     return history.outcome_changes(_w(spark, folder, first, last, at))
 
 
+def driver_missed_stops(
+    spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
+) -> DataFrame:
+    t, schedule = read_tables(spark, folder), _range(first, last, at)
+    return follow_up.driver_missed_stops(history.range_worksheets(t, schedule), t.surveys, schedule)
+
+
+def overlooked_evidence(
+    spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
+) -> DataFrame:
+    t, schedule = read_tables(spark, folder), _range(first, last, at)
+    return follow_up.overlooked_evidence(history.range_worksheets(t, schedule), t.invoices, t.surveys, schedule)
+
+
+def route_outages(
+    spark: SparkSession,
+    folder: str,
+    first: str = d.RANGE_FIRST,
+    last: str = d.RANGE_LAST,
+    at: str = d.RUN_AT,
+    min_due: int = d.OUTAGE_DUE,
+) -> DataFrame:
+    t, schedule = read_tables(spark, folder), _range(first, last, at)
+    return follow_up.route_outages(history.range_worksheets(t, schedule), t.invoices, schedule, min_due)
+
+
 def late_data_report_changes(
     spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
 ) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routewise.operators.billing import invoice_quarantine
+from routewise.operators.common import first_by
 from routewise.operators.report import worksheets
 from routewise.operators.schedule import resolved_runs, run_day_status
 from routewise.operators.survey_reports import survey_quarantine
-from routewise.runs import RunSchedule
+from routewise.runs import RunSchedule, date_literal
 from routewise.schema import INVOICES, WORKSHEET_COLUMNS
 from routewise.sources.tables import Tables
 
@@ -33,6 +34,9 @@ HISTORY_COLUMNS = [
     "region",
 ]
 _HAS_ROWS = "has_rows"
+STOP_PERIODS = (
+    "customer_id long, phase int, day_of_week int, territory string, route_code string, valid_from date, valid_to date"
+)
 FAILURES = T.StructType(
     [T.StructField("run_date", T.DateType()), T.StructField("expected_day", T.TimestampNTZType()), T.StructField("reason", T.StringType())]
 )
@@ -138,6 +142,51 @@ def merge_worksheet_days(tables: Tables, schedule: RunSchedule, history: str) ->
     _write_run_days(rows, good, history)
 
 
+def load_stop_export(stops: DataFrame, exported: dt.date, history: str) -> None:
+    """Bring the route schedule's history up to date with the export of one date.
+
+    A slot is a customer's visit in a phase and weekday, with the territory and route code
+    of its first stop row. Each export writes one partition, ``as_of``: the periods that it
+    ends and those open after it. It starts from the open periods of the export before, so
+    loading an export again writes the same partition again. After a corrected export, load
+    the later ones once more.
+    """
+    spark = stops.sparkSession
+    slot, values = ["customer_id", "phase", "day_of_week"], F.struct("territory", "route_code")
+    now = first_by(stops.where(" and ".join(f"{c} is not null" for c in slot)), slot, "line_no", ["line_no", "territory", "route_code"])
+    now = now.select(*slot, values.alias("now"))
+    before = _stop_periods(spark, history, exported).where("valid_to is null").select(*slot, values.alias("old"), "valid_from")
+    both = before.join(now, slot, "full")
+    today, still = date_literal(exported), F.col("old").eqNullSafe(F.col("now"))
+    none = F.lit(None).cast("date")
+    periods = F.array(
+        F.when(F.col("old").isNotNull() & ~still, F.struct(F.col("old").alias("of"), "valid_from", today.alias("valid_to"))),
+        F.when(
+            F.col("now").isNotNull(),
+            F.struct(F.col("now").alias("of"), F.when(still, F.col("valid_from")).otherwise(today).alias("valid_from"), none.alias("valid_to")),
+        ),
+    )
+    rows = both.select(*slot, F.inline(F.array_compact(periods))).select(*slot, "of.*", "valid_from", "valid_to")
+    rows.write.mode("overwrite").parquet(f"{history}/as_of={exported.isoformat()}")
+
+
+def _stop_periods(spark: SparkSession, history: str, before: dt.date | None = None) -> DataFrame:
+    """Periods known from the exports, or from those ahead of a date."""
+    if not _path_exists(spark, history):
+        return spark.createDataFrame([], STOP_PERIODS)
+    table = spark.read.schema(f"{STOP_PERIODS}, as_of date").parquet(history)
+    if before is not None:
+        table = table.where(F.col("as_of") < date_literal(before))
+    # The latest export's date, from the partitions' names.
+    latest = table.agg(F.max("as_of")).first()[0]
+    return table.where(F.col("valid_to").isNotNull() | (F.col("as_of") == F.lit(latest))).drop("as_of")
+
+
+def read_stop_history(spark: SparkSession, history: str) -> DataFrame:
+    """One row per slot and period with the same values; ``valid_to`` is null while it lasts."""
+    return _stop_periods(spark, history)
+
+
 def merge_invoice_batch(batch: DataFrame, curated: str) -> None:
     """Insert the batch's invoice lines whose (invoice_no, line_no) is not yet curated.
 

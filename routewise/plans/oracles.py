@@ -25,6 +25,7 @@ SINGLE_RUN = [
     "outcome_counts",
     "survey_override_sales",
     "days_since_last_sale",
+    "redelivery_plan",
 ]
 RANGE = [
     "daily_compliance_summary",
@@ -35,6 +36,9 @@ RANGE = [
     "miss_recovery_days",
     "route_code_compliance",
     "outcome_changes",
+    "driver_missed_stops",
+    "overlooked_evidence",
+    "route_outages",
 ]
 TABLE_LEVEL = [
     "territory_regions",
@@ -54,6 +58,7 @@ TABLE_LEVEL = [
     "customer_invoice_concentration",
     "unscheduled_customer_invoices",
     "off_schedule_service",
+    "unchecked_visits",
     "invoice_quarantine",
     "invoice_dedup_upsert",
     "survey_quarantine",
@@ -93,7 +98,7 @@ def single_run_sql(name: str, run_ts: str = d.RUN_TS) -> str:
 
 def range_sql(name: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:
     parts = worksheet_parts(first, last, at, True)
-    return parts + sql_text(f"operators/sql/{name}.sql", min_missed=d.REPEAT_MISSES)
+    return parts + sql_text(f"operators/sql/{name}.sql", min_missed=d.REPEAT_MISSES, min_due=d.OUTAGE_DUE)
 
 
 def late_data_sql(first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:

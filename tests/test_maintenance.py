@@ -103,3 +103,25 @@ def test_a_day_that_fails_or_empties_leaves_no_old_rows(spark):
         maintenance.merge_worksheet_days(tables, schedule, hist)
         sizes.append(maintenance.read_run_day_table(spark, hist, maintenance.HISTORY_COLUMNS).count())
     assert sizes == [full[0], full[0], 0]
+
+
+def test_stop_history_follows_exports(spark, tmp_path):
+    schema = "line_no long, customer_id long, phase int, day_of_week int, territory string, route_code string"
+    path = str(tmp_path / "history")
+    exports = {
+        dt.date(2024, 1, 1): [(1, 1, 1, 2, "T1", "R1"), (2, 1, 1, 2, "T9", "R9"), (3, 2, 1, 2, None, "R1"), (4, None, 1, 2, "T1", "R1")],
+        dt.date(2024, 2, 1): [(1, 1, 1, 2, "T1", "R2"), (3, 2, 1, 2, None, "R1")],
+        dt.date(2024, 3, 1): [],
+        dt.date(2024, 4, 1): [(7, 1, 1, 2, "T1", "R2")],
+    }
+    jan, feb, mar, apr = exports
+    want = {
+        (1, 1, 2, "T1", "R1", jan, feb),
+        (1, 1, 2, "T1", "R2", feb, mar),
+        (1, 1, 2, "T1", "R2", apr, None),
+        (2, 1, 2, None, "R1", jan, mar),
+    }
+    for date in [*exports, apr, feb]:
+        maintenance.load_stop_export(spark.createDataFrame(exports[date], schema), date, path)
+    got = [tuple(r) for r in maintenance.read_stop_history(spark, path).collect()]
+    assert len(got) == len(want) and set(got) == want
