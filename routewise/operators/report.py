@@ -18,7 +18,7 @@ from routewise.functions.labels import (
 )
 from routewise.operators.common import null_safe_join
 from routewise.operators.sales import expected_day_matches, last_sales
-from routewise.operators.schedule import due_stops_for_runs, resolved_runs
+from routewise.operators.schedule import due_stops_for_runs, other_columns, resolved_runs
 from routewise.operators.surveys import expected_day_surveys
 from routewise.runs import RunSchedule
 from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS, WORKSHEET_COLUMNS
@@ -58,6 +58,7 @@ def assemble_worksheet(
         F.col("reason").alias("_survey_reason"),
         F.col("_response_id"),
         F.col("last_sale_ts").alias("_last_sale_ts"),
+        *other_columns(due, []),
     )
 
 
@@ -77,5 +78,9 @@ def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFr
 
 
 def service_report(tables: Tables, run_ts) -> DataFrame:
-    """The daily service worksheet for one run time, in the worksheet's column order."""
-    return worksheets(tables, RunSchedule.single(run_ts), strict=True).select(*WORKSHEET_COLUMNS)
+    """The daily service worksheet for one run time, in the worksheet's column order.
+
+    Columns of the stops and the lookup that are not declared follow at the end.
+    """
+    w = worksheets(tables, RunSchedule.single(run_ts), strict=True)
+    return w.select(*WORKSHEET_COLUMNS, *[c for c in other_columns(w, []) if not c.startswith("_")])

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from routewise.functions.calendar import decode_phase, decode_weekday
 from routewise.operators.common import first_by
 from routewise.runs import RunSchedule, ts_literal
-from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS
+from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS, WORKSHEET_COLUMNS
 
 RUN_COLUMNS = ["run_date", "run_ts", "expected_day", "run_midnight", "lookback_start"]
 
 
+def other_columns(table: DataFrame, declared: list[str]) -> list[str]:
+    """Columns of a table beyond its declared ones and those the worksheet derives."""
+    return [c for c in table.columns if c not in {*declared, *RUN_COLUMNS, *WORKSHEET_COLUMNS}]
+
+
 def territory_regions(region_lookup: DataFrame) -> DataFrame:
     """The first lookup row (lowest line_no) of each exact territory, and its row count.
 
@@ -110,7 +115,7 @@ def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
     picked = due.groupBy("run_date", "expected_day", "customer_id").agg(F.min("line_no").alias("line_no"))
     in_slot = stops.drop("customer_id").join(slots.select("phase", "day_of_week").distinct(), ["phase", "day_of_week"], "left_semi")
     return picked.join(in_slot, "line_no").select(
-        "run_date", "expected_day", *STOP_COLUMNS
+        "run_date", "expected_day", *STOP_COLUMNS, *other_columns(stops, STOP_COLUMNS)
     )
 
 
@@ -118,12 +123,17 @@ def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFra
     """Due customers per run day with their first due stop and its territory's region.
 
     Region, district and manager come from the territory's first lookup row (exact
-    match; a null territory matches nothing).
+    match; a null territory matches nothing). Undeclared columns of both tables follow at
+    the end, those of the lookup only under names that the stops do not have.
     """
     first = first_due_stops(stops, runs)
-    regions = territory_regions(region_lookup).select("territory", *LOOKUP_COLUMNS)
-    with_region = first.join(regions, "territory", "left")
-    return with_region.select("run_date", *STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day")
+    carried = other_columns(stops, STOP_COLUMNS)
+    known = ["line_no", "territory", *LOOKUP_COLUMNS]
+    from_lookup = [c for c in other_columns(region_lookup, known) if c not in first.columns]
+    columns = [*LOOKUP_COLUMNS, *from_lookup]
+    regions = first_by(region_lookup.where("territory is not null"), ["territory"], "line_no", ["line_no", *columns])
+    with_region = first.join(regions.drop("line_no"), "territory", "left")
+    return with_region.select("run_date", *STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day", *carried, *from_lookup)
 
 
 def first_stop_per_customer(stops: DataFrame) -> DataFrame:

@@ -23,15 +23,16 @@ def parse_field(text: Column, name: str, dtype: T.DataType, pattern: str | None
     """Cast exported text to ``dtype``; null for missing text, an error for bad text.
 
     ``pattern`` is the date or time format of the export (ISO without one). ``tokens``
-    reads missing-value tokens such as ``N/A`` as null; otherwise text columns keep them.
+    reads missing-value tokens such as ``N/A`` as null; otherwise only empty text is.
     """
+    value = null_missing_text(text) if tokens else F.nullif(text, F.lit(""))
     if isinstance(dtype, T.StringType):
-        return null_missing_text(text) if tokens else F.nullif(text, F.lit(""))
-    value = null_missing_text(text)
+        return value
     if pattern is None:
         parsed = value.try_cast(dtype)
     else:
-        parsed = F.try_to_timestamp(value, F.lit(pattern)).cast("timestamp_ntz").cast(dtype)
+        # Without a time zone, so that no hour is skipped where clocks change.
+        parsed = F.to_timestamp_ntz(value, F.lit(pattern)).cast(dtype)
     failure = F.raise_error(
         F.concat(F.lit(f"cannot read column {name} as {dtype.simpleString()}: "), value)
     )
@@ -46,6 +47,7 @@ def read_csv_export(
     headers: Mapping[str, str] | None = None,
     formats: Mapping[str, str] | None = None,
     missing_tokens: bool = True,
+    other_columns: bool = False,
 ) -> DataFrame:
     """Read CSV exports with a header row into ``schema``'s columns and types.
 
@@ -53,7 +55,8 @@ def read_csv_export(
     exports should come as several files. ``headers`` maps column names to the headers that
     the files use, where they differ, and ``formats`` maps date and time columns to their
     pattern. A column that a file's header lacks fails the read. See :func:`parse_field`
-    for ``missing_tokens``.
+    for ``missing_tokens``. ``other_columns`` adds the columns that ``schema`` does not
+    declare, as text; their names are read from the files at once.
     """
     raw = (
         spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8")
@@ -74,8 +77,10 @@ def read_csv_export(
     record = F.map_from_arrays(F.col("_names"), F.col("_values"))
     # The header test guards each parse too: the optimizer may evaluate predicates on
     # parsed columns before the filter that drops header records.
+    headers = {f.name: (headers or {}).get(f.name, f.name) for f in schema.fields}
+
     def text_of(name: str) -> Column:
-        header = (headers or {}).get(name, name)
+        header = headers[name]
         absent = F.raise_error(F.concat(F.lit(f"no column {header!r} in "), F.col("_file"))).cast("string")
         return F.when(F.array_contains("_names", header), F.element_at(record, header)).otherwise(absent)
 
@@ -85,4 +90,8 @@ def read_csv_export(
         .alias(f.name)
         for f in schema.fields
     ]
+    if other_columns:
+        found = first_records.select(F.explode("_names").alias("name")).where("name is not null").distinct().collect()
+        others = sorted({row.name for row in found} - set(headers.values()))
+        parsed += [parse_field(F.element_at(record, name), name, T.StringType(), tokens=missing_tokens).alias(name) for name in others]
     return data.where(~F.col("_is_header")).select(*parsed)

@@ -110,16 +110,33 @@ def test_workbook_1904_dates_and_digit_territories(spark):
     assert read_workbooks(spark, cal, PHASES).first()["cal_date"] == dt.datetime(1904, 1, 1)
 
 
-def test_workbook_text_in_date_column_fails(spark):
+@pytest.mark.parametrize(
+    "cell", [xlsx.inline("B2", "26/01/2024"), xlsx.number("B2", 45317), '<c r="B2" s="1" t="b"><v>1</v></c>']
+)
+def test_workbook_cell_that_is_no_date_fails(spark, cell):
     folder = tempfile.mkdtemp(prefix="routewise-xlsx-")
     header = [xlsx.inline(f"{c}1", n) for c, n in zip("ABCD", [f.name for f in PHASES.fields])]
-    body = [xlsx.number("A2", 1), xlsx.inline("B2", "26/01/2024"), xlsx.inline("C2", "Friday"), xlsx.inline("D2", "One")]
+    body = [xlsx.number("A2", 1), cell, xlsx.inline("C2", "Friday"), xlsx.inline("D2", "One")]
     with open(os.path.join(folder, "bad.xlsx"), "wb") as fh:
         fh.write(xlsx.workbook([("sheet1.xml", xlsx.sheet_xml([header, body]))], []))
     with pytest.raises(PySparkException, match="cal_date"):
         read_workbooks(spark, folder, PHASES).collect()
 
 
+def test_workbook_with_its_own_headers_and_other_columns(spark):
+    folder = tempfile.mkdtemp(prefix="routewise-xlsx-")
+    names = ["line_no", "Territory", "Region", "district", "territory_manager", "depot"]
+    header = [xlsx.inline(f"{c}1", n) for c, n in zip("ABCDEF", names)]
+    body = [xlsx.number("A2", 1), xlsx.inline("B2", "T1"), '<c r="C2" t="inlineStr"/>', xlsx.number("F2", 7)]
+    with open(os.path.join(folder, "lookup.xlsx"), "wb") as fh:
+        fh.write(xlsx.workbook([("sheet1.xml", xlsx.sheet_xml([header, body]))], []))
+    headers = {"territory": "Territory", "region": "Region"}
+    row = read_workbooks(spark, folder, REGION_LOOKUP, headers, other_columns=True).first()
+    assert row.asDict() == dict(line_no=1, territory="T1", region=None, district=None, territory_manager=None, depot="7")
+    with pytest.raises(PySparkException, match="no column 'territory'"):
+        read_workbooks(spark, folder, REGION_LOOKUP).collect()
+
+
 def test_worksheet_file_round_trip(spark):
     from pyspark.sql import types as T
 
@@ -154,6 +171,7 @@ def test_csv_export_with_its_own_headers_and_date_format(spark):
     row = read(headers=headers, missing_tokens=False).first()
     assert (row.customer_id, row.invoice_ts, row.total_cases, row.product_code) == (10, dt.datetime(2024, 1, 26), 1.5, "N/A")
     assert read(headers=headers).first().product_code is None
+    assert read(headers=headers, other_columns=True).first().Extra == "x"
     with pytest.raises(PySparkException, match="no column 'customer_id'"):
         read().collect()
 

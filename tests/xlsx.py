@@ -49,6 +49,8 @@ def workbook(sheets: list[tuple[str, str]], strings: list[str], date1904: bool =
         z.writestr("xl/workbook.xml", book)
         z.writestr("xl/_rels/workbook.xml.rels", f'<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="{PKG}">{rels}</Relationships>')
         z.writestr("xl/sharedStrings.xml", f'<?xml version="1.0" encoding="UTF-8"?><sst xmlns="{MAIN}">{sst}</sst>')
+        # Style 1, which ``number`` uses for dates, has the built-in date format 14.
+        z.writestr("xl/styles.xml", f'<?xml version="1.0" encoding="UTF-8"?><styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
         for name, xml in sheets:
             z.writestr(f"xl/worksheets/{name}", xml)
     return buf.getvalue()
