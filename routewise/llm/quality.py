@@ -131,7 +131,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, *, sample_docs: int = SA
     halves = [known.where(F.col("label") == label).orderBy(order, "doc_id").limit(sample_docs // 2) for label in (0, 1)]
     # At most ``sample_docs`` narrow rows, so they can go to every task that reads texts.
     chosen = halves[0].union(halves[1]).withColumnRenamed("doc_id", "labelled_id")
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "label")
 
 
 def _batch_scores(batch: pa.RecordBatch, model: QualityModel, shapes: _Shapes) -> np.ndarray:
