@@ -187,6 +187,12 @@ def read_stop_history(spark: SparkSession, history: str) -> DataFrame:
     return _stop_periods(spark, history)
 
 
+def dates_of(batch: DataFrame, column: str) -> list[dt.date]:
+    """The dates in a batch, one value per calendar day, to name the partitions it touches."""
+    days = batch.where(F.col(column).isNotNull()).select(F.col(column).cast("date").alias("day")).distinct()
+    return [row.day for row in days.collect()]
+
+
 def merge_invoice_batch(batch: DataFrame, curated: str) -> None:
     """Insert the batch's invoice lines whose (invoice_no, line_no) is not yet curated.
 
@@ -198,11 +204,10 @@ def merge_invoice_batch(batch: DataFrame, curated: str) -> None:
     spark = batch.sparkSession
     lines = batch.dropDuplicates(["invoice_no", "line_no"]).withColumn("received_day", F.col("received_ts").cast("date"))
     if _path_exists(spark, curated):
-        days = lines.select("received_day").distinct()
         existing = (
             spark.read.schema(T.StructType([*INVOICES.fields, T.StructField("received_day", T.DateType())]))
             .parquet(curated)
-            .join(F.broadcast(days), "received_day", "left_semi")
+            .where(F.col("received_day").isin(dates_of(batch, "received_ts")))
             .select("invoice_no", "line_no")
         )
         lines = lines.join(existing, ["invoice_no", "line_no"], "left_anti")

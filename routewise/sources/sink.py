@@ -1,4 +1,4 @@
-"""Writing the worksheet file."""
+"""Writing the worksheet file, and tables that are read while they are renewed."""
 
 from __future__ import annotations
 
@@ -46,3 +46,28 @@ def read_worksheet(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
+
+
+def _versions(spark: SparkSession, path: str, marker: str = "") -> list[int]:
+    """Numbers of the versions below ``path``, or only of those that hold the file ``marker``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*{marker}")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return [int(str(f.getPath()).rpartition("version=")[2].split("/")[0]) for f in found]
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the next version of the table at ``path``.
+
+    :func:`read_published` goes on to return the version before until this one is whole.
+    Versions stay until their owner expires them, so that no reader loses its files.
+    """
+    number = max(_versions(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path}/version={number}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest whole version of the table at ``path``."""
+    whole = _versions(spark, path, "/_SUCCESS")
+    if not whole:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(f"{path}/version={max(whole)}")

@@ -19,9 +19,10 @@ from routewise.operators.billing import distinct_lines
 from routewise.operators.daily import missed_stop_list
 from routewise.operators.report import service_report
 from routewise.operators.survey_reports import survey_quarantine
-from routewise.plans.maintenance import merge_invoice_batch
+from routewise.plans.maintenance import dates_of, merge_invoice_batch
 from routewise.runs import parse_run_time
 from routewise.schema import INVOICES, SURVEYS
+from routewise.sources.sink import publish
 from routewise.sources.tables import Tables
 from routewise.streaming.ledger import land_batch, read_feed, read_ledger
 
@@ -81,9 +82,7 @@ def start_survey_ingest(
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, ledger, F.col("received_ts"))
-        days = batch.select(F.col("received_ts").cast("date").alias("day")).distinct()
-        landed = read_ledger(spark, ledger, SURVEYS)
-        touched = landed.join(F.broadcast(days), "day", "left_semi").select(*SURVEYS.fieldNames())
+        touched = read_ledger(spark, ledger, SURVEYS, dates_of(batch, "received_ts")).select(*SURVEYS.fieldNames())
         q, c = survey_quarantine(touched)
         day_of = touched.select("response_id", F.col("received_ts").cast("date").alias("received_day")).distinct()
         _write_days(q.join(day_of, "response_id"), quarantine, "received_day")
@@ -114,9 +113,7 @@ def start_daily_cases(
     """Keep per-day invoiced cases current; a late line refreshes its own invoice day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, ledger, F.col("invoice_ts"))
-        days = batch.where(F.col("invoice_ts").isNotNull()).select(F.col("invoice_ts").cast("date").alias("day")).distinct()
-        landed = read_ledger(spark, ledger, INVOICES)
-        touched = landed.join(F.broadcast(days), "day", "left_semi").select(*INVOICES.fieldNames())
+        touched = read_ledger(spark, ledger, INVOICES, dates_of(batch, "invoice_ts")).select(*INVOICES.fieldNames())
         _write_days(daily_cases(touched), output, "invoice_day")
 
     return _start(read_feed(spark, source, INVOICES, files_per_batch), handle, checkpoint, available_now)
@@ -130,7 +127,7 @@ def _refresh_worksheet(spark: SparkSession, fixed: Tables, invoice_ledger: str,
         surveys=read_ledger(spark, survey_ledger, SURVEYS).where(F.col("day") <= run_day).select(*SURVEYS.fieldNames()),
     )
     result = missed_stop_list(tables, run_ts) if missed_only else service_report(tables, run_ts)
-    result.write.mode("overwrite").parquet(output)
+    publish(result, output)
 
 
 def start_live_worksheet(
@@ -150,7 +147,8 @@ def start_live_worksheet(
     Stops, calendar and territory lookup are fixed tables. Every batch of either feed
     lands in its ledger and the result is recomputed from both ledgers for the run
     time, so it always equals the batch result over the rows arrived so far; rows
-    received after the run time never count.
+    received after the run time never count. Each refresh is published as a new version;
+    read the current one with :func:`routewise.sources.sink.read_published`.
     """
     inv_ledger, srv_ledger = f"{work}/invoice_ledger", f"{work}/survey_ledger"
     # Both feeds refresh one output; the lock keeps their refreshes from interleaving.

@@ -10,6 +10,8 @@ the days a batch touched.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +34,18 @@ def land_batch(batch: DataFrame, batch_id: int, ledger: str, day: Column) -> Non
     )
 
 
-def read_ledger(spark: SparkSession, ledger: str, schema: T.StructType) -> DataFrame:
-    """Every row landed so far with its ``day`` and ``batch``; copies in the feed stay."""
+def read_ledger(
+    spark: SparkSession, ledger: str, schema: T.StructType, days: list[dt.date] | None = None
+) -> DataFrame:
+    """Every row landed so far with its ``day`` and ``batch``; copies in the feed stay.
+
+    With ``days``, only the partitions of those days are read.
+    """
     full = T.StructType([*schema.fields, *LEDGER_PARTS])
     if not _path_exists(spark, ledger):
         return literal_table(spark, [], full)
-    return spark.read.schema(full).parquet(ledger)
+    landed = spark.read.schema(full).parquet(ledger)
+    return landed if days is None else landed.where(F.col("day").isin(days))
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from routewise.operators.report import service_report
 from routewise.plans.maintenance import read_curated_invoices
 from routewise.schema import INVOICES, SURVEYS
 from routewise.sources.tables import literal_table
+from routewise.sources.sink import read_published
 from routewise.streaming import feeds
 from routewise.streaming.ledger import land_batch, read_ledger
 from tests import golden
@@ -44,11 +46,13 @@ def test_live_worksheet_equals_batch_worksheet(spark):
     land(spark, srv[:2], SURVEYS, f"{work}/srv/c=0")
     args = (spark, t, f"{work}/inv/*", f"{work}/srv/*", golden.RUN_TS, work, f"{work}/out")
     feeds.start_live_worksheet(*args)
-    partial = spark.read.parquet(f"{work}/out")
+    partial = read_published(spark, f"{work}/out")
     some = golden.tables(spark, invoices=inv[:9], surveys=srv[:2])
     assert sorted(map(tuple, partial.collect())) == sorted(map(tuple, service_report(some, golden.RUN_TS).collect()))
     land(spark, inv[9:], INVOICES, f"{work}/inv/c=1")
     land(spark, srv[2:], SURVEYS, f"{work}/srv/c=1")
     feeds.start_live_worksheet(*args)
-    final = spark.read.parquet(f"{work}/out")
+    assert partial.count() > 0  # the version before can still be read
+    os.makedirs(f"{work}/out/version=999")  # as a refresh that was cut short leaves it
+    final = read_published(spark, f"{work}/out")
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, service_report(t, golden.RUN_TS).collect()))
