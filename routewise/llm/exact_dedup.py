@@ -61,7 +61,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns.
 
     Rows repeated in full stay once. Rows without a doc_id cannot be named as the copy
-    of another; they all stay.
+    of another; they all stay. Different texts that share a doc_id stay or go together.
     """
     kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
     named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates()

@@ -214,14 +214,18 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, max_bits: int = 4) -> Da
 
     Texts are lower-cased (A-Z), and shingles of ``words`` words count as often as they
     occur; a shorter text is one shingle. Null and empty texts have fingerprint 0, which
-    links like any other. ``component_id`` is the smallest doc_id (a whole number) that
-    links lead to; a document without links is its own.
+    links like any other. ``component_id`` is the smallest doc_id that links lead to; a
+    document without links is its own. Rows without a doc_id link like others; it is null
+    where no text of the group has one. Texts that share a doc_id are not linked by that.
     """
     prints = stored(fingerprints(docs, words), "fingerprints")
-    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("id")), "codes")
-    labels = components(near_links(codes, max_bits))
+    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
+    labels = components(near_links(codes.select(F.col("code").alias("id"), "code"), max_bits))
+    linked = codes.join(labels, codes["code"] == labels["id"]).select("code", "first_id", "component")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    linked = linked.join(smallest, "component").select("code", "smallest_id")
     groups = stored(
-        codes.join(labels, "id", "left").select("code", F.coalesce("component", "id").alias("component_id")), "groups"
+        codes.join(linked, "code", "left").select("code", F.coalesce("smallest_id", "first_id").alias("component_id")), "groups"
     )
     return prints.join(groups, "code").select("doc_id", "code", "component_id")
 
@@ -229,7 +233,8 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, max_bits: int = 4) -> Da
 def drop_near_duplicates(docs: DataFrame, *, words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document per component, the one with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id cannot be named as a near copy of another; they all stay.
+    Rows without a doc_id cannot be named as a near copy of another; they all stay. Rows
+    that share a doc_id stay or go together.
     """
     found = near_duplicates(docs.where(docs["doc_id"].isNotNull()), words=words, max_bits=max_bits)
     kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))

@@ -62,6 +62,14 @@ def test_links_join_all_near_codes(spark, node_rows):
     assert [found.get(i, i) for i in range(len(codes))] == plain_components(codes)
 
 
+def test_missing_and_shared_ids(spark):
+    texts = [prose(400), prose(400, 9), prose(90, 2), prose(70, 5), prose(400)]
+    ids = [3, 7, 7, None, None]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    rows = near_duplicates(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(str, map(tuple, rows))) == ["(3, 3)", "(7, 7)", "(7, 7)", "(None, 3)", "(None, None)"]
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(400), prose(401), prose(400, 9), None, "", prose(400)]
     docs = documents(spark, texts)
