@@ -1,64 +1,70 @@
 """The service worksheet: due customers labelled served, served recently, explained or missed.
 
-Each input is reduced to one row per (run day, customer) before it is joined, which
-gives the same rows as joining line by line and de-duplicating at the end, because
-every derived column depends only on the customer and the run.
+Every derived column depends only on the customer and the run. So the narrow facts of all
+inputs (due lines, invoice lines, recent sales, survey responses) are put under one
+another and grouped once by run day and customer; the wide columns of a stop are fetched
+last, for the lines that the worksheet shows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewise.functions.labels import (
     classify_outcome,
     classify_service,
+    flag_positive_sale,
     flag_sale_made,
     label_no_sale,
 )
-from routewise.operators.common import null_safe_join
-from routewise.operators.sales import expected_day_matches, last_sales
-from routewise.operators.schedule import due_stops_for_runs, other_columns, resolved_runs
-from routewise.operators.surveys import expected_day_surveys
+from routewise.functions.text import null_missing_text
+from routewise.operators.sales import expected_day_lines, net_of, recent_sales
+from routewise.operators.schedule import due_lines, other_columns, resolved_runs, with_regions, with_stop_columns
+from routewise.operators.surveys import expected_day_responses
 from routewise.runs import RunSchedule
 from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS, WORKSHEET_COLUMNS
 from routewise.sources.tables import Tables
 
 
-def assemble_worksheet(
-    due: DataFrame, matches: DataFrame, last: DataFrame, surveys: DataFrame
-) -> DataFrame:
-    """Join the per-customer facts onto the due stops and apply the decision rules."""
-    m = matches.select("run_date", "customer_id", "net_sales", "positive_sale")
-    w = null_safe_join(due, m, ["run_date", "customer_id"], null_safe=["customer_id"])
-    w = w.withColumnRenamed("_matched", "_sold")
-    lst = last.select("run_date", "customer_id", "last_sale_ts", "last_sale_amount")
-    w = null_safe_join(w, lst, ["run_date", "customer_id"]).drop("_matched")
-    s = surveys.select(
-        "run_date", F.col("customer_num").alias("customer_id"), "reason", F.col("response_id").alias("_response_id")
-    )
-    w = null_safe_join(w, s, ["run_date", "customer_id"], null_safe=["customer_id"]).drop("_matched")
+def customer_facts(tables: Tables, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """One row per run day and due customer (null as one): its first due line and ``_facts``.
 
-    sale_made = flag_sale_made(F.col("_sold"))
-    last_sale_date = label_no_sale(F.col("last_sale_ts"))
-    status = classify_service(sale_made, F.col("last_sale_amount"))
-    return w.select(
+    Each task combines its rows before the single shuffle, so a customer with a large
+    share of all lines costs one row per task and run day.
+    """
+    parts = [
+        due_lines(tables.stops, runs),
+        expected_day_lines(tables.invoices, runs, schedule).drop("expected_day"),
+        recent_sales(tables.invoices, runs, schedule),
+        expected_day_responses(tables.surveys, runs, schedule)
+        .drop("expected_day")
+        .withColumnRenamed("customer_num", "customer_id"),
+    ]
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    grouped = facts.groupBy("run_date", "customer_id").agg(
+        F.min("expected_day").alias("expected_day"),
+        F.min("line_no").alias("line_no"),
+        F.count("cases").alias("lines"),
+        F.sum("cases").alias("cases"),
+        F.max("sale").alias("sale"),
+        F.min("response").alias("response"),
+    )
+    return grouped.where(F.col("line_no").isNotNull()).select(
         "run_date",
-        *STOP_COLUMNS,
-        *LOOKUP_COLUMNS,
         "expected_day",
-        F.when(F.col("_sold"), F.col("expected_day")).alias("invoice_on_expected_day"),
-        sale_made.alias("sale_made"),
-        F.col("net_sales"),
-        F.coalesce(F.col("positive_sale"), F.lit(0)).alias("positive_sale"),
-        last_sale_date.alias("last_sale_date"),
-        F.col("last_sale_amount"),
-        status.alias("service_status"),
-        classify_outcome(F.col("reason"), last_sale_date, status).alias("survey_result"),
-        F.col("reason").alias("_survey_reason"),
-        F.col("_response_id"),
-        F.col("last_sale_ts").alias("_last_sale_ts"),
-        *other_columns(due, []),
+        "customer_id",
+        "line_no",
+        F.struct(
+            (F.col("lines") > 0).alias("sold"),
+            net_of(F.col("cases")).alias("net_sales"),
+            F.col("sale.invoice_ts").alias("last_sale_ts"),
+            F.col("sale.total_cases").alias("last_sale_amount"),
+            F.col("response.response_id").alias("response_id"),
+            null_missing_text(F.col("response.reason")).alias("reason"),
+        ).alias("_facts"),
     )
 
 
@@ -70,11 +76,31 @@ def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFr
     With ``strict`` a run day with a bad calendar fails the job; otherwise it gives no rows.
     """
     runs = resolved_runs(tables.phases, schedule, strict=strict)
-    due = due_stops_for_runs(tables.stops, tables.region_lookup, runs)
-    matches = expected_day_matches(tables.invoices, runs, schedule)
-    last = last_sales(tables.invoices, runs, schedule)
-    surveys = expected_day_surveys(tables.surveys, runs, schedule)
-    return assemble_worksheet(due, matches, last, surveys)
+    w = with_stop_columns(customer_facts(tables, runs, schedule), tables.stops, runs)
+    w = with_regions(w, tables.region_lookup)
+
+    sold, net_sales = F.col("_facts.sold"), F.col("_facts.net_sales")
+    sale_made = flag_sale_made(sold)
+    last_sale_date = label_no_sale(F.col("_facts.last_sale_ts"))
+    status = classify_service(sale_made, F.col("_facts.last_sale_amount"))
+    return w.select(
+        "run_date",
+        *STOP_COLUMNS,
+        *LOOKUP_COLUMNS,
+        "expected_day",
+        F.when(sold, F.col("expected_day")).alias("invoice_on_expected_day"),
+        sale_made.alias("sale_made"),
+        net_sales.alias("net_sales"),
+        flag_positive_sale(net_sales).alias("positive_sale"),
+        last_sale_date.alias("last_sale_date"),
+        F.col("_facts.last_sale_amount").alias("last_sale_amount"),
+        status.alias("service_status"),
+        classify_outcome(F.col("_facts.reason"), last_sale_date, status).alias("survey_result"),
+        F.col("_facts.reason").alias("_survey_reason"),
+        F.col("_facts.response_id").alias("_response_id"),
+        F.col("_facts.last_sale_ts").alias("_last_sale_ts"),
+        *[c for c in other_columns(w, [*STOP_COLUMNS, *LOOKUP_COLUMNS]) if c != "_facts"],
+    )
 
 
 def service_report(tables: Tables, run_ts) -> DataFrame:

@@ -65,15 +65,20 @@ def _sale_groups(invoices: DataFrame, schedule: RunSchedule) -> DataFrame:
     )
 
 
-def last_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Per run day and non-null customer, the latest recent line whose quantity is not 0.
+def recent_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Candidates for the last sale: run_date, customer_id and a ``sale`` that sorts by time.
 
-    A null quantity counts as a sale. Ties on the time go to the largest invoice_no,
-    then line_no. Both aggregations combine per task before their shuffle, so a
-    customer holding a large share of the lines costs one row per task and key.
+    Only lines of a known customer inside the run's look-back window whose quantity is
+    not 0; a null quantity counts as a sale. Ties on the time sort by invoice_no, then
+    line_no.
     """
     if schedule.is_single:
-        return _last_sales_single(invoices, runs, schedule)
+        # The window is a literal filter, and each line belongs to the one run day.
+        lines = recent_invoices(invoices, schedule.run_time(schedule.first), schedule.lookback_days).where(
+            ~F.col("total_cases").eqNullSafe(0.0) & F.col("customer_id").isNotNull()
+        )
+        sale = F.struct("invoice_ts", "invoice_no", "line_no", "total_cases")
+        return lines.select(date_literal(schedule.first).alias("run_date"), "customer_id", sale.alias("sale"))
     groups = _sale_groups(invoices, schedule)
     lo = F.greatest(F.col("first_run_date"), date_literal(schedule.first))
     hi = F.least(
@@ -84,52 +89,29 @@ def last_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> D
     recent = candidates.join(windows, "run_date").where(
         (F.col("invoice_ts") >= F.col("lookback_start")) & (F.col("invoice_ts") != F.col("run_midnight"))
     )
-    best = recent.groupBy("run_date", "customer_id").agg(
-        F.max(
-            F.struct(
-                "invoice_ts",
-                F.col("best.invoice_no").alias("invoice_no"),
-                F.col("best.line_no").alias("line_no"),
-                F.col("best.total_cases").alias("total_cases"),
-            )
-        ).alias("b")
-    )
-    return best.select(
-        "run_date",
-        "customer_id",
-        F.col("b.invoice_ts").alias("last_sale_ts"),
-        label_no_sale(F.col("b.invoice_ts")).alias("last_sale_date"),
-        F.col("b.total_cases").alias("last_sale_amount"),
-    )
+    return recent.select("run_date", "customer_id", F.struct("invoice_ts", "best.*").alias("sale"))
 
 
-def _last_sales_single(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """One run time: the window is a literal filter, so one aggregation suffices.
+def last_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Per run day and non-null customer, the latest recent line whose quantity is not 0.
 
-    ``runs`` is not needed: the run date is the schedule's, and a strict schedule has
-    already been checked against the calendar when its run table was resolved.
+    The aggregation combines per task before its shuffle, so a customer holding a large
+    share of the lines costs one row per task and key.
     """
-    run_ts = schedule.run_time(schedule.first)
-    sales = recent_invoices(invoices, run_ts, schedule.lookback_days).where(
-        ~F.col("total_cases").eqNullSafe(0.0) & F.col("customer_id").isNotNull()
-    )
-    best = sales.groupBy("customer_id").agg(
-        F.max(F.struct("invoice_ts", "invoice_no", "line_no", "total_cases")).alias("b")
-    )
-    return best.select(
-        date_literal(schedule.first).alias("run_date"),
+    last = recent_sales(invoices, runs, schedule).groupBy("run_date", "customer_id").agg(F.max("sale").alias("sale"))
+    return last.select(
+        "run_date",
         "customer_id",
-        F.col("b.invoice_ts").alias("last_sale_ts"),
-        label_no_sale(F.col("b.invoice_ts")).alias("last_sale_date"),
-        F.col("b.total_cases").alias("last_sale_amount"),
+        F.col("sale.invoice_ts").alias("last_sale_ts"),
+        label_no_sale(F.col("sale.invoice_ts")).alias("last_sale_date"),
+        F.col("sale.total_cases").alias("last_sale_amount"),
     )
 
 
-def expected_day_matches(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Per run day and customer (null as one), the lines stamped exactly on the expected day.
+def expected_day_lines(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Invoice lines stamped exactly on a run's expected day and received by its run time.
 
-    ``invoice_lines`` counts every stored copy; ``net_sales`` sums quantities with
-    nulls as 0, rounded half to even to two decimals, and is null for the null customer.
+    ``cases`` is the quantity with nulls as 0.
     """
     pre = invoices.where(
         (F.col("received_ts") <= ts_literal(schedule.latest_run_ts))
@@ -138,14 +120,27 @@ def expected_day_matches(invoices: DataFrame, runs: DataFrame, schedule: RunSche
         )
     )
     days = F.broadcast(runs.select("run_date", "run_ts", "expected_day"))
-    matched = pre.join(days, pre["invoice_ts"] == days["expected_day"]).where(
-        F.col("received_ts") <= F.col("run_ts")
+    matched = pre.join(days, pre["invoice_ts"] == days["expected_day"]).where(F.col("received_ts") <= F.col("run_ts"))
+    return matched.select(
+        "run_date", "expected_day", "customer_id", F.coalesce(F.col("total_cases"), F.lit(0.0)).alias("cases")
     )
-    agg = matched.groupBy("run_date", "expected_day", "customer_id").agg(
-        F.count(F.lit(1)).alias("invoice_lines"),
-        F.sum(F.coalesce(F.col("total_cases"), F.lit(0.0))).alias("_net"),
+
+
+def net_of(cases: Column) -> Column:
+    """Net sales from a customer's summed cases, half to even; null for the null customer."""
+    return F.when(F.col("customer_id").isNull(), F.lit(None).cast("double")).otherwise(round_cases(cases))
+
+
+def expected_day_matches(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Per run day and customer (null as one), the lines stamped exactly on the expected day.
+
+    ``invoice_lines`` counts every stored copy; ``net_sales`` sums quantities with
+    nulls as 0, rounded half to even to two decimals, and is null for the null customer.
+    """
+    agg = expected_day_lines(invoices, runs, schedule).groupBy("run_date", "expected_day", "customer_id").agg(
+        F.count(F.lit(1)).alias("invoice_lines"), F.sum("cases").alias("cases")
     )
-    net = F.when(F.col("customer_id").isNull(), F.lit(None).cast("double")).otherwise(round_cases(F.col("_net")))
+    net = net_of(F.col("cases"))
     return agg.select(
         "run_date",
         "customer_id",

@@ -101,39 +101,56 @@ def resolved_runs(phases: DataFrame, schedule: RunSchedule, *, strict: bool) ->
     return spark.createDataFrame(runs.toArrow(), runs.schema)
 
 
-def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run day, each due customer's (null as one) lowest-line_no due stop.
+def due_lines(stops: DataFrame, runs: DataFrame) -> DataFrame:
+    """Lines of the schedule due on each run's expected day, as narrow rows.
 
-    A stop is due when its phase and weekday code equal the run's; nulls never match,
-    so another slot's row never wins. The run table is bounded by the run-date range,
-    so it is broadcast and the schedule is never shuffled for the filter. The pick
-    runs on narrow columns only; the wide stop row (address, notes) is fetched once
-    per picked line afterwards instead of travelling through the aggregation.
+    A stop is due when its phase and weekday code equal the run's; nulls never match. The
+    run table has one row per run day, so it is broadcast and the schedule is not shuffled.
     """
     slots = F.broadcast(runs.select("run_date", "expected_day", "phase", "day_of_week"))
     due = stops.select("line_no", "customer_id", "phase", "day_of_week").join(slots, ["phase", "day_of_week"])
-    picked = due.groupBy("run_date", "expected_day", "customer_id").agg(F.min("line_no").alias("line_no"))
-    in_slot = stops.drop("customer_id").join(slots.select("phase", "day_of_week").distinct(), ["phase", "day_of_week"], "left_semi")
-    return picked.join(in_slot, "line_no").select(
+    return due.select("run_date", "expected_day", "customer_id", "line_no")
+
+
+def with_stop_columns(picked: DataFrame, stops: DataFrame, runs: DataFrame) -> DataFrame:
+    """Picked due lines, with all other columns of their stop.
+
+    The wide stop row (address, notes) is fetched once per picked line instead of
+    travelling through the aggregation that picked it.
+    """
+    slots = F.broadcast(runs.select("phase", "day_of_week").distinct())
+    in_slot = stops.drop("customer_id").join(slots, ["phase", "day_of_week"], "left_semi")
+    return picked.join(in_slot, "line_no")
+
+
+def first_due_stops(stops: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run day, each due customer's (null as one) lowest-line_no due stop."""
+    picked = due_lines(stops, runs).groupBy("run_date", "expected_day", "customer_id").agg(F.min("line_no").alias("line_no"))
+    return with_stop_columns(picked, stops, runs).select(
         "run_date", "expected_day", *STOP_COLUMNS, *other_columns(stops, STOP_COLUMNS)
     )
 
 
-def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFrame) -> DataFrame:
-    """Due customers per run day with their first due stop and its territory's region.
+def with_regions(due: DataFrame, region_lookup: DataFrame) -> DataFrame:
+    """Due stops with the region, district and manager of their territory.
 
-    Region, district and manager come from the territory's first lookup row (exact
-    match; a null territory matches nothing). Undeclared columns of both tables follow at
-    the end, those of the lookup only under names that the stops do not have.
+    They come from the territory's first lookup row (exact match; a null territory matches
+    nothing). Undeclared columns of the lookup follow, under names that ``due`` does not have.
     """
-    first = first_due_stops(stops, runs)
-    carried = other_columns(stops, STOP_COLUMNS)
     known = ["line_no", "territory", *LOOKUP_COLUMNS]
-    from_lookup = [c for c in other_columns(region_lookup, known) if c not in first.columns]
-    columns = [*LOOKUP_COLUMNS, *from_lookup]
+    columns = [*LOOKUP_COLUMNS, *[c for c in other_columns(region_lookup, known) if c not in due.columns]]
     regions = first_by(region_lookup.where("territory is not null"), ["territory"], "line_no", ["line_no", *columns])
-    with_region = first.join(regions.drop("line_no"), "territory", "left")
-    return with_region.select("run_date", *STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day", *carried, *from_lookup)
+    return due.join(regions.drop("line_no"), "territory", "left")
+
+
+def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFrame) -> DataFrame:
+    """Due customers per run day with their first due stop and its territory's region.
+
+    Undeclared columns of both tables follow at the end.
+    """
+    due = with_regions(first_due_stops(stops, runs), region_lookup)
+    declared = ["run_date", *STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day"]
+    return due.select(*declared, *other_columns(due, declared))
 
 
 def first_stop_per_customer(stops: DataFrame) -> DataFrame:

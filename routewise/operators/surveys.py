@@ -9,12 +9,10 @@ from routewise.functions.text import null_missing_text
 from routewise.runs import RunSchedule, ts_literal
 
 
-def expected_day_surveys(surveys: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
-    """Per run day and customer_num (null as one), the first survey completed on the expected day.
+def expected_day_responses(surveys: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Responses completed exactly on a run's expected day and received by its run time.
 
-    Only responses received by the run time count. The first is the lowest
-    response_id; its reason is null when the stored text is missing or a
-    missing-value token, and such a blank first response hides a later one.
+    ``response`` holds response_id and reason and sorts by submission.
     """
     pre = surveys.where(
         (F.col("received_ts") <= ts_literal(schedule.latest_run_ts))
@@ -26,8 +24,18 @@ def expected_day_surveys(surveys: DataFrame, runs: DataFrame, schedule: RunSched
     matched = pre.join(days, pre["completed_ts"] == days["expected_day"]).where(
         F.col("received_ts") <= F.col("run_ts")
     )
-    first = matched.groupBy("run_date", "expected_day", "customer_num").agg(
-        F.min(F.struct("response_id", "reason")).alias("f")
+    return matched.select("run_date", "expected_day", "customer_num", F.struct("response_id", "reason").alias("response"))
+
+
+def expected_day_surveys(surveys: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+    """Per run day and customer_num (null as one), the first survey completed on the expected day.
+
+    Only responses received by the run time count. The first is the lowest
+    response_id; its reason is null when the stored text is missing or a
+    missing-value token, and such a blank first response hides a later one.
+    """
+    first = expected_day_responses(surveys, runs, schedule).groupBy("run_date", "expected_day", "customer_num").agg(
+        F.min("response").alias("f")
     )
     return first.select(
         "run_date",
