@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from routewise.operators.report import service_report
 from routewise.plans import jobs
@@ -12,6 +13,10 @@ from tests.helpers import data_dir
 
 def plan_text(df) -> str:
     df.collect()  # the explain below then shows the final adaptive plan
+    return explained(df)
+
+
+def explained(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain("formatted")
@@ -38,3 +43,16 @@ def test_range_worksheet_plan(spark):
     for op in FORBIDDEN:
         assert op not in text, op
     assert "[codegen id" in text
+
+
+def test_worksheet_facts_are_shuffled_once(spark):
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = explained(service_report(read_tables(spark, data_dir("sf0.001")), RUN_TS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    keys = re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", text)
+    keys = [re.sub(r"#\d+L?", "", key) for key in keys]
+    # The facts; the picked lines and their stops; the worksheet rows, the lookup and its rows by territory.
+    assert sorted(keys) == ["line_no", "line_no", "run_date, customer_id", "territory", "territory"]
