@@ -43,6 +43,7 @@ CONTAINED = 0.8
 CATCH = 0.9999
 _FILTER = 1 << 18  # entries of the table that most band values are looked up in
 _TRIM = re.compile(r"^[^\w]+|[^\w]+$")
+_NO_WORD = zlib.crc32(b"") << 32 | zlib.adler32(b"")  # hash of a word of punctuation alone
 
 
 class _WordHashes(dict):
@@ -62,20 +63,27 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class _Shingles:
-    """Hashes of all runs of five words within each of several texts, one after the other."""
+    """Hashes of all runs of five words within each of several texts, one after the other.
+
+    Words of punctuation alone, such as the marks that start comment lines, are left out.
+    ``word`` and ``end`` are the places of a run's first word and behind its last in the
+    whole text.
+    """
 
     def __init__(self, texts: list[str], words: _WordHashes) -> None:
         split = [text.split() for text in texts]
         counts = np.array([len(s) for s in split], np.int64)
         h = np.fromiter(map(words.__getitem__, chain.from_iterable(split)), np.uint64, counts.sum())
+        kept = np.flatnonzero(h != _NO_WORD)
+        text = np.repeat(np.arange(len(texts)), counts)[kept]
+        place, h = kept - (np.cumsum(counts) - counts)[text], h[kept]
         n = max(0, len(h) - SHINGLE_WORDS + 1)
         hashes = np.zeros(n, np.uint64)
         for i in range(SHINGLE_WORDS):
             hashes = _mixed(hashes + h[i : i + n])
-        text = np.repeat(np.arange(len(texts)), counts)
         whole = np.flatnonzero(text[:n] == text[len(text) - n :])
-        self.hashes, self.text = hashes[whole], text[whole]
-        self.word = whole - (np.cumsum(counts) - counts)[self.text]
+        self.hashes, self.text, self.word = hashes[whole], text[whole], place[whole]
+        self.end = place[whole + SHINGLE_WORDS - 1] + 1
 
 
 class _Templates:
@@ -134,13 +142,13 @@ def notices_in(texts: list[str], groups: list[_Templates], words: _WordHashes) -
     for start, place in _retrieved(shingles.hashes, groups):
         group = groups[place]
         part = slice(start, start + group.window)
-        hashes, text, word = shingles.hashes[part], shingles.text[part], shingles.word[part]
+        hashes, text, word, end = shingles.hashes[part], shingles.text[part], shingles.word[part], shingles.end[part]
         for name, template in group.members:
             hit = np.isin(hashes, template)
             for own in np.unique(text[hit]).tolist():
                 at = np.flatnonzero(hit & (text == own))
                 if len(np.unique(hashes[at])) >= CONTAINED * len(template):
-                    spans[own].add((int(word[at[0]]), int(word[at[-1]]) + SHINGLE_WORDS, name))
+                    spans[own].add((int(word[at[0]]), int(end[at[-1]]), name))
     return spans
 
 

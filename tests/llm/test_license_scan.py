@@ -1,3 +1,7 @@
+import textwrap
+
+import pytest
+
 from routewise.llm.license_scan import LICENCE_NOTICES, scan_licences
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -16,6 +20,18 @@ def test_finds_every_notice_wherever_it_stands(spark):
         assert any(n == name and int(a) <= first and int(b) >= end for n, a, b in spans), (span, found[i].spans)
 
 
+@pytest.mark.parametrize("mark", ["*", "#", "//"])
+def test_finds_notices_wrapped_in_comments(spark, mark):
+    texts = []
+    for _, notice in LICENCE_NOTICES:
+        lines = [prose(6), *textwrap.wrap(notice, 40), prose(6, 3)]
+        texts.append("\n".join(f"{mark} {line}" for line in lines))
+    found = {row.doc_id: row for row in scan_licences(documents(spark, texts)).collect()}
+    for i, (name, notice) in enumerate(LICENCE_NOTICES):
+        words = len(notice.split()) + len(textwrap.wrap(notice, 40)) - 1
+        assert f"{name}:8:{8 + words}" in found[i].spans.split(","), (notice, found[i].spans)
+
+
 def test_accepts_small_changes_only(spark):
     long_notice = LICENCE_NOTICES[3][1]
     changed = long_notice.replace("documentation", "other")
