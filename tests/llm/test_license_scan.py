@@ -24,14 +24,32 @@ def test_finds_every_notice_wherever_it_stands(spark):
 def test_finds_notices_wrapped_in_comments(spark, mark):
     texts = []
     for _, notice in LICENCE_NOTICES:
-        lines = [prose(6), *textwrap.wrap(notice, 40), prose(6, 3)]
+        lines = [prose(6), *textwrap.wrap(notice, 40, break_on_hyphens=False), prose(6, 3)]
         texts.append("\n".join(f"{mark} {line}" for line in lines))
     found = {row.doc_id: row for row in scan_licences(documents(spark, texts)).collect()}
     for i, (name, notice) in enumerate(LICENCE_NOTICES):
-        words = len(notice.split()) + len(textwrap.wrap(notice, 40)) - 1
+        words = len(notice.split()) + len(textwrap.wrap(notice, 40, break_on_hyphens=False)) - 1
         assert f"{name}:8:{8 + words}" in found[i].spans.split(","), (notice, found[i].spans)
 
 
+def test_tells_licence_families_and_versions_apart(spark):
+    texts = {
+        "Copyright 2020 Somebody. All rights reserved.": "All-Rights-Reserved",
+        "under the terms of the GNU General Public License, version 2.": "GPL-2.0",
+        "under the terms of the GNU General Public License, version 3.": "GPL-3.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1",
+        "licensed under the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "Licensed under the ISC license.": "ISC",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": "GPL-2.0",
+        "# SPDX-License-Identifier: (mit OR Apache-2.0)": "Apache-2.0,MIT",
+        "an SPDX-License-Identifier: line and all rights": "",
+        **{notice: name for name, notice in LICENCE_NOTICES},
+    }
+    rows = sorted(scan_licences(documents(spark, [f"{prose(9)}\n{text} {prose(9, 3)}" for text in texts])).collect())
+    assert [row.licences for row in rows] == list(texts.values())
+
+
 def test_accepts_small_changes_only(spark):
     long_notice = LICENCE_NOTICES[3][1]
     changed = long_notice.replace("documentation", "other")
