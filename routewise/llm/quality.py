@@ -1,8 +1,8 @@
 """Score text quality by similarity-weighted votes of labelled neighbours.
 
-A text's terms describe how it is written, not what it says: the shape of each word
-(case, digits, punctuation), pairs of shapes, words that repeat at once, and how varied
-the words are. Term weights of a bounded sample of labelled texts are reduced to a few
+A text's terms describe what it says and how it is written: its words and pairs of words,
+hashed, and besides them the shape of each word (case, digits, punctuation), pairs of
+shapes, words that repeat at once, and how varied the words are. Term weights of a bounded sample of labelled texts are reduced to a few
 latent dimensions (truncated SVD). The reduced sample is small and goes to every task,
 which compares each document with all of it, in blocks, by exact cosine products; the
 most similar neighbours vote with their similarity as weight.
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from routewise.llm.common import texts_of
 
-TERMS = 2048  # hashed term space
+SHAPE_TERMS = 2048  # hashed shapes, their pairs, repeats and variety
+WORD_TERMS = 2048  # hashed words; as many again for their pairs
+TERMS = SHAPE_TERMS + 2 * WORD_TERMS
 SAMPLE_DOCS = 4000
 _LATENT = 48
 _NEIGHBOURS = 15
@@ -41,32 +43,36 @@ def word_shape(word: str) -> str:
     return f"{word[:at][:2]}{case}{digits}{word[at + len(bare):][:2]}"
 
 
-class _Shapes(dict):
-    """Term number of each word's shape, kept for words seen before."""
+class _Words(dict):
+    """Hash of each word, without case and outer marks, above the term number of its shape; kept for words seen before."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[word] = term = zlib.crc32(word_shape(word).encode()) % (TERMS // 2)
-        return term
+        shape = zlib.crc32(word_shape(word).encode()) % (SHAPE_TERMS // 2)
+        self[word] = both = zlib.crc32(word.strip(_MARKS).lower().encode()) * (SHAPE_TERMS // 2) + shape
+        return both
 
 
-def term_weights(text: str, shapes: _Shapes) -> np.ndarray:
-    """Square roots of term shares: the first half for shapes, the second for their pairs and for repeats."""
+def term_weights(text: str, known: _Words) -> np.ndarray:
+    """Square roots of term shares: shapes, their pairs and repeats, then words, then pairs of words."""
     words = text.split()
     out = np.zeros(TERMS, np.float32)
     n = len(words)
-    half = TERMS // 2
+    half = SHAPE_TERMS // 2
     if n:
-        shape = np.fromiter(map(shapes.__getitem__, words), np.int64, n)
+        both = np.fromiter(map(known.__getitem__, words), np.int64, n)
+        word, shape = np.divmod(both, half)
         out[:half] = np.bincount(shape, minlength=half)
         pairs = (shape[:-1] * 31 + shape[1:] * 17) % (half - 32)
-        out[half : TERMS - 32] = np.bincount(pairs, minlength=half - 32)
+        out[half : SHAPE_TERMS - 32] = np.bincount(pairs, minlength=half - 32)
         named = np.fromiter(map(hash, words), np.int64, n)
-        out[TERMS - 32] = 4 * np.count_nonzero(named[1:] == named[:-1])
-        out[TERMS - 31 + min(15, int(16 * len(np.unique(named)) / n))] = n
+        out[SHAPE_TERMS - 32] = 4 * np.count_nonzero(named[1:] == named[:-1])
+        out[SHAPE_TERMS - 31 + min(15, int(16 * len(np.unique(named)) / n))] = n
+        out[SHAPE_TERMS:-WORD_TERMS] = np.bincount(word % WORD_TERMS, minlength=WORD_TERMS)
+        out[-WORD_TERMS:] = np.bincount((word[:-1] * 31 + word[1:] * 17) % WORD_TERMS, minlength=WORD_TERMS)
         out /= n
-    out[TERMS - 1] = 0.01 / (1 + n)  # so that an empty text has a direction too
+    out[SHAPE_TERMS - 1] = 0.01 / (1 + n)  # so that an empty text has a direction too
     return np.sqrt(out)
 
 
@@ -105,9 +111,9 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     """Fit on all rows of (text, label), such as ``labelled_sample`` gives; at least one is needed."""
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = _Shapes()
+        known = _Words()
         for batch in batches:
-            found = [term_weights(text, shapes).tobytes() for _, texts in texts_of(batch.column("text")) for text in texts]
+            found = [term_weights(text, known).tobytes() for _, texts in texts_of(batch.column("text")) for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "terms"])
 
     rows = labelled.mapInArrow(terms, "label int, terms binary").toPandas()
@@ -135,9 +141,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, *, sample_docs: int = SA
     return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "label")
 
 
-def _batch_scores(batch: pa.RecordBatch, model: QualityModel, shapes: _Shapes) -> np.ndarray:
+def _batch_scores(batch: pa.RecordBatch, model: QualityModel, known: _Words) -> np.ndarray:
     blocks = texts_of(batch.column("text"), _BLOCK)
-    scores = [model.scores(np.stack([term_weights(text, shapes) for text in texts])) for _, texts in blocks]
+    scores = [model.scores(np.stack([term_weights(text, known) for text in texts])) for _, texts in blocks]
     return np.concatenate(scores).astype(np.float64) if scores else np.empty(0)
 
 
@@ -151,9 +157,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = _Shapes()
+        known = _Words()
         for batch in batches:
-            found = _batch_scores(batch, shared.value, shapes)
+            found = _batch_scores(batch, shared.value, known)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
@@ -164,8 +170,8 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = _Shapes()
+        known = _Words()
         for batch in batches:
-            yield batch.filter(pa.array(_batch_scores(batch, shared.value, shapes) >= least))
+            yield batch.filter(pa.array(_batch_scores(batch, shared.value, known) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,4 +1,5 @@
 import os
+from itertools import permutations
 
 import pytest
 
@@ -16,6 +17,17 @@ def test_held_out_accuracy(spark):
         assert hits[label, True] / (hits[label, True] + hits.get((label, False), 0)) > 0.97
 
 
+def test_learns_from_wording_alone(spark):
+    # Made-up texts of one style: lower-case words of equal length, no marks, no repeats.
+    words = {1: "amber birch cedar daisy elder", 0: "cheap prize bonus loans spams"}
+    orders = list(permutations(range(5)))
+    texts = [" ".join(words[i % 2].split()[at] for at in orders[i]) for i in range(120)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+    model = fit_quality(labelled_sample(docs, labels))
+    assert all((row.score > 0.5) == (row.doc_id % 2 == 1) for row in score_quality(docs, model).collect())
+
+
 def test_odd_rows(spark):
     texts = [prose(60, i) for i in range(20)] + [prose(60, i).upper().replace(" ", "!! ") for i in range(20)]
     docs = documents(spark, texts)
