@@ -1,12 +1,12 @@
 """Mix sources to target weights: equal-token blocks dealt by highest quotients.
 
-Each source's documents, in a seeded order, form a stream of words that is cut into
-blocks of equal size. Documents are spread over shards; in every shard the blocks of
-the mix are apportioned to sources by the Sainte-Laguë rule (each next block goes to the
-source with the highest quotient ``weight / (2 * blocks so far + 1)``), which gives whole
-numbers of blocks close to the targets without one global pass. A seeded start then
-chooses which blocks of the source's stream are taken. A source whose quota exceeds its
-stream is repeated from its beginning.
+The blocks of the mix are apportioned to sources by the Sainte-Laguë rule (each next block
+goes to the source with the highest quotient ``weight / (2 * blocks so far + 1)``), which
+gives whole numbers of blocks close to the targets. Each source's documents are spread over
+shards, only so many that every shard has many blocks of it, and form a stream of words in
+each, in a seeded order. A source's words are dealt to its shards by their size, remainders
+going on to the next shard. A seeded start then chooses which part of a stream is taken. A
+stream that has to give more than it holds is repeated from its beginning.
 
 Only narrow rows (id, source, size) are shuffled; texts are read once, for their size.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from routewise.llm.common import BLANKS, stored, word_count
 
+_SHARD_BLOCKS = 64  # least blocks of a source in each shard that has any, about
+
 
 def source_targets(sizes: DataFrame, share: float, most_repeats: int) -> DataFrame:
     """Split ``share`` of all words over sources by weight, none above ``most_repeats`` times its size.
@@ -44,33 +46,31 @@ def source_targets(sizes: DataFrame, share: float, most_repeats: int) -> DataFra
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def _quotas(cells: DataFrame, block_words: int) -> DataFrame:
-    """Blocks per (shard, source) by highest quotients within each shard.
+def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
+    """``targets`` with each source's ``quota`` of words, in whole blocks by highest quotients.
 
-    With ``m`` sources in a shard, the rule's divisor lies within ``m / 2`` blocks of the
-    exact one. So all seats below that range are certain, and only the at most ``5 * m``
-    quotients inside it need to be ranked.
+    With ``m`` sources, the rule's divisor lies within ``m / 2`` blocks of the exact one. So
+    all seats below that range are certain, and only the at most ``5 * m`` quotients inside
+    it need to be ranked.
     """
-    shard = Window.partitionBy("shard")
-    seats = F.round(F.sum("wanted").over(shard) / block_words)
+    every = Window.partitionBy()
     exact = F.col("share") * F.col("seats")
     slack = F.col("share") * F.col("sources") / 2 + 1
     bounded = (
-        cells.where("wanted > 0")
-        .withColumn("seats", seats)
-        .withColumn("sources", F.count("*").over(shard))
-        .withColumn("share", F.col("wanted") / F.sum("wanted").over(shard))
+        targets.withColumn("seats", F.round(F.sum("target").over(every) / block_words))
+        .withColumn("sources", F.count("*").over(every))
+        .withColumn("share", F.coalesce(F.try_divide(F.col("target"), F.sum("target").over(every)), F.lit(0.0)))
         .withColumn("least", F.greatest(F.lit(0), F.floor(exact - slack)).cast("long"))
         .withColumn("most", F.ceil(exact + slack).cast("long"))
-        .withColumn("left", F.col("seats") - F.sum("least").over(shard))
+        .withColumn("left", F.col("seats") - F.sum("least").over(every))
     )
     rivals = bounded.withColumn("seat", F.explode(F.sequence("least", "most"))).withColumn(
         "rank",
-        F.row_number().over(shard.orderBy(F.desc(F.col("wanted") / (2 * F.col("seat") + 1)), "source", "seat")),
+        F.row_number().over(every.orderBy(F.desc(F.col("target") / (2 * F.col("seat") + 1)), "source", "seat")),
     )
     won = F.count(F.when(F.col("rank") <= F.col("left"), 1))
-    return rivals.groupBy("shard", "source", "cell_size", "least").agg(won.alias("won")).select(
-        "shard", "source", "cell_size", ((F.col("least") + F.col("won")) * block_words).alias("quota")
+    return rivals.groupBy("source", "source_size", "target", "least").agg(won.alias("won")).select(
+        "source", "source_size", "target", ((F.col("least") + F.col("won")) * block_words).alias("quota")
     )
 
 
@@ -98,30 +98,34 @@ def mix_sources(
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     shards = max(1, -(-sized.count() // shard_docs))
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), F.lit(shards)))
-
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(weights(totals), share, most_repeats), "targets").alias("t")
-    cells = sized.groupBy("shard", "source").agg(F.sum("size").alias("cell_size")).alias("c")
-    wanted = F.coalesce(F.try_divide(F.col("t.target") * F.col("c.cell_size"), F.col("t.source_size")), F.lit(0.0))
-    cells = cells.join(targets, F.col("c.source").eqNullSafe(F.col("t.source"))).select(
-        "c.shard", "c.source", "c.cell_size", wanted.alias("wanted")
-    )
-    quotas = _quotas(cells, block_words).alias("q")
+    targets = stored(_quotas(source_targets(weights(totals), share, most_repeats), block_words), "targets").alias("t")
 
-    stream = Window.partitionBy("shard", "source").orderBy(order, "doc_id", "size")
-    placed = sized.withColumn("end", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0))).alias("d")
-    joined = (
-        placed.join(
-            quotas,
-            (F.col("d.shard") == F.col("q.shard")) & F.col("d.source").eqNullSafe(F.col("q.source")),
-            "left",
-        )
-        .select("d.*", F.coalesce("q.cell_size", F.lit(0)).alias("cell_size"), F.coalesce("q.quota", F.lit(0)).alias("quota"))
-        .alias("d")
+    # Texts without words need no shard of their source's few, so they stay spread over all.
+    own = F.when(F.col("size") == 0, F.lit(shards)).otherwise(
+        F.greatest(F.lit(1), F.least(F.lit(shards), F.floor(F.col("source_size") / (_SHARD_BLOCKS * block_words))))
+    )
+    dealt = (
+        sized.alias("d")
         .join(targets, F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("d.*", "t.source_size", "t.target")
+        .select("d.*", "t.source_size", "t.target", F.least("t.quota", F.col("t.source_size") * most_repeats).alias("total"))
+        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), own))
+    )
+    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    upto = lambda words: F.floor(F.coalesce(F.try_divide(words, F.col("source_size")), F.lit(0.0)) * F.col("total"))
+    cells = (
+        dealt.groupBy("shard", "source", "source_size", "total")
+        .agg(F.sum("size").alias("cell_size"))
+        .withColumn("sum", F.sum("cell_size").over(before))
+        .select("shard", "source", "cell_size", (upto(F.col("sum")) - upto(F.col("sum") - F.col("cell_size"))).alias("quota"))
+        .alias("q")
     )
+
+    stream = Window.partitionBy("shard", "source").orderBy(order, "doc_id", "size")
+    placed = dealt.withColumn("end", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0))).alias("d")
+    joined = placed.join(
+        cells, (F.col("d.shard") == F.col("q.shard")) & F.col("d.source").eqNullSafe(F.col("q.source"))
+    ).select("d.*", "q.cell_size", "q.quota")
     # Whole passes over the stream, then a run of blocks from a seeded start that may wrap around.
     quota = F.least(F.col("quota"), F.col("cell_size") * most_repeats)
     blocks = F.greatest(F.ceil(F.col("cell_size") / block_words), F.lit(1))

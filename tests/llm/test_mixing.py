@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from routewise.llm.mixing import apply_mix, mix_sources
 from routewise.llm.queries import cycling_weights
@@ -44,6 +45,18 @@ def test_targets_and_taken_words(spark):
         assert taken[source] == pytest.approx(target[source], rel=0.03, abs=64)
 
 
+@pytest.mark.parametrize("words", [5, 37])
+def test_rare_source_of_short_texts_reaches_its_target(spark, words):
+    texts = [prose(words if i % 20 == 0 else 60, i) for i in range(2000)]
+    docs = documents(spark, texts, ["rare"] + ["big"] * 19)
+    for share in (0.5, 1.5):
+        rows = mix_sources(docs, lambda s: s.withColumn("weight", F.col("source_size") * 1.0), share=share, shard_docs=20).collect()
+        assert len(rows) == len(texts) and all(row.taken <= 2 * row.size for row in rows)
+        for source in ("rare", "big"):
+            own = [row for row in rows if row.source == source]
+            assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=32)
+
+
 def test_mixed_texts_hold_the_taken_words(spark):
     docs = documents(spark, ODD_TEXTS + [prose(100, i) for i in range(30)])
     mix = mix_sources(docs, cycling_weights, share=1.5)
