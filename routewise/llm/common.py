@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.sources.scratch import new_output_path
@@ -33,6 +33,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def numbered(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in ``order``: ``place``, and ``total`` rows of the group.
+
+    Rows are dealt into sorted ranges, so a group of any size is spread over many tasks; each
+    range then only needs to know how many rows of a group lie in earlier ones.
+    """
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *group, *order).sortWithinPartitions(*group, *order)
+    rows = stored(ranges.withColumn("at", F.monotonically_increasing_id()), name)
+    task = F.shiftright("at", 33)
+    in_group = Window.partitionBy(*group)
+    before = in_group.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per range and group.
+    runs = stored(
+        rows.groupBy(task.alias("task"), *group)
+        .agg(F.min("at").alias("first"), F.count("*").alias("rows"))
+        .withColumn("shift", F.coalesce(F.sum("rows").over(before), F.lit(0)) - F.col("first"))
+        .withColumn("total", F.sum("rows").over(in_group)),
+        f"{name}-runs",
+    ).alias("runs")
+    same = task == F.col("runs.task")
+    for column in group:
+        same &= rows[column].eqNullSafe(F.col(f"runs.{column}"))
+    return rows.join(runs, same).select(
+        *[rows[column] for column in df.columns], (F.col("at") + F.col("runs.shift")).alias("place"), "runs.total"
+    )
+
+
 def word_count(text: Column) -> Column:
     """Number of words (runs of non-blank characters); 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANKS}]+")), F.lit(0)).cast("long")
