@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from routewise.sources.scratch import new_output_path
 
 # White space between words, as a regular expression's character list.
 BLANKS = r"\x20\x09-\x0D"
+ROW_KEY = "_row_key"
 
 
 def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +31,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_row_key`` of each row that is the same each time the rows are read.
+
+    Unlike doc_id it is never null or shared. A row of a file is known by the file and its
+    place there; ``docs`` may be filtered, but no row may have been multiplied. A table that
+    does not come from files is stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select("*", F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row")).alias(ROW_KEY))
+    except AnalysisException:
+        return with_row_key(stored(docs, "rows"))
+
+
+def named_by_row(rows: DataFrame) -> DataFrame:
+    """doc_id and text of ``with_row_key`` rows, with the key added to doc_id; null ids come last."""
+    return rows.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(ROW_KEY).alias("key")).alias("doc_id"), "text")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

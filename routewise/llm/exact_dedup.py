@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.common import BLANKS, shuffle_partitions, stored
+from routewise.llm.common import BLANKS, ROW_KEY, named_by_row, shuffle_partitions, stored, with_row_key
 
 _KEY = ["digest", "proof"]
 
@@ -58,11 +58,11 @@ def duplicate_groups(docs: DataFrame, *, fan_in: int = 16) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """The documents that stay, one of each group of equal texts, with all their columns.
 
-    Rows repeated in full stay once. Rows without a doc_id cannot be named as the copy
-    of another; they all stay. Different texts that share a doc_id stay or go together.
+    Repeated rows, and rows whose doc_id is null or shared, are documents of their own; one
+    with a doc_id stays rather than an equally long one without.
     """
-    kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates()
-    return named.union(docs.where(docs["doc_id"].isNull()))
+    rows = with_row_key(docs)
+    kept = duplicate_groups(named_by_row(rows)).where("kept").select("doc_id.key")
+    return rows.join(kept, rows[ROW_KEY] == kept["key"], "left_semi").drop(ROW_KEY)

@@ -242,8 +242,11 @@ def _retrieved(hashes: np.ndarray, groups: list[_Templates]) -> set[tuple[int, i
 
 def _spdx_licences(text: str) -> Iterator[tuple[int, int, str]]:
     """(first word, last word + 1, licence) for each licence that an SPDX line names."""
+    counted = end = 0
     for line in _SPDX.finditer(text) if "SPDX-License-Identifier:" in text else ():
-        end = len(text[: line.end()].split())
+        # The last line may have ended inside a word, which is then counted already.
+        end += len(text[counted : line.end()].split()) - bool(counted and not text[counted].isspace())
+        counted = line.end()
         first = end - len(line[0].split())
         for name in _SPDX_EXCEPTION.sub(" ", line[1]).split():
             name = _SPDX_VARIANT.sub("", name)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routewise.llm.common import BLANKS, stored, word_count
+from routewise.llm.common import BLANKS, ROW_KEY, stored, with_row_key, word_count
 
 _SHARD_BLOCKS = 64  # least blocks of a source in each shard that has any, about
 
@@ -83,6 +83,7 @@ def mix_sources(
     block_words: int = 32,
     shard_docs: int = 1000,
     seed: int = 42,
+    key: str = "doc_id",
 ) -> DataFrame:
     """Choose how many words of every document the mix takes.
 
@@ -90,12 +91,14 @@ def mix_sources(
     ``weight`` column. Returns one row per document: doc_id, source, size, source_size,
     target (words the source should give), taken (words taken, repeats counted), passes
     (times the whole text is taken) and parts (word ranges ``[first, last)`` taken once
-    more). ``taken`` never exceeds ``most_repeats * size``; reruns give the same rows.
+    more). ``taken`` never exceeds ``most_repeats * size``; reruns give the same rows. A
+    column ``key`` besides doc_id is returned too.
 
     Null and empty texts have size 0 and give 0 words; null is a source of its own; an
     empty table gives an empty mix. Repeated rows count as documents of their own.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    ids = list(dict.fromkeys(["doc_id", key]))
+    sized = stored(docs.select(*ids, "source", word_count(F.col("text")).alias("size")), "sizes")
     shards = max(1, -(-sized.count() // shard_docs))
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -121,7 +124,7 @@ def mix_sources(
         .alias("q")
     )
 
-    stream = Window.partitionBy("shard", "source").orderBy(order, "doc_id", "size")
+    stream = Window.partitionBy("shard", "source").orderBy(order, *ids, "size")
     placed = dealt.withColumn("end", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0))).alias("d")
     joined = placed.join(
         cells, (F.col("d.shard") == F.col("q.shard")) & F.col("d.source").eqNullSafe(F.col("q.source"))
@@ -146,7 +149,7 @@ def mix_sources(
     parts = F.filter(F.array(part(F.col("cell_size")), part(F.lit(0))), lambda p: p["first"] < p["last"])
     cut = F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["last"] - p["first"])
     return runs.withColumn("parts", parts).select(
-        "doc_id",
+        *ids,
         "source",
         "size",
         "source_size",
@@ -157,22 +160,32 @@ def mix_sources(
     )
 
 
-def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mixed documents, with the columns of ``docs``: whole texts once per pass, then the parts.
 
     A part keeps its words and the blanks before them; ``n_chars``, where there is such a
-    column, follows the new text. ``doc_id`` identifies a document here.
+    column, follows the new text. ``key`` identifies a document, so it must be filled and unique.
     """
-    chosen = mix.where("taken > 0").select("doc_id", "passes", "parts")
+    chosen = mix.where("taken > 0").select(key, "passes", "parts")
     pieces = F.regexp_extract_all(F.col("d.text"), F.lit(f"[{BLANKS}]*[^{BLANKS}]+"), F.lit(0))
     copies = F.concat(
         F.array_repeat(F.struct(F.lit(0).cast("long").alias("first"), F.lit(-1).cast("long").alias("last")), F.col("m.passes").cast("int")),
         F.col("m.parts"),
     )
-    rows = docs.alias("d").join(chosen.alias("m"), F.col("d.doc_id") == F.col("m.doc_id")).select(
+    rows = docs.alias("d").join(chosen.alias("m"), F.col(f"d.{key}") == F.col(f"m.{key}")).select(
         F.struct("d.*").alias("d"), F.explode(copies).alias("piece")
     )
     cut = F.array_join(F.slice(pieces, F.col("piece.first").cast("int") + 1, (F.col("piece.last") - F.col("piece.first")).cast("int")), "")
     text = F.when(F.col("piece.last") < 0, F.col("d.text")).otherwise(cut)
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select([new.get(name, F.col("d")[name]).alias(name) for name in docs.columns])
+
+
+def mix_documents(docs: DataFrame, weights, *, share: float = 1.0, most_repeats: int = 2) -> DataFrame:
+    """``docs`` as a mix of its sources takes them: repeated, whole, in part, or not at all.
+
+    Null and shared doc_ids make no difference: each row gives what was planned for it.
+    """
+    rows = with_row_key(docs)
+    mix = mix_sources(rows, weights, share=share, most_repeats=most_repeats, key=ROW_KEY)
+    return apply_mix(rows, mix, ROW_KEY).drop(ROW_KEY)

@@ -1,15 +1,19 @@
 """Pack documents into training sequences by reciprocal-capacity classes.
 
-A document's ids are cut into full sequences and a rest; the rest is cut into pieces of
-1/2, 1/4, 1/8, ... of the capacity, at most one of each. A bin of class 1/n takes exactly n
-pieces, so full bins have no padding and no bin ever needs to know about another. Every
-worker packs its own documents as they are read: nothing is shuffled, and all that it
-holds are the pieces of one open bin per class. At the end these are put together, the
-largest first, into full sequences and a few whose length is a power of two.
+A document that fits one sequence stays whole. Its class is the number n of documents of its
+length that fill a sequence, so lengths between 1/(n + 1) and 1/n of the capacity share a
+class, and a bin of that class takes exactly n documents. What they leave free is filled from
+documents that have to be cut anyway, those longer than a sequence. Only where there are none,
+a shorter one is cut instead.
+
+Every worker packs its own documents as they are read: nothing is shuffled, and it holds one
+open bin per class, a few bins that wait to be filled, and a few sequences' worth of ids to
+fill them with. At its end these make full sequences and a few whose length is a power of two.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +28,10 @@ _NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offs
 _TYPES = [None, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
+_WAITING_BINS = 64  # bins that may wait before a short document is cut for them
+_STOCK = 32  # sequences' worth of ids that may wait for bins
+
+
 class Packer:
     """Bins of one worker. ``packed`` holds the rows of closed sequences until they are taken."""
 
@@ -32,37 +40,65 @@ class Packer:
             raise ValueError("the capacity must be a power of two")
         self.capacity, self.sequence, self.packed = capacity, first_sequence, []
         self.open: dict[int, list[tuple]] = {}
+        self.waiting: deque[list[tuple]] = deque()
+        self.stock: deque[tuple] = deque()  # documents to cut: (doc_id, start, ids)
+        self.stocked = 0
 
     def add(self, doc_id, ids: np.ndarray) -> None:
-        start, total = 0, len(ids)
-        while start < total:
-            length = min(self.capacity, 1 << ((total - start).bit_length() - 1))
-            piece = (doc_id, start, length, ids[start : start + length].tobytes(), total)
-            waiting = self.open.setdefault(length, [])
-            waiting.append(piece)
-            if len(waiting) * length == self.capacity:
-                self._close(waiting)
-                self.open[length] = []
-            start += length
+        if len(ids) > self.capacity or len(self.waiting) >= _WAITING_BINS:
+            self._put_in_stock(doc_id, ids)
+        else:
+            count = self.capacity // len(ids)
+            bin_ = self.open.setdefault(count, [])
+            bin_.append((doc_id, 0, ids))
+            if len(bin_) == count:
+                self.waiting.append(self.open.pop(count))
+        while self.waiting and self._free(self.waiting[0]) <= self.stocked:
+            self._close(self.waiting.popleft())
+        while self.stocked > _STOCK * self.capacity:
+            self._close([])
 
     def finish(self) -> None:
-        """Close what is open: full sequences first, then lengths that are powers of two."""
-        pieces = [piece for length in sorted(self.open, reverse=True) for piece in self.open[length]]
-        left = sum(piece[2] for piece in pieces)
-        bin_, size = [], min(self.capacity, 1 << left.bit_length() >> 1)
-        for piece in pieces:
-            bin_.append(piece)
-            if sum(p[2] for p in bin_) == size:
+        """Close all bins; documents of bins that nothing can fill are cut to fill others."""
+        left = sorted([*self.waiting, *self.open.values()], key=self._free)
+        for at, bin_ in enumerate(left):
+            while left[at + 1 :] and self._free(bin_) > self.stocked:
+                for doc_id, _, ids in left.pop():
+                    self._put_in_stock(doc_id, ids)
+            if self._free(bin_) <= self.stocked:
                 self._close(bin_)
-                left -= size
-                bin_, size = [], min(self.capacity, 1 << left.bit_length() >> 1)
+            else:
+                for doc_id, _, ids in bin_:
+                    self._put_in_stock(doc_id, ids)
+        while self.stocked:
+            self._close([], min(self.capacity, 1 << self.stocked.bit_length() >> 1))
+        self.waiting.clear()
         self.open = {}
 
-    def _close(self, pieces: list[tuple]) -> None:
+    def _put_in_stock(self, doc_id, ids: np.ndarray) -> None:
+        self.stock.append((doc_id, 0, ids))
+        self.stocked += len(ids)
+
+    def _free(self, bin_: list[tuple]) -> int:
+        return self.capacity - sum(len(ids) for _, _, ids in bin_)
+
+    def _close(self, bin_: list[tuple], size: int | None = None) -> None:
+        """Write a bin's documents and fill it up to ``size`` from the stock."""
+        pieces = [(doc_id, start, ids, len(ids)) for doc_id, start, ids in bin_]
+        free = (size or self.capacity) - sum(piece[3] for piece in pieces)
+        self.stocked -= free
+        while free:
+            doc_id, start, ids = self.stock.popleft()
+            length = min(free, len(ids) - start)
+            pieces.append((doc_id, start, ids, length))
+            free -= length
+            if start + length < len(ids):
+                self.stock.appendleft((doc_id, start + length, ids))
         offset = 0
-        for piece in pieces:
-            self.packed.append((*piece, self.sequence, offset))
-            offset += piece[2]
+        for doc_id, start, ids, length in pieces:
+            piece = ids[start : start + length].tobytes()
+            self.packed.append((doc_id, start, length, piece, len(ids), self.sequence, offset))
+            offset += length
         self.sequence += 1
 
 
@@ -72,7 +108,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, capacity: int = 1024
     Returns one row per piece: doc_id, start (its document's ids before it), length, ids
     (little-endian unsigned 32-bit numbers), doc_tokens, sequence_id and offset (its place
     there). A sequence is full or its length is a power of two. Null and empty texts are
-    packed as the end id alone; repeated rows are packed one by one.
+    packed as the end id alone; repeated rows are packed one by one. A document of up to
+    ``capacity`` ids is cut only where no longer one is left to fill sequences.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 

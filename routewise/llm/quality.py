@@ -7,8 +7,8 @@ latent dimensions (truncated SVD). The reduced sample is small and goes to every
 which compares each document with all of it, in blocks, by exact cosine products; the
 most similar neighbours vote with their similarity as weight.
 
-Fitting holds at most ``sample_docs`` labelled rows; scoring is one pass over the texts
-without a shuffle.
+Fitting holds at most ``sample_docs`` labelled rows, as the terms that they have, and never
+a dense table of them; scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -99,11 +99,34 @@ class QualityModel:
         return np.clip((votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1), 0, 1)
 
 
-def latent_directions(x: np.ndarray, rank: int) -> np.ndarray:
-    """The leading right singular vectors of ``x``, by subspace iteration from a fixed start."""
-    basis = np.random.default_rng(0).standard_normal((x.shape[1], rank)).astype(np.float32)
+class _SampleTerms:
+    """Term weights of the sample: which terms each row has, and their weights."""
+
+    def __init__(self, terms: pa.ChunkedArray, weights: pa.ChunkedArray) -> None:
+        self.terms, self.weights = terms, weights
+
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        """Dense blocks of rows, one after the other."""
+        for start in range(0, len(self), _BLOCK):
+            terms, weights = (column.slice(start, _BLOCK) for column in (self.terms, self.weights))
+            block = np.zeros((len(terms), TERMS), np.float32)
+            for row, at, found in zip(block, terms, weights):
+                row[np.frombuffer(at.as_py(), np.uint16)] = np.frombuffer(found.as_py(), np.float32)
+            yield block
+
+
+def latent_directions(sample: _SampleTerms, weights: np.ndarray, rank: int) -> np.ndarray:
+    """The leading right singular vectors of the weighted sample, by subspace iteration from a fixed start."""
+    basis = np.random.default_rng(0).standard_normal((TERMS, rank)).astype(np.float32)
     for _ in range(8):
-        basis, _ = np.linalg.qr(x.T @ (x @ basis))
+        product = np.zeros_like(basis)
+        for block in sample.blocks():
+            block *= weights
+            product += block.T @ (block @ basis)
+        basis, _ = np.linalg.qr(product)
     return basis
 
 
@@ -113,18 +136,21 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
         for batch in batches:
-            found = [term_weights(text, known).tobytes() for _, texts in texts_of(batch.column("text")) for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "terms"])
-
-    rows = labelled.mapInArrow(terms, "label int, terms binary").toPandas()
-    if rows.empty:
+            rows = [term_weights(text, known) for _, texts in texts_of(batch.column("text")) for text in texts]
+            at = [np.flatnonzero(row) for row in rows]
+            columns = [[a.astype(np.uint16).tobytes() for a in at], [row[a].tobytes() for row, a in zip(rows, at)]]
+            arrays = [pa.array(column, pa.binary()) for column in columns]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *arrays], ["label", "terms", "weights"])
+
+    rows = labelled.mapInArrow(terms, "label int, terms binary, weights binary").toArrow()
+    if not len(rows):
         raise ValueError("no labelled documents to learn from")
-    x = np.frombuffer(b"".join(rows["terms"]), np.float32).reshape(-1, TERMS)
-    weights = np.log((1 + len(x)) / (1 + np.count_nonzero(x > 0.02, axis=0))).astype(np.float32) + 1
-    directions = latent_directions(x * weights, _LATENT)
-    labels, none = rows["label"].to_numpy(np.float32), np.empty(0)
-    latent = QualityModel(weights, directions, none, labels)
-    return replace(latent, sample=latent.project(x))
+    sample = _SampleTerms(rows["terms"], rows["weights"])
+    holders = sum(np.count_nonzero(block > 0.02, axis=0) for block in sample.blocks())
+    weights = np.log((1 + len(sample)) / (1 + holders)).astype(np.float32) + 1
+    directions = latent_directions(sample, weights, _LATENT)
+    latent = QualityModel(weights, directions, np.empty(0), rows["label"].to_numpy().astype(np.float32))
+    return replace(latent, sample=np.concatenate([latent.project(block) for block in sample.blocks()]))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, sample_docs: int = SAMPLE_DOCS, seed: int = 42) -> DataFrame:

@@ -144,7 +144,9 @@ def reshard(rows: DataFrame, shards: int, *, shard_blocks: int = 64) -> Resharde
 
     plan = spark.createDataFrame(moves, "old int, bucket int, piece int, new int")
     names = [name for name in rows.columns if name != "shard"]
-    moved = in_block(placed).join(F.broadcast(plan), ["old", "bucket", "piece"]).select(*names, F.col("new").alias("shard"), "bucket")
+    moved = in_block(placed).join(F.broadcast(plan), ["old", "bucket", "piece"]).select(
+        *names, F.col("new").alias("shard"), (F.col("bucket") + F.col("piece")).alias("bucket")
+    )
     path = new_output_path(spark, "shards")
     writers = max(1, shuffle_partitions(spark) // shards)
     file = F.col("shard") * writers + F.col("bucket") % writers

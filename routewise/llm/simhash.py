@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.common import shuffle_partitions, stored, texts_of
+from routewise.llm.common import ROW_KEY, named_by_row, shuffle_partitions, stored, texts_of, with_row_key
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _RUN = 8  # children of a tree node
@@ -233,10 +233,10 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, max_bits: int = 4) -> Da
 def drop_near_duplicates(docs: DataFrame, *, words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document per component, the one with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id cannot be named as a near copy of another; they all stay. Rows
-    that share a doc_id stay or go together.
+    Repeated rows, and rows whose doc_id is null or shared, are documents of their own; one
+    with a doc_id stays rather than one without.
     """
-    found = near_duplicates(docs.where(docs["doc_id"].isNotNull()), words=words, max_bits=max_bits)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates()
-    return named.union(docs.where(docs["doc_id"].isNull()))
+    rows = with_row_key(docs)
+    found = near_duplicates(named_by_row(rows), words=words, max_bits=max_bits)
+    kept = found.where("doc_id.key = component_id.key").select("doc_id.key")
+    return rows.join(kept, rows[ROW_KEY] == kept["key"], "left_semi").drop(ROW_KEY)

@@ -1,10 +1,12 @@
 """Count the tokens of every text; huge texts are encoded in overlapping chunks.
 
 A text above ``chunk_chars`` is cut into chunks that any task can encode. Neighbouring
-chunks overlap around a place where a printable character is followed by a blank. No
+chunks overlap around a place where a character that is not blank is followed by a blank. No
 token of a byte-level vocabulary spans such a place, and what follows it is split alike
 whatever came before, so it is a stable boundary. Where the text has none near the
 intended cut, the overlap widens until it holds one, to the end of the text if need be.
+Letters followed by a full stop or comma of Chinese and Japanese are such places too, as
+these texts have few blanks.
 
 Both encodings of an overlap report their token offsets at stable boundaries; they are
 spliced at the first offset that both have. A missing common offset fails the job, so no
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from routewise.llm.common import shuffle_partitions, stored, texts_of
 from routewise.llm.tokens import ByteTokenizer, load_tokenizer
 
-_STABLE = re.compile(r"[!-~](?=[ \n])")
+_STABLE = re.compile(r"\S(?=[ \n])|[^\W\d_](?=[。、，！？；：])")
 _BOUNDARIES = "array<struct<at:long,tokens:long>>"
 
 

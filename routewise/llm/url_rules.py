@@ -34,8 +34,9 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(parts(1), upper, upper.lower()), parts(2)
 
 
-def host_key(host: str) -> str:
-    return ".".join(reversed(host.split("."))) + "." if host else ""
+def host_key(host: Column) -> Column:
+    """The host's parts back to front, each followed by a dot; empty for no host."""
+    return F.when(host != "", F.concat(F.array_join(F.reverse(F.split(host, "[.]")), "."), F.lit("."))).otherwise("")
 
 
 class _OpenRules:
@@ -79,11 +80,10 @@ def judge_urls(
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(list(rules), "host string, path string, verdict string")
-    to_key = F.pandas_udf(lambda hosts: hosts.map(host_key), "string")
     host, path = url_parts(F.col("url"))
     urls = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), F.hex(F.xxhash64(id_column, "url")).alias("salt"))
     # The salt sorts behind the host's own rules and ahead of its subdomains.
-    urls = urls.withColumn("key", F.concat(to_key("host"), F.lit("\x00"), "salt"))
+    urls = urls.withColumn("key", F.concat(host_key(F.col("host")), F.lit("\x00"), "salt"))
 
     ranges = shuffle_partitions(spark)
     # By a hash of its own: the sampled salts must be spread like all salts.
@@ -96,7 +96,7 @@ def judge_urls(
     url_rows = urls.select(
         at("key").alias("range"), "key", F.lit(1).alias("kind"), "id", "host", "path", none.alias("rule"), none.alias("verdict")
     )
-    rule_keys = rules.select(to_key("host").alias("key"), "host", "path", "verdict").where("key != ''")
+    rule_keys = rules.select(host_key(F.col("host")).alias("key"), "host", "path", "verdict").where("key != ''")
     rule_rows = rule_keys.select(
         F.explode(F.sequence(at("key"), at(F.concat("key", F.lit(_END))))).alias("range"),
         "key",

@@ -35,5 +35,15 @@ def test_repeated_rows_and_columns(spark):
     assert duplicate_groups(docs.union(docs)).where("kept").count() == len(texts)
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    rows = [(None, "same text"), (4, "same text"), (None, "other"), (None, "other"), (4, "third"), (4, "third ")]
+    docs = spark.createDataFrame([(i, text, {"k": 1}) for i, text in rows], "doc_id long, text string, meta map<string,int>")
+    docs.write.parquet(f"{tmp_path}/docs")
+    for table in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        kept = drop_duplicates(table)
+        assert kept.schema == table.schema
+        assert sorted((row.text, row.doc_id) for row in kept.collect()) == [("other", None), ("same text", 4), ("third ", 4)]
+
+
 def test_empty_table(spark):
     assert drop_duplicates(documents(spark, [])).collect() == []

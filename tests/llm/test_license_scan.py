@@ -1,4 +1,5 @@
 import textwrap
+import time
 
 import pytest
 
@@ -58,6 +59,16 @@ def test_accepts_small_changes_only(spark):
     assert [row.licences for row in sorted(rows)] == ["MIT", "", "", "MIT"]
 
 
+def test_very_many_spdx_lines(spark):
+    # As in a bundle of source files; one line ends inside a word.
+    text = "SPDX-License-Identifier: MIT;x\n" + "code // SPDX-License-Identifier: MIT\n" * 100_000
+    started = time.monotonic()
+    (row,) = scan_licences(documents(spark, [text])).collect()
+    assert time.monotonic() - started < 60
+    spans = row.spans.split(",")
+    assert len(spans) == 100_001 and spans[0] == "MIT:0:2" and spans[-1] == "MIT:400000:400002"
+
+
 def test_notice_in_a_very_long_text_and_odd_rows(spark):
     long_text = prose(65_530) + " " + LICENCE_NOTICES[4][1] + " " + prose(70_000)
     rows = sorted(scan_licences(documents(spark, [*ODD_TEXTS, long_text])).collect())

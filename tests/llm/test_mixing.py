@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from routewise.llm.mixing import apply_mix, mix_sources
+from routewise.llm.mixing import apply_mix, mix_documents, mix_sources
 from routewise.llm.queries import cycling_weights
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -71,6 +71,22 @@ def test_mixed_texts_hold_the_taken_words(spark):
     assert words == {doc: n for doc, n in taken.items() if n}
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    texts = [prose(40 + i, i) for i in range(60)]
+    ids = [None if i % 3 == 0 else i // 10 for i in range(60)]
+    docs = spark.createDataFrame([(i, text, "a", {"k": k}) for k, (i, text) in enumerate(zip(ids, texts))], "doc_id long, text string, source string, meta map<string,long>")
+    docs.write.parquet(f"{tmp_path}/docs")
+    for table in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        mixed = mix_documents(table, cycling_weights, share=1.5).collect()
+        words = sum(len(text.split()) for text in texts)
+        assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * words, abs=32)
+        copies = Counter()
+        for row in mixed:
+            assert row.text.strip() in texts[row.meta["k"]]
+            copies[row.meta["k"]] += len(row.text.split())
+        assert len(copies) == 60 and all(n <= 2 * len(texts[i].split()) for i, n in copies.items())
+
+
 def test_empty_and_blank_tables(spark):
     assert mix_sources(documents(spark, []), cycling_weights).collect() == []
     assert [row.taken for row in mix_sources(documents(spark, [None, ""]), cycling_weights).collect()] == [0, 0]

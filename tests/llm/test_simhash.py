@@ -70,6 +70,13 @@ def test_missing_and_shared_ids(spark):
     assert sorted(map(str, map(tuple, rows))) == ["(3, 3)", "(7, 7)", "(7, 7)", "(None, 3)", "(None, None)"]
 
 
+def test_stage_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    texts = [prose(400), prose(400, 9), prose(90, 2), prose(70, 5), prose(400), prose(70, 5)]
+    docs = spark.createDataFrame([(i, t, {"k": 1}) for i, t in zip([3, 7, 7, None, None, None], texts)], "doc_id long, text string, meta map<string,int>")
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted((row.text, row.doc_id) for row in kept) == sorted([(texts[0], 3), (texts[1], 7), (texts[2], 7), (texts[3], None)])
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(400), prose(401), prose(400, 9), None, "", prose(400)]
     docs = documents(spark, texts)
