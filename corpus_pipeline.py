@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routewise.llm.common import read_parquet, stored
 from routewise.llm.exact_dedup import drop_duplicates
-from routewise.llm.mixing import apply_mix, mix_sources
+from routewise.llm.mixing import mix_documents
 from routewise.llm.packing import pack_documents
 from routewise.llm.quality import keep_good_documents
 from routewise.llm.queries import cycling_weights, packed_pieces, tokenizer_path, trained_quality_model
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as the mix takes them: repeated, whole, in part, or not at all."""
-    return apply_mix(docs, mix_sources(docs, cycling_weights, share=1.5, most_repeats=2))
+    return mix_documents(docs, cycling_weights, share=1.5, most_repeats=2)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
