@@ -22,7 +22,14 @@ from routewise.functions.labels import (
 )
 from routewise.functions.text import null_missing_text
 from routewise.operators.sales import expected_day_lines, net_of, recent_sales
-from routewise.operators.schedule import due_lines, other_columns, resolved_runs, with_regions, with_stop_columns
+from routewise.operators.schedule import (
+    due_lines,
+    other_columns,
+    resolved_runs,
+    with_distinct_columns,
+    with_regions,
+    with_stop_columns,
+)
 from routewise.operators.surveys import expected_day_responses
 from routewise.runs import RunSchedule
 from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS, WORKSHEET_COLUMNS
@@ -76,8 +83,9 @@ def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFr
     With ``strict`` a run day with a bad calendar fails the job; otherwise it gives no rows.
     """
     runs = resolved_runs(tables.phases, schedule, strict=strict)
-    w = with_stop_columns(customer_facts(tables, runs, schedule), tables.stops, runs)
-    w = with_regions(w, tables.region_lookup)
+    stops, region_lookup = with_distinct_columns(tables.stops, tables.region_lookup)
+    w = with_stop_columns(customer_facts(tables, runs, schedule), stops, runs)
+    w = with_regions(w, region_lookup)
 
     sold, net_sales = F.col("_facts.sold"), F.col("_facts.net_sales")
     sale_made = flag_sale_made(sold)

@@ -14,8 +14,35 @@ RUN_COLUMNS = ["run_date", "run_ts", "expected_day", "run_midnight", "lookback_s
 
 
 def other_columns(table: DataFrame, declared: list[str]) -> list[str]:
-    """Columns of a table beyond its declared ones and those the worksheet derives."""
-    return [c for c in table.columns if c not in {*declared, *RUN_COLUMNS, *WORKSHEET_COLUMNS}]
+    """Columns of a table beyond its declared ones and those the worksheet derives, whatever their case."""
+    known = {c.lower() for c in [*declared, *RUN_COLUMNS, *WORKSHEET_COLUMNS]}
+    return [c for c in table.columns if c.lower() not in known]
+
+
+def with_distinct_columns(stops: DataFrame, region_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with undeclared columns renamed where the two share a name in any case.
+
+    Such a column of the stops gets the suffix ``_x``, one of the lookup ``_y``; declared
+    columns keep their names. A column that has the name of one that the worksheet derives
+    is an error, as is a suffixed name that is taken.
+    """
+    declared = {"stops": STOP_COLUMNS, "lookup": ["line_no", "territory", *LOOKUP_COLUMNS]}
+    tables = {"stops": stops, "lookup": region_lookup}
+    own = {name: {c.lower() for c in table.columns} for name, table in tables.items()}
+    derived = {c.lower() for c in [*RUN_COLUMNS, *WORKSHEET_COLUMNS]} - {*STOP_COLUMNS, *LOOKUP_COLUMNS}
+    for name, other, suffix in (("stops", "lookup", "_x"), ("lookup", "stops", "_y")):
+        renamed = {}
+        for column in tables[name].columns:
+            if column.lower() in declared[name]:
+                continue
+            if column.lower() in derived or column.startswith("_"):
+                raise ValueError(f"the {name} have a column {column!r}, a name that the worksheet needs; rename it")
+            if column.lower() in own[other]:
+                renamed[column] = column + suffix
+                if renamed[column].lower() in own["stops"] | own["lookup"]:
+                    raise ValueError(f"the {name} have both {column!r} and {renamed[column]!r}; rename one of them")
+        tables[name] = tables[name].withColumnsRenamed(renamed)
+    return tables["stops"], tables["lookup"]
 
 
 def territory_regions(region_lookup: DataFrame) -> DataFrame:
@@ -135,10 +162,9 @@ def with_regions(due: DataFrame, region_lookup: DataFrame) -> DataFrame:
     """Due stops with the region, district and manager of their territory.
 
     They come from the territory's first lookup row (exact match; a null territory matches
-    nothing). Undeclared columns of the lookup follow, under names that ``due`` does not have.
+    nothing). Undeclared columns of the lookup follow; see :func:`with_distinct_columns`.
     """
-    known = ["line_no", "territory", *LOOKUP_COLUMNS]
-    columns = [*LOOKUP_COLUMNS, *[c for c in other_columns(region_lookup, known) if c not in due.columns]]
+    columns = [*LOOKUP_COLUMNS, *other_columns(region_lookup, [])]
     regions = first_by(region_lookup.where("territory is not null"), ["territory"], "line_no", ["line_no", *columns])
     return due.join(regions.drop("line_no"), "territory", "left")
 
@@ -148,6 +174,7 @@ def due_stops_for_runs(stops: DataFrame, region_lookup: DataFrame, runs: DataFra
 
     Undeclared columns of both tables follow at the end.
     """
+    stops, region_lookup = with_distinct_columns(stops, region_lookup)
     due = with_regions(first_due_stops(stops, runs), region_lookup)
     declared = ["run_date", *STOP_COLUMNS, *LOOKUP_COLUMNS, "expected_day"]
     return due.select(*declared, *other_columns(due, declared))

@@ -4,7 +4,8 @@ Export files may list their columns in any order, so a file's own header decides
 what each field is. Files are read by Spark's CSV reader as plain text fields (quoted
 fields may hold commas, doubled quotes and line breaks); each file's first record is
 its header, and every other record is turned into a name-to-text map with that header
-and then cast to the declared type. Empty fields and missing-value tokens read as
+and then cast to the declared type. A column without a header is called ``Unnamed: N`` after
+its place, and the second of two equal headers gets ``_1``, the third ``_2``. Empty fields and missing-value tokens read as
 null; any other text that does not parse fails the job rather than becoming null.
 """
 
@@ -39,11 +40,28 @@ def parse_field(text: Column, name: str, dtype: T.DataType, pattern: str | None
     return F.when(value.isNull(), F.lit(None).cast(dtype)).otherwise(F.coalesce(parsed, failure.cast(dtype)))
 
 
+def has_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether any line ends inside a quoted field, which leaves it an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+
+
+def distinct_headers(names: Column) -> Column:
+    """Headers of a file, with names for those that are missing or used before."""
+    filled = F.transform(names, lambda name, at: F.coalesce(F.nullif(name, F.lit("")), F.concat(F.lit("Unnamed: "), at)))
+
+    def numbered(name: Column, at: Column) -> Column:
+        before = F.size(F.filter(F.slice(filled, F.lit(1), at), lambda other: other == name))
+        return F.when(before == 0, name).otherwise(F.concat(name, F.lit("_"), before))
+
+    return F.transform(filled, numbered)
+
+
 def read_csv_export(
     spark: SparkSession,
     paths: str | Sequence[str],
     schema: T.StructType,
-    multiline: bool = True,
+    multiline: bool | None = None,
     headers: Mapping[str, str] | None = None,
     formats: Mapping[str, str] | None = None,
     missing_tokens: bool = True,
@@ -51,26 +69,27 @@ def read_csv_export(
 ) -> DataFrame:
     """Read CSV exports with a header row into ``schema``'s columns and types.
 
-    ``multiline`` allows quoted line breaks; it keeps each file in one task, so large
-    exports should come as several files. ``headers`` maps column names to the headers that
+    Large files are split over tasks, unless fields hold quoted line breaks: then each file
+    needs a task of its own, so such exports should come as several files. The lines are
+    looked through for them at once; ``multiline`` says it instead. ``headers`` maps column names to the headers that
     the files use, where they differ, and ``formats`` maps date and time columns to their
     pattern. A column that a file's header lacks fails the read. See :func:`parse_field`
     for ``missing_tokens``. ``other_columns`` adds the columns that ``schema`` does not
     declare, as text; their names are read from the files at once.
     """
-    raw = (
-        spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8")
-        .csv(paths if isinstance(paths, str) else list(paths))
-    )
+    paths = paths if isinstance(paths, str) else list(paths)
+    if multiline is None:
+        multiline = has_quoted_line_breaks(spark, paths)
+    raw = spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8").csv(paths)
     fields = [F.col(c) for c in raw.columns]
-    # Each file is read front to back, so its header is its record with the lowest id.
+    # The header is the first record of the part that starts a file; parts are read front to back.
     rows = raw.select(
         F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_id"),
+        F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("record")).alias("_id"),
         F.array(*fields).alias("_values"),
     )
     first_records = rows.groupBy("_file").agg(F.min(F.struct("_id", "_values")).alias("_h")).select(
-        "_file", F.col("_h._id").alias("_header_id"), F.col("_h._values").alias("_names")
+        "_file", F.col("_h._id").alias("_header_id"), distinct_headers(F.col("_h._values")).alias("_names")
     )
     # One row per file, a few hundred bytes each: far below any file's own size.
     data = rows.join(F.broadcast(first_records), "_file").withColumn("_is_header", F.col("_id") == F.col("_header_id"))
@@ -91,7 +110,7 @@ def read_csv_export(
         for f in schema.fields
     ]
     if other_columns:
-        found = first_records.select(F.explode("_names").alias("name")).where("name is not null").distinct().collect()
+        found = first_records.select(F.explode("_names").alias("name")).distinct().collect()
         others = sorted({row.name for row in found} - set(headers.values()))
         parsed += [parse_field(F.element_at(record, name), name, T.StringType(), tokens=missing_tokens).alias(name) for name in others]
     return data.where(~F.col("_is_header")).select(*parsed)

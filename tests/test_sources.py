@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from routewise.schema import INVOICES, PHASES, REGION_LOOKUP, STOPS, WORKSHEET_COLUMNS
 from routewise.sources.csv_export import read_csv_export
@@ -185,3 +186,27 @@ def test_worksheet_comes_back_unchanged(spark, tmp_path):
     for _ in range(2):
         write_worksheet(report, path)
     assert sorted(map(tuple, read_worksheet(spark, path, report.schema).collect())) == rows
+
+
+def test_large_export_is_split_over_tasks(spark, tmp_path):
+    rows = [[str(i), "1", str(i % 50), "2024-01-26", "1.5", "2.0", 'P "1", x', "2024-01-27"] for i in range(4000)]
+    write_csv(str(tmp_path / "a.csv"), [f.name for f in INVOICES.fields], rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        found = read_csv_export(spark, str(tmp_path), INVOICES)
+        assert found.select(F.spark_partition_id()).distinct().count() > 5
+        assert sorted(row.invoice_no for row in found.collect()) == list(range(4000))
+        # One field with a line break keeps the file whole.
+        write_csv(str(tmp_path / "b.csv"), [f.name for f in INVOICES.fields], [*rows[:9], [*rows[9][:6], "two\nlines", rows[9][7]]])
+        whole = read_csv_export(spark, str(tmp_path / "b.csv"), INVOICES)
+        assert {row.product_code for row in whole.collect()} == {'P "1", x', "two\nlines"}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_headers_without_a_name_or_used_twice(spark, tmp_path):
+    names = [f.name for f in PHASES.fields]
+    write_csv(str(tmp_path / "a.csv"), [*names, "note", "note", "", "note"], [["1", "2024-01-26", "Friday", "One", "a", "b", "c", "d"]])
+    row = read_csv_export(spark, str(tmp_path), PHASES, other_columns=True).first()
+    assert (row["note"], row["note_1"], row["Unnamed: 6"], row["note_2"]) == ("a", "b", "c", "d")
+    assert read_csv_export(spark, str(tmp_path), PHASES).first().day_name == "Friday"

@@ -1,4 +1,5 @@
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -125,3 +126,19 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(service_report(t, golden.RUN_TS).collect(), key=lambda r: r["customer_id"])
     b = sorted(service_report(spread, golden.RUN_TS).collect(), key=lambda r: r["customer_id"])
     assert a == b
+
+
+def test_columns_that_stops_and_lookup_share(spark):
+    tables = golden.tables(spark)
+    stops = tables.stops.withColumns({"Region": F.lit("own"), "note": F.lit("stop"), "depot": F.lit("D1")})
+    lookup = tables.region_lookup.withColumns({"NOTE": F.lit("lookup"), "address": F.lit("office")})
+    plain = service_report(tables, golden.RUN_TS)
+    report = service_report(replace(tables, stops=stops, region_lookup=lookup), golden.RUN_TS)
+    assert report.columns == [*plain.columns, "Region_x", "note_x", "depot", "NOTE_y", "address_y"]
+    assert sorted(map(str, report.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+    rows = report.collect()
+    assert {(row["Region_x"], row["note_x"], row["depot"]) for row in rows} == {("own", "stop", "D1")}
+    assert {row["NOTE_y"] for row in rows if row.region} == {"lookup"}
+    for name in ("net_sales", "Net_Sales", "run_ts"):
+        with pytest.raises(ValueError, match=name):
+            service_report(replace(tables, stops=tables.stops.withColumn(name, F.lit(1))), golden.RUN_TS)
