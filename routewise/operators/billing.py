@@ -144,15 +144,13 @@ def unscheduled_customer_invoices(invoices: DataFrame, stops: DataFrame) -> Data
 def off_schedule_service(invoices: DataFrame, stops: DataFrame, phases: DataFrame) -> DataFrame:
     """Invoice days of scheduled customers that are not one of their scheduled visit days."""
     codes = route_day_codes(phases)
-    span = phases.agg(F.min("cal_date").cast("date").alias("_lo"), F.max("cal_date").cast("date").alias("_hi"))
+    first, last = (phases.select(end("cal_date").cast("date")).scalar() for end in (F.min, F.max))
     days = (
-        _dated_lines(invoices)
+        _dated_lines(invoices.where(F.col("invoice_ts").cast("date").between(first, last)))
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "invoice_day")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(_cases()).alias("cases"))
     )
-    # The calendar span is a single row; the condition only bounds the days.
-    days = days.join(F.broadcast(span), F.col("invoice_day").between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
     valid = codes.where("valid").select(F.col("cal_date").cast("date").alias("invoice_day"), "phase", "day_of_week")
     days = days.join(valid, "invoice_day", "left")
     customers = stops.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()

@@ -8,13 +8,18 @@ invoice and survey tables are scanned once for the whole range, not once per day
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.functions.calendar import week_start
 from routewise.operators.common import null_safe_join
 from routewise.operators.report import worksheets
-from routewise.runs import RunSchedule
+from routewise.runs import RunSchedule, date_literal
 from routewise.schema import MISSED_STOP, NON_BUY, SERVED_RECENTLY, YES
 from routewise.sources.tables import Tables
 
@@ -127,15 +132,17 @@ def customer_miss_streaks(w: DataFrame) -> DataFrame:
     )
 
 
-def miss_recovery_days(w: DataFrame, invoices: DataFrame) -> DataFrame:
+def miss_recovery_days(w: DataFrame, invoices: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """For each missed stop, the customer's next sale after the expected day and days to it.
 
+    ``also`` names further columns of the worksheet to keep.
+
     Sales are first reduced to one row per customer and day (the day's first sale and
     its first sale after midnight), so a customer's series is bounded by the number of
     days, however many lines it has; each missed stop then takes the next value along
     that series with a window.
     """
-    missed = w.where(_missed()).select("run_date", "customer_id", "expected_day")
+    missed = w.where(_missed()).select("run_date", "customer_id", "expected_day", *also)
     sales = invoices.where(
         F.col("customer_id").isNotNull()
         & F.col("invoice_ts").isNotNull()
@@ -174,6 +181,77 @@ def miss_recovery_days(w: DataFrame, invoices: DataFrame) -> DataFrame:
         "expected_day",
         "recovery_ts",
         F.datediff(F.col("recovery_ts").cast("date"), F.col("expected_day").cast("date")).alias("days_to_recovery"),
+        *also,
+    )
+
+
+def miss_recovery_curve(w: DataFrame, invoices: DataFrame, observed_until: dt.date) -> DataFrame:
+    """Per region, the share of missed customers without a purchase after each number of days.
+
+    A customer who has not bought by ``observed_until`` counts as still out for as long as
+    it was watched, and not at all after that (the Kaplan-Meier estimate). Cases are first
+    counted by region and length, so the running products go over days, not over cases.
+    """
+    until, day = date_literal(observed_until), F.col("expected_day").cast("date")
+    recovered = F.coalesce(F.col("recovery_ts").cast("date") <= until, F.lit(False))
+    cases = miss_recovery_days(w, invoices, ["region"]).where("customer_id is not null")
+    lengths = cases.groupBy(
+        "region", F.when(recovered, F.col("days_to_recovery")).otherwise(F.datediff(until, day)).alias("days")
+    ).agg(F.count("*").alias("ended"), F.count_if(recovered).alias("recovered"))
+    by_days = Window.partitionBy("region").orderBy("days")
+    at_risk = F.sum("ended").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    still_out = F.product(1 - F.col("recovered") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    curve = lengths.withColumn("at_risk", at_risk).withColumn("still_out", still_out)
+    return curve.where("recovered > 0").select("region", "days", "at_risk", "recovered", "still_out")
+
+
+def service_breaks(visits: Sequence[int], missed: Sequence[int], least: float) -> list[tuple[int, float, float, float]]:
+    """Where the missed share of successive weeks shifts: (week, score, share before, share after).
+
+    A stretch of weeks is cut where the misses so far differ most from what its overall share
+    would give, if the score is at least ``least``; both parts are then judged in the same way.
+    """
+    found, open_ = [], [(0, len(visits))]
+    while open_:
+        first, end = open_.pop()
+        n, m = sum(visits[first:end]), sum(missed[first:end])
+        if not 0 < m < n:
+            continue
+        before_n = before_m = best = 0
+        for week in range(first + 1, end):
+            before_n, before_m = before_n + visits[week - 1], before_m + missed[week - 1]
+            # The gaps are whole numbers, so that equal ones are exactly equal.
+            gap = abs(before_m * n - m * before_n)
+            if gap > best:
+                best, at, left_n, left_m = gap, week, before_n, before_m
+        score = best / math.sqrt(n * m * (n - m))
+        if best and score >= least:
+            found.append((at, score, left_m / left_n, (m - left_m) / (n - left_n)))
+            open_ += [(first, at), (at, end)]
+    return sorted(found)
+
+
+def route_service_breaks(w: DataFrame, least: float) -> DataFrame:
+    """The weeks in which a route's share of missed stops shifted lastingly.
+
+    Visits are counted per route and week first, so a route's group holds one row per week
+    of the range. A score of 1.36 comes up by chance in one of 20 steady routes, 1.63 in one
+    of 100.
+    """
+    weekly = (
+        w.where("route_code is not null")
+        .groupBy("route_code", week_start(F.col("expected_day").cast("date")).alias("week"))
+        .agg(F.count("*").alias("visits"), F.count_if(_missed()).alias("missed"))
+    )
+
+    def breaks(route: pd.DataFrame) -> pd.DataFrame:
+        route = route.sort_values("week", ignore_index=True)
+        found = service_breaks(route["visits"].tolist(), route["missed"].tolist(), least)
+        rows = [(route["route_code"][0], route["week"][at], *values) for at, *values in found]
+        return pd.DataFrame(rows, columns=["route_code", "week", "score", "rate_before", "rate_after"])
+
+    return weekly.groupBy("route_code").applyInPandas(
+        breaks, "route_code string, week date, score double, rate_before double, rate_after double"
     )
 
 

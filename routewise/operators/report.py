@@ -26,6 +26,7 @@ from routewise.operators.schedule import (
     due_lines,
     other_columns,
     resolved_runs,
+    territory_regions,
     with_distinct_columns,
     with_regions,
     with_stop_columns,
@@ -36,14 +37,18 @@ from routewise.schema import LOOKUP_COLUMNS, STOP_COLUMNS, WORKSHEET_COLUMNS
 from routewise.sources.tables import Tables
 
 
-def customer_facts(tables: Tables, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+def customer_facts(due: DataFrame, tables: Tables, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
     """One row per run day and due customer (null as one): its first due line and ``_facts``.
 
+    ``due`` has run_date, expected_day, customer_id and line_no; of further columns each
+    customer's smallest value is kept.
+
     Each task combines its rows before the single shuffle, so a customer with a large
     share of all lines costs one row per task and run day.
     """
+    kept = [c for c in due.columns if c not in ("run_date", "expected_day", "customer_id", "line_no")]
     parts = [
-        due_lines(tables.stops, runs),
+        due,
         expected_day_lines(tables.invoices, runs, schedule).drop("expected_day"),
         recent_sales(tables.invoices, runs, schedule),
         expected_day_responses(tables.surveys, runs, schedule)
@@ -58,12 +63,14 @@ def customer_facts(tables: Tables, runs: DataFrame, schedule: RunSchedule) -> Da
         F.sum("cases").alias("cases"),
         F.max("sale").alias("sale"),
         F.min("response").alias("response"),
+        *[F.min(c).alias(c) for c in kept],
     )
     return grouped.where(F.col("line_no").isNotNull()).select(
         "run_date",
         "expected_day",
         "customer_id",
         "line_no",
+        *kept,
         F.struct(
             (F.col("lines") > 0).alias("sold"),
             net_of(F.col("cases")).alias("net_sales"),
@@ -84,7 +91,7 @@ def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFr
     """
     runs = resolved_runs(tables.phases, schedule, strict=strict)
     stops, region_lookup = with_distinct_columns(tables.stops, tables.region_lookup)
-    w = with_stop_columns(customer_facts(tables, runs, schedule), stops, runs)
+    w = with_stop_columns(customer_facts(due_lines(stops, runs), tables, runs, schedule), stops, runs)
     w = with_regions(w, region_lookup)
 
     sold, net_sales = F.col("_facts.sold"), F.col("_facts.net_sales")
@@ -111,6 +118,41 @@ def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFr
     )
 
 
+def worksheets_by_valid_schedule(history: DataFrame, tables: Tables, schedule: RunSchedule) -> DataFrame:
+    """Worksheets of past run days, each with the customers that its own schedule made due.
+
+    ``history`` has each slot's territory and route code with the period they were valid
+    (:func:`routewise.plans.maintenance.read_stop_history`). Slots meet run days by phase and
+    weekday, so only a slot's own few run days are compared with its period. Run days with a
+    bad calendar, or from before the first export, have no rows.
+    """
+    runs = resolved_runs(tables.phases, schedule, strict=False)
+    slots = F.broadcast(runs.select("run_date", "expected_day", "phase", "day_of_week"))
+    day = F.col("expected_day").cast("date")
+    due = history.join(slots, ["phase", "day_of_week"]).where(
+        (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    )
+    due = due.select(
+        "run_date", "expected_day", "customer_id", F.lit(0).cast("long").alias("line_no"), F.struct("territory", "route_code").alias("slot")
+    )
+    facts = customer_facts(due, tables, runs, schedule).select("*", "slot.*")
+    regions = territory_regions(tables.region_lookup).select("territory", "region")
+    sale_made = flag_sale_made(F.col("_facts.sold"))
+    status = classify_service(sale_made, F.col("_facts.last_sale_amount"))
+    last_sale_date = label_no_sale(F.col("_facts.last_sale_ts"))
+    return facts.join(regions, "territory", "left").select(
+        "run_date",
+        "customer_id",
+        "expected_day",
+        "territory",
+        "route_code",
+        "region",
+        sale_made.alias("sale_made"),
+        status.alias("service_status"),
+        classify_outcome(F.col("_facts.reason"), last_sale_date, status).alias("survey_result"),
+    )
+
+
 def service_report(tables: Tables, run_ts) -> DataFrame:
     """The daily service worksheet for one run time, in the worksheet's column order.
 

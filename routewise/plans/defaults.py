@@ -17,6 +17,16 @@ TOP_CUSTOMERS = 20     # customers listed by the concentration report
 REPEAT_MISSES = 3      # misses that make a customer a repeat-missed customer
 OUTAGE_DUE = 3         # due customers a route needs before a day without invoices counts as an outage
 
+BREAK_SCORE = 1.63     # change of a route's missed share that a steady route shows once in 100 times
+BASKET_SHARE = 500     # products bought together count from one in so many baskets on
+# Periods of the report on customers reached: a day, a week, a month, and all.
+REACH_PERIODS = (
+    ("2024-03-15", "2024-03-15"),
+    ("2024-03-11", "2024-03-17"),
+    ("2024-03-01", "2024-03-31"),
+    ("2024-01-01", "2024-06-30"),
+)
+
 # Run time whose due customers the risk model scores (the Monday after the range).
 SCORE_RUN_TS = "2024-07-01 08:00:00"
 # Day up to which the case forecast learns; later visits are forecast and backtested.

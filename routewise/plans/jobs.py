@@ -8,11 +8,12 @@ plan; nothing is collected to the driver. Parameters default to
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators import billing, daily, follow_up, history, survey_reports, validation
+from routewise.operators import baskets, billing, daily, follow_up, history, survey_reports, validation
 from routewise.operators.report import service_report as _service_report
 from routewise.operators.schedule import first_stop_per_customer as _first_stop_per_customer
 from routewise.operators.schedule import route_day_codes as _route_day_codes
@@ -182,6 +183,11 @@ def unscheduled_customer_invoices(spark: SparkSession, folder: str) -> DataFrame
     return billing.unscheduled_customer_invoices(t.invoices, t.stops)
 
 
+def products_bought_together(spark: SparkSession, folder: str, one_in: int = d.BASKET_SHARE) -> DataFrame:
+    """Products that customers often buy on one invoice."""
+    return baskets.products_bought_together(read_table(spark, folder, "invoices"), one_in)
+
+
 def off_schedule_service(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return billing.off_schedule_service(t.invoices, t.stops, t.phases)
@@ -260,8 +266,35 @@ def customer_miss_streaks(
 def miss_recovery_days(
     spark: SparkSession, folder: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT
 ) -> DataFrame:
-    t = read_tables(spark, folder)
-    return history.miss_recovery_days(history.range_worksheets(t, _range(first, last, at)), t.invoices)
+    t, schedule = read_tables(spark, folder), _range(first, last, at)
+    later = t.invoices.where(F.col("invoice_ts") >= ts_literal(schedule.earliest_expected_day))
+    return history.miss_recovery_days(history.range_worksheets(t, schedule), later)
+
+
+def miss_recovery_curve(
+    spark: SparkSession,
+    folder: str,
+    first: str = d.RANGE_FIRST,
+    last: str = d.RANGE_LAST,
+    at: str = d.RUN_AT,
+    observed_until: str = d.OBSERVED_UNTIL,
+) -> DataFrame:
+    """How long missed customers stay without a purchase, per region."""
+    t, schedule = read_tables(spark, folder), _range(first, last, at)
+    later = t.invoices.where(F.col("invoice_ts") >= ts_literal(schedule.earliest_expected_day))
+    return history.miss_recovery_curve(history.range_worksheets(t, schedule), later, dt.date.fromisoformat(observed_until))
+
+
+def route_service_breaks(
+    spark: SparkSession,
+    folder: str,
+    first: str = d.RANGE_FIRST,
+    last: str = d.RANGE_LAST,
+    at: str = d.RUN_AT,
+    least: float = d.BREAK_SCORE,
+) -> DataFrame:
+    """The weeks in which a route's service level broke, and its missed shares before and after."""
+    return history.route_service_breaks(_w(spark, folder, first, last, at), least)
 
 
 def route_code_compliance(
@@ -389,6 +422,16 @@ def survey_quarantine(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.parquet(output + "/quarantine")
 
 
+def customers_reached_by_period(
+    spark: SparkSession, folder: str, periods: Sequence[tuple[str, str]] = d.REACH_PERIODS, store: str | None = None
+) -> DataFrame:
+    """Different customers served per region and period, answered from stored daily summaries."""
+    store = store or new_output_path(spark, "reached_customers")
+    maintenance.load_reached_customers(read_tables(spark, folder), store)
+    days = [(dt.date.fromisoformat(a), dt.date.fromisoformat(b)) for a, b in periods]
+    return maintenance.customers_reached(spark, store, days)
+
+
 # Learned views -----------------------------------------------------------------------
 
 

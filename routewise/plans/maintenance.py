@@ -9,6 +9,7 @@ replaces exactly the run days it wrote and leaves every other partition untouche
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from routewise.operators.billing import invoice_quarantine
 from routewise.operators.common import first_by
 from routewise.operators.report import worksheets
-from routewise.operators.schedule import resolved_runs, run_day_status
+from routewise.operators.schedule import first_stop_per_customer, resolved_runs, run_day_status, territory_regions
 from routewise.operators.survey_reports import survey_quarantine
 from routewise.runs import RunSchedule, date_literal
 from routewise.schema import INVOICES, WORKSHEET_COLUMNS
@@ -50,12 +51,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_run_days(df: DataFrame, days: DataFrame, path: str) -> None:
-    """Replace the partitions of all ``days`` (run_date) by the rows of ``df``.
+    """Replace the partitions of all ``days`` (run_date) by the rows of ``df``, which are of these days.
 
-    A day without rows gets a single marker row, because only a partition that is written
-    replaces an older one. :func:`read_run_day_table` leaves markers out.
+    Each day also gets a marker row, because only a partition that is written replaces an
+    older one. :func:`read_run_day_table` leaves markers out.
     """
-    rows = days.select("run_date").join(df.withColumn(_HAS_ROWS, F.lit(True)), "run_date", "left")
+    markers = days.select("run_date", F.lit(False).alias(_HAS_ROWS))
+    rows = df.withColumn(_HAS_ROWS, F.lit(True)).unionByName(markers, allowMissingColumns=True)
     (
         rows.hint("rebalance", F.col("run_date"))
         .write.mode("overwrite")
@@ -187,6 +189,44 @@ def read_stop_history(spark: SparkSession, history: str) -> DataFrame:
     return _stop_periods(spark, history)
 
 
+def load_reached_customers(tables: Tables, store: str, first: dt.date | None = None, last: dt.date | None = None) -> None:
+    """Store a sketch of the customers invoiced per day and region, for the days from ``first`` to ``last``.
+
+    A customer belongs to the region of its first stop's territory. Each day is a partition
+    of its own; loading a day again replaces it. A sketch takes at most 16 KB, whatever the
+    number of customers.
+    """
+    day = F.col("invoice_ts").cast("date")
+    lines = tables.invoices.where("invoice_ts is not null and customer_id is not null")
+    lines = lines.where(day >= date_literal(first)) if first else lines
+    lines = lines.where(day <= date_literal(last)) if last else lines
+    regions = territory_regions(tables.region_lookup).select("territory", "region")
+    customers = first_stop_per_customer(tables.stops).select("customer_id", "territory").join(regions, "territory", "left")
+    reached = lines.select("customer_id", day.alias("day")).distinct().join(customers, "customer_id", "left")
+    (
+        reached.groupBy("day", "region")
+        .agg(F.hll_sketch_agg("customer_id", F.lit(14)).alias("customers"))
+        .repartition("day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(store)
+    )
+
+
+def customers_reached(spark: SparkSession, store: str, periods: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """About how many different customers each region served in each period, from the stored sketches.
+
+    The standard error is below 1%. A period and region without an invoice have no row.
+    """
+    days = spark.createDataFrame(list(dict.fromkeys(periods)), "first_day date, last_day date").withColumn(
+        "day", F.explode(F.sequence("first_day", "last_day"))
+    )
+    sketches = spark.read.schema("region string, customers binary, day date").parquet(store)
+    merged = sketches.join(days, "day").groupBy("region", "first_day", "last_day").agg(F.hll_union_agg("customers").alias("customers"))
+    return merged.select("region", "first_day", "last_day", F.hll_sketch_estimate("customers").alias("customers_estimate"))
+
+
 def dates_of(batch: DataFrame, column: str) -> list[dt.date]:
     """The dates in a batch, one value per calendar day, to name the partitions it touches."""
     days = batch.where(F.col(column).isNotNull()).select(F.col(column).cast("date").alias("day")).distinct()

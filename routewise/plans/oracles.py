@@ -34,6 +34,7 @@ RANGE = [
     "repeat_missed_customers",
     "customer_miss_streaks",
     "miss_recovery_days",
+    "miss_recovery_curve",
     "route_code_compliance",
     "outcome_changes",
     "driver_missed_stops",
@@ -58,6 +59,7 @@ TABLE_LEVEL = [
     "customer_invoice_concentration",
     "unscheduled_customer_invoices",
     "off_schedule_service",
+    "products_bought_together",
     "unchecked_visits",
     "invoice_quarantine",
     "invoice_dedup_upsert",
@@ -98,7 +100,7 @@ def single_run_sql(name: str, run_ts: str = d.RUN_TS) -> str:
 
 def range_sql(name: str, first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:
     parts = worksheet_parts(first, last, at, True)
-    return parts + sql_text(f"operators/sql/{name}.sql", min_missed=d.REPEAT_MISSES, min_due=d.OUTAGE_DUE)
+    return parts + sql_text(f"operators/sql/{name}.sql", min_missed=d.REPEAT_MISSES, min_due=d.OUTAGE_DUE, observed_until=d.OBSERVED_UNTIL)
 
 
 def late_data_sql(first: str = d.RANGE_FIRST, last: str = d.RANGE_LAST, at: str = d.RUN_AT) -> str:
@@ -129,6 +131,7 @@ def table_sql(name: str) -> str:
         last=d.WORKLOAD_LAST,
         late_days=d.LATE_DAYS,
         k=d.TOP_CUSTOMERS,
+        one_in=d.BASKET_SHARE,
     )
 
 

@@ -125,3 +125,14 @@ def test_stop_history_follows_exports(spark, tmp_path):
         maintenance.load_stop_export(spark.createDataFrame(exports[date], schema), date, path)
     got = [tuple(r) for r in maintenance.read_stop_history(spark, path).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_run_days_are_written_without_a_join_on_the_date(spark, tmp_path):
+    from routewise.plans.maintenance import _write_run_days
+
+    days = spark.range(40).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("run_date"))
+    rows = days.where("run_date < '2024-02-01'").withColumn("n", F.lit(1))
+    for _ in range(2):
+        _write_run_days(rows, days, str(tmp_path / "days"))
+    assert maintenance.read_run_day_table(spark, str(tmp_path / "days"), ["n"]).count() == 31
+    assert spark.read.parquet(str(tmp_path / "days")).select("run_date").distinct().count() == 40
