@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.operators import baskets, billing, daily, follow_up, history, survey_reports, validation
+from routewise.operators import baskets, billing, daily, follow_up, history, rebalancing, survey_reports, validation
 from routewise.operators.report import service_report as _service_report
 from routewise.operators.schedule import first_stop_per_customer as _first_stop_per_customer
 from routewise.operators.schedule import route_day_codes as _route_day_codes
@@ -141,6 +141,11 @@ def route_day_workload(
     return validation.route_day_workload(t.stops, t.phases, dt.date.fromisoformat(first), dt.date.fromisoformat(last))
 
 
+def route_day_rebalancing(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays that would spread each territory's visits evenly over the week."""
+    return rebalancing.route_day_rebalancing(read_table(spark, folder, "stops"))
+
+
 def unchecked_visits(
     spark: SparkSession, folder: str, first: str = d.WORKLOAD_FIRST, last: str = d.WORKLOAD_LAST
 ) -> DataFrame:
