@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,6 +61,26 @@ def null_safe_join(
     )
 
 
+def deal_out(members: DataFrame, keys: Sequence[str], member: str, shares: DataFrame) -> DataFrame:
+    """``members`` with the columns of the share that each belongs to.
+
+    ``shares`` split the members with equal ``keys`` by their rank: each takes those behind
+    ``after`` up to ``upto``. Ranks are counted in 64 parts per key, so that no task has to
+    sort all members of a large one.
+    """
+    salted = members.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(64)))
+    earlier = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    counts = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_earlier", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).alias("c")
+    own = F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(member))
+    same = lambda a, b, names: [F.col(f"{a}.{name}").eqNullSafe(F.col(f"{b}.{name}")) for name in names]
+    ranked = salted.withColumn("_own", own).alias("m").join(counts, same("m", "c", [*keys, "_salt"]))
+    ranked = ranked.select(*[F.col(f"m.{name}") for name in members.columns], (F.col("_own") + F.col("_earlier")).alias("_rank")).alias("r")
+    within = [F.col("_rank") > F.col("s.after"), F.col("_rank") <= F.col("s.upto")]
+    rest = [f"s.{name}" for name in shares.columns if name not in (*keys, "after", "upto")]
+    return ranked.join(shares.alias("s"), [*same("r", "s", keys), *within]).select(*[f"r.{name}" for name in members.columns], *rest)
+
+
 def distinct_lines(invoices: DataFrame) -> DataFrame:
     """Invoice lines with repeated export copies removed.
 

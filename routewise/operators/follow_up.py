@@ -8,13 +8,15 @@ built for. Invoices and surveys are reduced to one row per run day and customer
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.functions.calendar import week_start
 from routewise.functions.text import is_missing_text
-from routewise.operators.common import distinct_lines
+from routewise.operators.common import deal_out, distinct_lines, first_by
 from routewise.operators.daily import missed_stop_list
 from routewise.operators.sales import first_run_date, received_by
 from routewise.operators.schedule import route_day_codes
@@ -187,23 +189,31 @@ def _next_visits(stops: DataFrame, phases: DataFrame, today: Column) -> DataFram
     return stops.join(F.broadcast(slots), ["phase", "day_of_week"]).groupBy("customer_id").agg(F.min("next_visit").alias("next_visit"))
 
 
-def redelivery_plan(tables: Tables, run_ts) -> DataFrame:
-    """Each missed stop with its next regular visit and what the customer usually buys.
+def usual_purchases(invoices: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Per customer, its number of sale days, their mean cases and the last of them.
 
     A sale day is a date before today whose lines, as received by the run time, sum to more
-    than 0 cases. Customers without one get 0 sale days.
+    than 0 cases. Customers without one have no row.
     """
-    run_time = parse_run_time(run_ts)
-    today = date_literal(run_time.date())
-    known = received_by(tables.invoices, run_time).where(
+    known = received_by(invoices, run_time).where(
         (F.col("invoice_ts") < ts_literal(run_time.date())) & F.col("customer_id").isNotNull()
     )
     days = distinct_lines(known).groupBy("customer_id", F.col("invoice_ts").cast("date").alias("day")).agg(
         F.sum(F.coalesce("total_cases", F.lit(0.0))).alias("cases")
     )
-    usual = days.where("cases > 0").groupBy("customer_id").agg(
+    return days.where("cases > 0").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sale_days"), F.avg("cases").alias("mean_cases"), F.max("day").alias("last_sale_day")
     )
+
+
+def redelivery_plan(tables: Tables, run_ts) -> DataFrame:
+    """Each missed stop with its next regular visit and what the customer usually buys.
+
+    Customers without a sale day (see :func:`usual_purchases`) get 0 of them.
+    """
+    run_time = parse_run_time(run_ts)
+    today = date_literal(run_time.date())
+    usual = usual_purchases(tables.invoices, run_time)
     missed = missed_stop_list(tables, run_ts).select("customer_id", "customer_name", "territory", "region", "expected_day")
     return (
         missed.join(_next_visits(tables.stops, tables.phases, today), "customer_id", "left")
@@ -217,3 +227,54 @@ def redelivery_plan(tables: Tables, run_ts) -> DataFrame:
             "last_sale_day",
         )
     )
+
+
+def loaded_trucks(customers: dict[int, int], capacity: int) -> list[tuple[int, int, int]]:
+    """Trucks of one route, for its numbers of customers by cases: (cases, truck, customers).
+
+    The largest orders are placed first, each on the first truck with room for it, so no two
+    trucks could be loaded onto one. An order above the capacity has a truck of its own.
+    """
+    free, loads = [], []
+    for cases, left in sorted(customers.items(), reverse=True):
+        for truck in itertools.count():
+            if not left:
+                break
+            if truck == len(free):
+                free.append(max(capacity, cases))
+            many = min(left, free[truck] // cases)
+            if many:
+                free[truck] -= many * cases
+                loads.append((cases, truck + 1, many))
+                left -= many
+    return loads
+
+
+def truck_load_plan(tables: Tables, run_ts, capacity: int) -> DataFrame:
+    """Which truck of its route each customer due on the run's own day rides on.
+
+    ``cases`` is what the customer usually buys on a sale day, rounded up, or 1 without one.
+    Customers of a route are counted by their cases, trucks are loaded from these counts, and
+    the customers then dealt to them. Fails if the calendar has no valid row for the day.
+    """
+    run_time = parse_run_time(run_ts)
+    codes = route_day_codes(tables.phases).where(F.col("cal_date") == ts_literal(run_time.date())).where("valid").first()
+    if codes is None:
+        raise ValueError(f"route calendar has no valid row for {run_time.date()}")
+    due = tables.stops.where((F.col("phase") == codes.phase) & (F.col("day_of_week") == codes.day_of_week))
+    due = first_by(due.where("customer_id is not null"), ["customer_id"], "line_no", ["line_no", "route_code"])
+    cases = F.coalesce(F.ceil("mean_cases"), F.lit(1)).cast("long")
+    usual = usual_purchases(tables.invoices, run_time)
+    orders = due.join(usual, "customer_id", "left").select("customer_id", "route_code", cases.alias("cases"))
+    counts = orders.groupBy("route_code", "cases").agg(F.count("*").alias("customers"))
+
+    def load(route: pd.DataFrame) -> pd.DataFrame:
+        found = loaded_trucks(dict(zip(route["cases"].tolist(), route["customers"].tolist())), capacity)
+        out = pd.DataFrame(found, columns=["cases", "truck", "customers"])
+        out["upto"] = out.groupby("cases")["customers"].cumsum()
+        return out.assign(route_code=route["route_code"].iloc[0], after=out["upto"] - out["customers"])[
+            ["route_code", "cases", "truck", "after", "upto"]
+        ]
+
+    trucks = counts.groupBy("route_code").applyInPandas(load, "route_code string, cases long, truck int, after long, upto long")
+    return deal_out(orders, ["route_code", "cases"], "customer_id", trucks)

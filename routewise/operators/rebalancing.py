@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routewise.operators.common import deal_out
 from routewise.operators.schedule import first_stop_per_customer
 
 DAYS = range(2, 7)  # Monday to Friday
 PHASES = range(4)
-_SALTS = 64
 
 
 def balanced_days(weeks: dict[str, int]) -> list[tuple[str, str, int]]:
@@ -74,10 +74,8 @@ def route_day_rebalancing(stops: DataFrame) -> DataFrame:
         by_day.groupBy("customer_id")
         .agg(F.array_join(days, " ").alias("week"))
         .join(first_stop_per_customer(stops).select("customer_id", "territory"), "customer_id")
-        .withColumn("salt", F.pmod(F.xxhash64("customer_id"), F.lit(_SALTS)))
     )
-    counts = customers.groupBy("territory", "week", "salt").agg(F.count("*").alias("customers"))
-    weeks = counts.groupBy("territory", "week").agg(F.sum("customers").alias("customers"))
+    weeks = customers.groupBy("territory", "week").agg(F.count("*").alias("customers"))
 
     def balance(territory: pd.DataFrame) -> pd.DataFrame:
         found = balanced_days(dict(zip(territory["week"], territory["customers"].tolist())))
@@ -88,15 +86,8 @@ def route_day_rebalancing(stops: DataFrame) -> DataFrame:
         ]
 
     moves = weeks.groupBy("territory").applyInPandas(balance, "territory string, week string, days string, after long, upto long")
-    # A customer's rank among those of its week: within its salt, behind the smaller salts.
-    before = Window.partitionBy("territory", "week").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select("territory", "week", "salt", F.coalesce(F.sum("customers").over(before), F.lit(0)).alias("shift"))
-    own = F.row_number().over(Window.partitionBy("territory", "week", "salt").orderBy("customer_id"))
-    same = lambda a, b, names: [F.col(f"{a}.{name}").eqNullSafe(F.col(f"{b}.{name}")) for name in names]
-    ranked = customers.withColumn("own", own).alias("c").join(shifts.alias("s"), same("c", "s", ["territory", "week", "salt"]))
-    ranked = ranked.select("c.customer_id", "c.territory", "c.week", (F.col("own") + F.col("shift")).alias("rank")).alias("r")
-    dealt = ranked.join(moves.alias("m"), [*same("r", "m", ["territory", "week"]), F.col("rank") > F.col("after"), F.col("rank") <= F.col("upto")])
-    days = dealt.select("customer_id", "r.territory", F.split("r.week", " ").alias("old"), F.split("m.days", " ").alias("new"))
+    dealt = deal_out(customers, ["territory", "week"], "customer_id", moves)
+    days = dealt.select("customer_id", "territory", F.split("week", " ").alias("old"), F.split("days", " ").alias("new"))
     return days.select("customer_id", "territory", F.inline(F.arrays_zip("old", "new"))).select(
         "customer_id",
         F.split("old", ":")[0].cast("int").alias("old_day"),

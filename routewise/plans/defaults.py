@@ -18,6 +18,7 @@ REPEAT_MISSES = 3      # misses that make a customer a repeat-missed customer
 OUTAGE_DUE = 3         # due customers a route needs before a day without invoices counts as an outage
 
 BREAK_SCORE = 1.63     # change of a route's missed share that a steady route shows once in 100 times
+TRUCK_CASES = 100      # cases that a delivery truck holds
 BASKET_SHARE = 500     # products bought together count from one in so many baskets on
 # Periods of the report on customers reached: a day, a week, a month, and all.
 REACH_PERIODS = (

@@ -97,6 +97,11 @@ def redelivery_plan(spark: SparkSession, folder: str, run_ts: str = d.RUN_TS) ->
     return follow_up.redelivery_plan(read_tables(spark, folder), run_ts)
 
 
+def truck_load_plan(spark: SparkSession, folder: str, run_ts: str = d.RUN_TS, capacity: int = d.TRUCK_CASES) -> DataFrame:
+    """Trucks for the customers due on the run's own day."""
+    return follow_up.truck_load_plan(read_tables(spark, folder), run_ts, capacity)
+
+
 # Schedule and lookup data ----------------------------------------------------------
 
 
