@@ -57,6 +57,33 @@ def distinct_headers(names: Column) -> Column:
     return F.transform(filled, numbered)
 
 
+def _records(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None) -> tuple[DataFrame, DataFrame]:
+    """All records of the files as text fields, and each file's header."""
+    paths = paths if isinstance(paths, str) else list(paths)
+    if multiline is None:
+        multiline = has_quoted_line_breaks(spark, paths)
+    raw = spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8").csv(paths)
+    fields = [F.col(c) for c in raw.columns]
+    # The header is the first record of the part that starts a file; parts are read front to back.
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("record")).alias("_id"),
+        F.array(*fields).alias("_values"),
+    )
+    first_records = rows.groupBy("_file").agg(F.min(F.struct("_id", "_values")).alias("_h")).select(
+        "_file", F.col("_h._id").alias("_header_id"), distinct_headers(F.col("_h._values")).alias("_names")
+    )
+    return rows, first_records
+
+
+def lacking_columns(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> list[str]:
+    """Columns of ``schema`` that the header of at least one file does not have."""
+    _, first_records = _records(spark, paths, None)
+    declared = F.array(*[F.lit(name) for name in schema.fieldNames()])
+    lacking = first_records.select(F.explode(F.array_except(declared, "_names")).alias("name")).distinct()
+    return sorted(row.name for row in lacking.collect())
+
+
 def read_csv_export(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -77,20 +104,7 @@ def read_csv_export(
     for ``missing_tokens``. ``other_columns`` adds the columns that ``schema`` does not
     declare, as text; their names are read from the files at once.
     """
-    paths = paths if isinstance(paths, str) else list(paths)
-    if multiline is None:
-        multiline = has_quoted_line_breaks(spark, paths)
-    raw = spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8").csv(paths)
-    fields = [F.col(c) for c in raw.columns]
-    # The header is the first record of the part that starts a file; parts are read front to back.
-    rows = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("record")).alias("_id"),
-        F.array(*fields).alias("_values"),
-    )
-    first_records = rows.groupBy("_file").agg(F.min(F.struct("_id", "_values")).alias("_h")).select(
-        "_file", F.col("_h._id").alias("_header_id"), distinct_headers(F.col("_h._values")).alias("_names")
-    )
+    rows, first_records = _records(spark, paths, multiline)
     # One row per file, a few hundred bytes each: far below any file's own size.
     data = rows.join(F.broadcast(first_records), "_file").withColumn("_is_header", F.col("_id") == F.col("_header_id"))
     record = F.map_from_arrays(F.col("_names"), F.col("_values"))
