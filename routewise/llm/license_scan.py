@@ -102,6 +102,7 @@ SHINGLE_WORDS = 5
 CONTAINED = 0.8
 CATCH = 0.9999
 _FILTER = 1 << 18  # entries of the table that most band values are looked up in
+_FILTER_BITS = np.uint64(_FILTER - 1)
 _TRIM = re.compile(r"^[^\w]+|[^\w]+$")
 _SPDX_NAME = r"\(*[A-Za-z0-9][\w.+-]*\)*"
 _SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_NAME}(?:[ \t]+(?:OR|AND|WITH)[ \t]+{_SPDX_NAME})*)")
@@ -117,7 +118,7 @@ class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        bare = _TRIM.sub("", word).lower().encode()
+        bare = (word if word.isalnum() else _TRIM.sub("", word)).lower().encode()
         self[word] = value = zlib.crc32(bare) << 32 | zlib.adler32(bare)
         return value
 
@@ -176,11 +177,11 @@ class _Templates:
         self.values = [np.unique([_band(s, b).min() for _, s, _ in members]) for b in range(self.bands)]
         self.filters = [np.zeros(_FILTER, bool) for _ in self.values]
         for passes, values in zip(self.filters, self.values):
-            passes[values % _FILTER] = True
+            passes[values & _FILTER_BITS] = True
 
     def retrieved(self, band: int, low: np.ndarray) -> np.ndarray:
         """Windows, given their band values, that share one with a template."""
-        likely = np.flatnonzero(self.filters[band][low % _FILTER])
+        likely = np.flatnonzero(self.filters[band][low & _FILTER_BITS])
         return likely[np.isin(low[likely], self.values[band])]
 
 
@@ -196,12 +197,12 @@ class _Phrases:
         for name, value in members:
             self.names.setdefault(value, set()).add(name)
         self.passes = np.zeros(_FILTER, bool)
-        self.passes[np.array(list(self.names), np.uint64) % _FILTER] = True
+        self.passes[np.array(list(self.names), np.uint64) & _FILTER_BITS] = True
 
     def found(self, words: _Words) -> Iterator[tuple[int, int, int, str]]:
         """(text, first word, last word + 1, licence) of each occurrence."""
         runs = _Shingles(words, self.length)
-        for at in np.flatnonzero(self.passes[runs.hashes % _FILTER]).tolist():
+        for at in np.flatnonzero(self.passes[runs.hashes & _FILTER_BITS]).tolist():
             for name in self.names.get(int(runs.hashes[at]), ()):
                 yield int(runs.text[at]), int(runs.word[at]), int(runs.end[at]), name
 
@@ -225,15 +226,21 @@ def _templates(notices) -> tuple[list[_Templates], list[_Phrases]]:
     ]
 
 
+def _pairwise_minima(values: np.ndarray) -> np.ndarray:
+    """The smaller of every two neighbours; a last one without a neighbour stays."""
+    minima = values[::2].copy()
+    np.minimum(minima[: len(values) // 2], values[1::2], out=minima[: len(values) // 2])
+    return minima
+
+
 def _retrieved(hashes: np.ndarray, groups: list[_Templates]) -> set[tuple[int, int]]:
     """(first shingle, place of the group) of each window that shares a band value with a template."""
     found = set()
     for band in range(max((group.bands for group in groups), default=0) if len(hashes) else 0):
         low, size = _band(hashes, band), 1
         for place, group in enumerate(groups):
-            if group.size > size:
-                low = np.minimum.reduceat(low, np.arange(0, len(low), group.size // size))
-                size = group.size
+            while size < group.size:
+                low, size = _pairwise_minima(low), 2 * size
             if band < group.bands:
                 windows = low if size == 1 else np.minimum(low, np.append(low[1:], low[-1]))
                 found.update((at * size, place) for at in group.retrieved(band, windows).tolist())
