@@ -162,11 +162,8 @@ def off_schedule_service(invoices: DataFrame, stops: DataFrame, phases: DataFram
     )
 
 
-def invoice_quarantine(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split invoice lines into (quarantined lines with problems, clean de-duplicated lines).
-
-    A line is clean when its only problem, if any, is that the export repeated it.
-    """
+def checked_invoices(invoices: DataFrame) -> DataFrame:
+    """Every invoice line once, with its number of ``copies`` and its ``problems``."""
     lines = first_by(invoices, ["invoice_no", "line_no"], "received_ts", INVOICE_VALUES, count_as="copies")
     midnight = F.col("invoice_ts") == F.col("invoice_ts").cast("date").cast("timestamp_ntz")
     checks = [
@@ -177,7 +174,14 @@ def invoice_quarantine(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("after_receipt", F.coalesce(F.col("invoice_ts") > F.col("received_ts"), F.lit(False))),
         ("repeated", F.col("copies") > 1),
     ]
-    flagged = lines.withColumn("problems", _problem_list(*checks))
+    return lines.withColumn("problems", _problem_list(*checks))
+
+
+def invoice_quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked invoice lines into (quarantined lines with problems, clean lines).
+
+    A line is clean when its only problem, if any, is that the export repeated it.
+    """
     quarantine = flagged.where(F.size("problems") > 0).select("invoice_no", "line_no", "copies", "problems")
     clean = flagged.where(F.size(F.array_remove("problems", "repeated")) == 0).select(
         "invoice_no", "line_no", *INVOICE_VALUES

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewise.operators.common import null_safe_join
@@ -89,8 +89,7 @@ def outcome_counts(tables: Tables, run_ts) -> DataFrame:
     """How the run's due customers split over (service_status, survey_result), with shares."""
     w = worksheets(tables, RunSchedule.single(run_ts), strict=True)
     counts = w.groupBy("service_status", "survey_result").agg(F.count(F.lit(1)).alias("customers"))
-    # The grouped result holds one row per outcome pair, so a global window is cheap.
-    total = F.sum("customers").over(Window.partitionBy())
+    total = counts.agg(F.sum("customers")).scalar()
     return counts.select(
         "service_status", "survey_result", "customers", (F.col("customers") / total).alias("share")
     )

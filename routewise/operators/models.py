@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.operators.billing import _dated_lines
@@ -145,9 +145,11 @@ def missed_stop_risk(
     return scores, evaluation
 
 
-def visit_demand(tables: Tables) -> DataFrame:
+def visit_demand(tables: Tables, known: Column | None = None) -> DataFrame:
     """Per scheduled customer and scheduled visit day, the cases bought for that visit.
 
+    ``known_cases`` counts only the invoice lines for which ``known`` holds (all by default).
+
     Invoices often fall a day or two off the scheduled day, so each invoice day is
     attributed to the customer's next scheduled visit on or after it: a visit's
     demand is what the customer bought since the previous visit. Done as one window
@@ -159,13 +161,15 @@ def visit_demand(tables: Tables) -> DataFrame:
     visits = slots.join(F.broadcast(codes.select("cal_date", "phase", "day_of_week")), ["phase", "day_of_week"]).select(
         "customer_id", F.col("cal_date").cast("date").alias("day")
     ).distinct()
+    cases = F.coalesce(F.col("total_cases"), F.lit(0.0))
+    known = F.lit(True) if known is None else known
     sold = (
         _dated_lines(tables.invoices)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", F.col("invoice_day").alias("day"))
-        .agg(F.sum(F.coalesce(F.col("total_cases"), F.lit(0.0))).alias("cases"))
+        .agg(F.sum(cases).alias("cases"), F.sum(F.when(known, cases).otherwise(0.0)).alias("known_cases"))
     )
-    series = visits.withColumn("is_visit", F.lit(True)).withColumn("cases", F.lit(0.0)).unionByName(
+    series = visits.withColumns({"is_visit": F.lit(True), "cases": F.lit(0.0), "known_cases": F.lit(0.0)}).unionByName(
         sold.withColumn("is_visit", F.lit(False))
     )
     # A visit day sorts after the invoices of the same day, so they belong to it.
@@ -174,7 +178,7 @@ def visit_demand(tables: Tables) -> DataFrame:
     )
     assigned = series.withColumn("visit_day", F.min(F.when(F.col("is_visit"), F.col("day"))).over(following))
     demand = assigned.where(F.col("visit_day").isNotNull()).groupBy("customer_id", "visit_day").agg(
-        F.sum("cases").alias("cases")
+        F.sum("cases").alias("cases"), F.sum("known_cases").alias("known_cases")
     )
     return demand
 
@@ -194,26 +198,26 @@ def case_forecast(
     which the invoice history is complete) ``actual_cases`` holds the visit's real
     demand, which backtests the forecast; otherwise it is null.
     """
-    vd = visit_demand(tables)
     cutoff = F.lit(as_of.isoformat()).cast("date")
-    received = tables.invoices.where(F.col("received_ts") < F.date_add(cutoff, 1).cast("timestamp_ntz"))
-    past = visit_demand(tables.replace(invoices=received)).where(F.col("visit_day") <= cutoff)
-    age = Window.partitionBy("customer_id").orderBy(F.desc("visit_day"))
-    recent = past.withColumn("_age", F.row_number().over(age) - 1)
+    received = F.col("received_ts") < F.date_add(cutoff, 1).cast("timestamp_ntz")
+    # Everything below works within a customer, so the visits are built and shuffled once.
+    customer = Window.partitionBy("customer_id")
+    ahead = F.col("visit_day") > cutoff
+    visits = visit_demand(tables, received).withColumns({
+        "_age": F.when(~ahead, F.row_number().over(customer.orderBy(ahead, F.desc("visit_day"))) - 1),
+        "visit_number": F.when(ahead, F.row_number().over(customer.orderBy(F.desc(ahead), "visit_day"))),
+    })
     weight = F.pow(F.lit(decay), F.col("_age"))
-    level = recent.groupBy("customer_id").agg(
-        (F.sum(weight * F.col("cases")) / F.sum(weight)).alias("forecast_cases"),
-        F.count(F.lit(1)).alias("history_visits"),
-        F.max_by("cases", "visit_day").alias("last_visit_cases"),
-    )
-    upcoming = vd.where(F.col("visit_day") > cutoff)
-    nxt = Window.partitionBy("customer_id").orderBy("visit_day")
-    upcoming = upcoming.withColumn("visit_number", F.row_number().over(nxt)).where(F.col("visit_number") <= visits_ahead)
+    upcoming = visits.withColumns({
+        "forecast_cases": F.sum(weight * F.col("known_cases")).over(customer) / F.sum(weight).over(customer),
+        "history_visits": F.count("_age").over(customer),
+        "last_visit_cases": F.max(F.when(F.col("_age") == 0, F.col("known_cases"))).over(customer),
+    }).where((F.col("visit_number") <= visits_ahead) & (F.col("history_visits") > 0))
     if observed_until is None:
         actual = F.lit(None).cast("double")
     else:
         actual = F.when(F.col("visit_day") <= F.lit(observed_until.isoformat()).cast("date"), F.col("cases"))
-    return upcoming.join(level, "customer_id").select(
+    return upcoming.select(
         "customer_id",
         "visit_day",
         "visit_number",

@@ -1,7 +1,7 @@
 """Jobs over the input tables in a folder; each returns a lazy DataFrame.
 
 Every job reads ``<folder>/<table>.parquet`` with the declared schemas and builds one
-plan; nothing is collected to the driver. Parameters default to
+plan; only the run table, one row per run day, passes through the driver. Parameters default to
 :mod:`routewise.plans.defaults`.
 """
 

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routewise.operators.billing import invoice_quarantine
+from routewise.operators.billing import checked_invoices, invoice_quarantine
 from routewise.operators.common import first_by
 from routewise.operators.report import worksheets
 from routewise.operators.schedule import first_stop_per_customer, resolved_runs, run_day_status, territory_regions
-from routewise.operators.survey_reports import survey_quarantine
+from routewise.operators.survey_reports import checked_surveys, survey_quarantine
 from routewise.runs import RunSchedule, date_literal
 from routewise.schema import INVOICES, WORKSHEET_COLUMNS
+from routewise.sources.scratch import stored
 from routewise.sources.tables import Tables
 
 HISTORY_COLUMNS = [
@@ -260,13 +261,13 @@ def read_curated_invoices(spark: SparkSession, curated: str) -> DataFrame:
 
 def write_invoice_quarantine(invoices: DataFrame, quarantine: str, clean: str) -> None:
     """Write the quarantined invoice lines and the clean, de-duplicated line table."""
-    q, c = invoice_quarantine(invoices)
+    q, c = invoice_quarantine(stored(checked_invoices(invoices), "checked-invoices"))
     q.write.mode("overwrite").parquet(quarantine)
     c.write.mode("overwrite").parquet(clean)
 
 
 def write_survey_quarantine(surveys: DataFrame, quarantine: str, clean: str) -> None:
     """Write the quarantined survey responses and the clean, de-duplicated responses."""
-    q, c = survey_quarantine(surveys)
+    q, c = survey_quarantine(stored(checked_surveys(surveys), "checked-surveys"))
     q.write.mode("overwrite").parquet(quarantine)
     c.write.mode("overwrite").parquet(clean)

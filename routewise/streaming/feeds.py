@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routewise.operators.billing import distinct_lines
 from routewise.operators.daily import missed_stop_list
 from routewise.operators.report import service_report
-from routewise.operators.survey_reports import survey_quarantine
+from routewise.operators.survey_reports import checked_surveys, survey_quarantine
 from routewise.plans.maintenance import dates_of, merge_invoice_batch
 from routewise.runs import parse_run_time
 from routewise.schema import INVOICES, SURVEYS
@@ -83,7 +83,7 @@ def start_survey_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, ledger, F.col("received_ts"))
         touched = read_ledger(spark, ledger, SURVEYS, dates_of(batch, "received_ts")).select(*SURVEYS.fieldNames())
-        q, c = survey_quarantine(touched)
+        q, c = survey_quarantine(checked_surveys(touched))
         day_of = touched.select("response_id", F.col("received_ts").cast("date").alias("received_day")).distinct()
         _write_days(q.join(day_of, "response_id"), quarantine, "received_day")
         _write_days(c.withColumn("received_day", F.col("received_ts").cast("date")), clean, "received_day")
