@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routewise.llm.common import shuffle_partitions, stored, texts_of
+from routewise.llm.common import shuffle_partitions, texts_of
+from routewise.sources.scratch import stored
 
 BINS = 64
 _BIN_SHIFT = np.uint64(58)

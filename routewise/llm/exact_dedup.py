@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.common import BLANKS, ROW_KEY, named_by_row, shuffle_partitions, stored, with_row_key
+from routewise.llm.common import BLANKS, ROW_KEY, named_by_row, shuffle_partitions, with_row_key
+from routewise.sources.scratch import stored
 
 _KEY = ["digest", "proof"]
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.common import numbered, stored
+from routewise.llm.common import numbered
+from routewise.sources.scratch import stored
 
 _PATH = "array<struct<place:int,siblings:array<string>>>"
 _PATH_TYPE = pa.list_(pa.struct([("place", pa.int32()), ("siblings", pa.list_(pa.string()))]))

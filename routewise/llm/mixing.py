@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routewise.llm.common import BLANKS, ROW_KEY, stored, with_row_key, word_count
+from routewise.llm.common import BLANKS, ROW_KEY, with_row_key, word_count
+from routewise.sources.scratch import stored
 
 _SHARD_BLOCKS = 64  # least blocks of a source in each shard that has any, about
 

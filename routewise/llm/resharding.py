@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.common import shuffle_partitions, stored
-from routewise.sources.scratch import new_output_path
+from routewise.llm.common import shuffle_partitions
+from routewise.sources.scratch import new_output_path, stored
 
 ROW_BYTES = 16  # what a row takes besides its text
 

@@ -3,9 +3,8 @@
 A document is a path to a content, and the content is named by its SHA-256 digest. The
 ledger is a table of (blob, rules, findings) for every content ever scanned, partitioned
 by the version of the rules. A scan looks only at pairs of content and rule version that
-the ledger lacks, adds them, and joins the findings back to every path. Copies, renames
-and unchanged files of a later snapshot cost no second scan, and a stopped scan goes on
-from what it had committed.
+the ledger lacks, adds them in one commit at its end, and joins the findings back to every
+path. Copies, renames and unchanged files of a later snapshot cost no second scan.
 """
 
 from __future__ import annotations

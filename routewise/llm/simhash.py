@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.common import ROW_KEY, named_by_row, shuffle_partitions, stored, texts_of, with_row_key
+from routewise.llm.common import ROW_KEY, named_by_row, shuffle_partitions, texts_of, with_row_key
+from routewise.sources.scratch import stored
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _RUN = 8  # children of a tree node

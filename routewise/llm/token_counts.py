@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routewise.llm.common import shuffle_partitions, stored, texts_of
+from routewise.llm.common import shuffle_partitions, texts_of
 from routewise.llm.tokens import ByteTokenizer, load_tokenizer
+from routewise.sources.scratch import stored
 
 _STABLE = re.compile(r"\S(?=[ \n])|[^\W\d_](?=[。、，！？；：])")
 _BOUNDARIES = "array<struct<at:long,tokens:long>>"
