@@ -3,8 +3,8 @@
 Export files may list their columns in any order, so a file's own header decides
 what each field is. Files are read by Spark's CSV reader as plain text fields (quoted
 fields may hold commas, doubled quotes and line breaks); each file's first record is
-its header, and every other record is turned into a name-to-text map with that header
-and then cast to the declared type. A column without a header is called ``Unnamed: N`` after
+its header, which says at which place each column stands, and the fields of every other record
+are cast to the declared types. A column without a header is called ``Unnamed: N`` after
 its place, and the second of two equal headers gets ``_1``, the third ``_2``. Empty fields and missing-value tokens read as
 null; any other text that does not parse fails the job rather than becoming null.
 """
@@ -20,13 +20,19 @@ from pyspark.sql import types as T
 from routewise.functions.text import null_missing_text
 
 
-def parse_field(text: Column, name: str, dtype: T.DataType, pattern: str | None = None, tokens: bool = True) -> Column:
-    """Cast exported text to ``dtype``; null for missing text, an error for bad text.
+def present_text(text: Column, tokens: bool = True) -> Column:
+    """Exported text, or null where it is missing.
 
-    ``pattern`` is the date or time format of the export (ISO without one). ``tokens``
-    reads missing-value tokens such as ``N/A`` as null; otherwise only empty text is.
+    ``tokens`` reads missing-value tokens such as ``N/A`` as null; otherwise only empty text is.
+    """
+    return null_missing_text(text) if tokens else F.nullif(text, F.lit(""))
+
+
+def parse_field(value: Column, name: str, dtype: T.DataType, pattern: str | None = None) -> Column:
+    """Cast exported text to ``dtype``; null stays null, and bad text is an error.
+
+    ``pattern`` is the date or time format of the export (ISO without one).
     """
-    value = null_missing_text(text) if tokens else F.nullif(text, F.lit(""))
     if isinstance(dtype, T.StringType):
         return value
     if pattern is None:
@@ -43,7 +49,7 @@ def parse_field(text: Column, name: str, dtype: T.DataType, pattern: str | None
 def has_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> bool:
     """Whether any line ends inside a quoted field, which leaves it an odd number of quotes."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+    return not spark.read.text(paths).where(F.contains("value", F.lit('"')) & (quotes % 2 == 1)).isEmpty()
 
 
 def distinct_headers(names: Column) -> Column:
@@ -58,29 +64,30 @@ def distinct_headers(names: Column) -> Column:
 
 
 def _records(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None) -> tuple[DataFrame, DataFrame]:
-    """All records of the files as text fields, and each file's header."""
+    """All records of the files as text fields, and each file's header, which is read at once."""
     paths = paths if isinstance(paths, str) else list(paths)
     if multiline is None:
         multiline = has_quoted_line_breaks(spark, paths)
     raw = spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8").csv(paths)
-    fields = [F.col(c) for c in raw.columns]
-    # The header is the first record of the part that starts a file; parts are read front to back.
+    # Parts of a file are read front to back, so its header is the lowest record of the part at 0.
     rows = raw.select(
         F.col("_metadata.file_path").alias("_file"),
-        F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("record")).alias("_id"),
-        F.array(*fields).alias("_values"),
+        F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_record"),
+        F.array(*raw.columns).alias("_values"),
     )
-    first_records = rows.groupBy("_file").agg(F.min(F.struct("_id", "_values")).alias("_h")).select(
-        "_file", F.col("_h._id").alias("_header_id"), distinct_headers(F.col("_h._values")).alias("_names")
-    )
-    return rows, first_records
+    # The records are looked through by number alone; only the headers' own fields are kept.
+    first = rows.where("_part = 0").groupBy("_file").agg(F.min("_record").alias("_header"))
+    found = rows.where("_part = 0").join(F.broadcast(first), "_file").where("_record = _header")
+    headers = found.select("_file", "_header", distinct_headers(F.col("_values")).alias("_names"))
+    return rows, spark.createDataFrame(headers.toArrow(), headers.schema)
 
 
 def lacking_columns(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> list[str]:
     """Columns of ``schema`` that the header of at least one file does not have."""
-    _, first_records = _records(spark, paths, None)
+    _, found = _records(spark, paths, None)
     declared = F.array(*[F.lit(name) for name in schema.fieldNames()])
-    lacking = first_records.select(F.explode(F.array_except(declared, "_names")).alias("name")).distinct()
+    lacking = found.select(F.explode(F.array_except(declared, "_names")).alias("name")).distinct()
     return sorted(row.name for row in lacking.collect())
 
 
@@ -100,31 +107,40 @@ def read_csv_export(
     needs a task of its own, so such exports should come as several files. The lines are
     looked through for them at once; ``multiline`` says it instead. ``headers`` maps column names to the headers that
     the files use, where they differ, and ``formats`` maps date and time columns to their
-    pattern. A column that a file's header lacks fails the read. See :func:`parse_field`
+    pattern. A column that a file's header lacks fails the read. See :func:`present_text`
     for ``missing_tokens``. ``other_columns`` adds the columns that ``schema`` does not
     declare, as text; their names are read from the files at once.
     """
-    rows, first_records = _records(spark, paths, multiline)
+    rows, found = _records(spark, paths, multiline)
+    headers = {f.name: (headers or {}).get(f.name, f.name) for f in schema.fields}
+    others = []
+    if other_columns:
+        names = found.select(F.explode("_names").alias("name")).distinct().collect()
+        others = sorted({row.name for row in names} - set(headers.values()))
+    # Where each column stands is looked up once per file, so a record only takes its fields by place.
+    places = {name: f"_at_{i}" for i, name in enumerate([*dict.fromkeys(headers.values()), *others])}
+    found = found.select(
+        "_file", "_header", *[(F.array_position("_names", name) - 1).cast("int").alias(at) for name, at in places.items()]
+    )
     # One row per file, a few hundred bytes each: far below any file's own size.
-    data = rows.join(F.broadcast(first_records), "_file").withColumn("_is_header", F.col("_id") == F.col("_header_id"))
-    record = F.map_from_arrays(F.col("_names"), F.col("_values"))
+    data = rows.join(F.broadcast(found), "_file")
+    data = data.withColumn("_is_header", (F.col("_part") == 0) & (F.col("_record") == F.col("_header")))
+
     # The header test guards each parse too: the optimizer may evaluate predicates on
     # parsed columns before the filter that drops header records.
-    headers = {f.name: (headers or {}).get(f.name, f.name) for f in schema.fields}
-
     def text_of(name: str) -> Column:
-        header = headers[name]
-        absent = F.raise_error(F.concat(F.lit(f"no column {header!r} in "), F.col("_file"))).cast("string")
-        return F.when(F.array_contains("_names", header), F.element_at(record, header)).otherwise(absent)
-
+        at = places[headers[name]]
+        absent = F.raise_error(F.concat(F.lit(f"no column {headers[name]!r} in "), F.col("_file"))).cast("string")
+        return F.when(F.col(at) >= 0, F.get("_values", at)).otherwise(absent)
+
+    # Each text is taken from its record once, then parsed.
+    wanted = [(f.name, text_of(f.name), f.dataType) for f in schema.fields]
+    wanted += [(name, F.get("_values", places[name]), T.StringType()) for name in others]
+    texts = data.select("_is_header", *[present_text(text, missing_tokens).alias(f"_text_{i}") for i, (_, text, _) in enumerate(wanted)])
     parsed = [
-        F.when(F.col("_is_header"), F.lit(None).cast(f.dataType))
-        .otherwise(parse_field(text_of(f.name), f.name, f.dataType, (formats or {}).get(f.name), missing_tokens))
-        .alias(f.name)
-        for f in schema.fields
+        F.when(F.col("_is_header"), F.lit(None).cast(dtype))
+        .otherwise(parse_field(F.col(f"_text_{i}"), name, dtype, (formats or {}).get(name)))
+        .alias(name)
+        for i, (name, _, dtype) in enumerate(wanted)
     ]
-    if other_columns:
-        found = first_records.select(F.explode("_names").alias("name")).distinct().collect()
-        others = sorted({row.name for row in found} - set(headers.values()))
-        parsed += [parse_field(F.element_at(record, name), name, T.StringType(), tokens=missing_tokens).alias(name) for name in others]
-    return data.where(~F.col("_is_header")).select(*parsed)
+    return texts.where(~F.col("_is_header")).select(*parsed)

@@ -210,3 +210,14 @@ def test_headers_without_a_name_or_used_twice(spark, tmp_path):
     row = read_csv_export(spark, str(tmp_path), PHASES, other_columns=True).first()
     assert (row["note"], row["note_1"], row["Unnamed: 6"], row["note_2"]) == ("a", "b", "c", "d")
     assert read_csv_export(spark, str(tmp_path), PHASES).first().day_name == "Friday"
+
+
+def test_records_are_read_by_place_and_files_looked_through_by_number(spark, tmp_path):
+    names = [f.name for f in PHASES.fields]
+    write_csv(str(tmp_path / "a.csv"), names, [["1", "2024-01-26", "Friday", "One"]])
+    write_csv(str(tmp_path / "b.csv"), names[::-1], [["Two", "Monday", "2024-01-29", "2"]])
+    found = read_csv_export(spark, str(tmp_path), PHASES)
+    assert sorted((row.line_no, row.day_name, row.phase_name) for row in found.collect()) == [(1, "Friday", "One"), (2, "Monday", "Two")]
+    # No map is built for each record, and no record is sorted to find the headers.
+    plan = found._jdf.queryExecution().toString()
+    assert "map_from_arrays" not in plan and "SortAggregate" not in plan
