@@ -50,7 +50,7 @@ def customer_facts(due: DataFrame, tables: Tables, runs: DataFrame, schedule: Ru
     parts = [
         due,
         expected_day_lines(tables.invoices, runs, schedule).drop("expected_day"),
-        recent_sales(tables.invoices, runs, schedule),
+        recent_sales(tables.invoices, runs, schedule, due),
         expected_day_responses(tables.surveys, runs, schedule)
         .drop("expected_day")
         .withColumnRenamed("customer_num", "customer_id"),

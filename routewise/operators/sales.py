@@ -65,12 +65,18 @@ def _sale_groups(invoices: DataFrame, schedule: RunSchedule) -> DataFrame:
     )
 
 
-def recent_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) -> DataFrame:
+def _due_bit(run_date: Column) -> Column:
+    """A run date's place among the 56 days of two route cycles."""
+    return F.pmod(F.unix_date(run_date), F.lit(56)).cast("int")
+
+
+def recent_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule, due: DataFrame | None = None) -> DataFrame:
     """Candidates for the last sale: run_date, customer_id and a ``sale`` that sorts by time.
 
     Only lines of a known customer inside the run's look-back window whose quantity is
     not 0; a null quantity counts as a sale. Ties on the time sort by invoice_no, then
-    line_no.
+    line_no. With ``due`` (run_date, customer_id), sales of run days on which their customer
+    is not due may be left out: most customers are due on few days of the cycle.
     """
     if schedule.is_single:
         # The window is a literal filter, and each line belongs to the one run day.
@@ -84,7 +90,13 @@ def recent_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule) ->
     hi = F.least(
         F.date_add(F.col("invoice_ts").cast("date"), schedule.lookback_days + 1), date_literal(schedule.last)
     )
-    candidates = groups.withColumn("run_date", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
+    days = F.sequence(lo, hi)
+    if due is not None:
+        # One number per customer, so a sale meets its customer once and not once per run day.
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), _due_bit(F.col("run_date")))
+        groups = groups.join(due.where("customer_id is not null").groupBy("customer_id").agg(F.bit_or(bit).alias("due")), "customer_id")
+        days = F.filter(days, lambda day: F.call_function("shiftright", F.col("due"), _due_bit(day)).bitwiseAND(1) == 1)
+    candidates = groups.withColumn("run_date", F.explode(F.when(lo <= hi, days)))
     windows = F.broadcast(runs.select("run_date", "run_midnight", "lookback_start"))
     recent = candidates.join(windows, "run_date").where(
         (F.col("invoice_ts") >= F.col("lookback_start")) & (F.col("invoice_ts") != F.col("run_midnight"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.text import reason_code
 from routewise.operators.history import late_data_report_changes
-from routewise.operators.sales import last_sales
+from routewise.operators.sales import last_sales, recent_sales
 from routewise.operators.schedule import resolved_runs
 from routewise.plans import jobs
 from routewise.runs import RunSchedule
@@ -59,3 +59,15 @@ def test_late_lines_change_weekend_worksheets_too(spark):
 def test_dotless_i_is_another_letter(spark):
     rows = spark.createDataFrame([("Credıt hold",), ("CREDIT HOLD",)], "reason string")
     assert [r[0] for r in rows.select(reason_code(F.col("reason"))).collect()] == ["Unlisted", "Credit hold"]
+
+
+def test_sales_are_only_spread_over_the_days_their_customer_is_due(spark):
+    tables = golden.tables(spark)
+    schedule = RunSchedule.daily("2024-01-22", "2024-02-02")
+    runs = resolved_runs(tables.phases, schedule, strict=False)
+    every = recent_sales(tables.invoices, runs, schedule).collect()
+    some = sorted({(row.run_date, row.customer_id) for row in every})[::7]
+    due = spark.createDataFrame(some, "run_date date, customer_id long")
+    found = recent_sales(tables.invoices, runs, schedule, due).collect()
+    assert len(every) > len(found) > 1
+    assert sorted(found) == sorted(row for row in every if (row.run_date, row.customer_id) in some)
