@@ -23,6 +23,7 @@ from routewise.operators.report import worksheets
 from routewise.operators.schedule import due_stops_for_runs, resolved_runs, route_day_codes
 from routewise.runs import RunSchedule
 from routewise.schema import MISSED_STOP, SERVED_RECENTLY
+from routewise.sources.scratch import stored
 from routewise.sources.tables import Tables
 
 FEATURES = [
@@ -119,7 +120,9 @@ def missed_stop_risk(
         F.lit(None).cast("boolean").alias("missed"),
         F.lit(None).cast("boolean").alias("served_recently"),
     )
-    feats = _history_features(past.unionByName(coming))
+    # The fit goes over the visits again and again, so worksheets and features are computed once.
+    visits = stored(past.unionByName(coming), "risk-visits")
+    feats = stored(_history_features(visits), "risk-features")
     labelled = feats.where(F.col("missed").isNotNull()).withColumn("label", F.col("missed").cast("double"))
     split = history.first + (history.last - history.first) * 4 / 5
     train = labelled.where(F.col("run_date") <= F.lit(split))

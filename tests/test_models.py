@@ -19,6 +19,8 @@ def test_risk_model_ranks_held_out_visits_better_than_chance(spark):
     rows = scores.collect()
     assert rows and all(0.0 <= r["miss_probability"] <= 1.0 for r in rows)
     assert len({r["customer_id"] for r in rows}) == len(rows)
+    # Scoring reads the stored features, not the invoices once more.
+    assert all("risk-features" in path for path in scores.inputFiles())
 
 
 def test_case_forecast_beats_naive_forecasts_on_held_out_visits(spark):
