@@ -141,9 +141,20 @@ def unscheduled_customer_invoices(invoices: DataFrame, stops: DataFrame) -> Data
     return per_customer.join(scheduled, "customer_id", "left_anti")
 
 
+def _visit_bit(phase: Column, day_of_week: Column) -> Column:
+    """A number with the bit of one of the cycle's 28 slots; null where the slot does not exist."""
+    at = (phase - 1) * 7 + day_of_week - 1
+    return F.when(phase.between(1, 4) & day_of_week.between(1, 7), F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")))
+
+
 def off_schedule_service(invoices: DataFrame, stops: DataFrame, phases: DataFrame) -> DataFrame:
-    """Invoice days of scheduled customers that are not one of their scheduled visit days."""
-    codes = route_day_codes(phases)
+    """Invoice days of scheduled customers that are not one of their scheduled visit days.
+
+    All slots of a customer are one number, so its invoice days meet the schedule in one narrow join.
+    """
+    bit = F.coalesce(F.bit_or(_visit_bit(F.col("phase"), F.col("day_of_week"))), F.lit(0))
+    calendar = route_day_codes(phases).where("valid").groupBy(F.col("cal_date").cast("date").alias("invoice_day")).agg(bit.alias("slots"))
+    visits = stops.where("customer_id is not null").groupBy("customer_id").agg(bit.alias("visits"))
     first, last = (phases.select(end("cal_date").cast("date")).scalar() for end in (F.min, F.max))
     days = (
         _dated_lines(invoices.where(F.col("invoice_ts").cast("date").between(first, last)))
@@ -151,15 +162,10 @@ def off_schedule_service(invoices: DataFrame, stops: DataFrame, phases: DataFram
         .groupBy("customer_id", "invoice_day")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(_cases()).alias("cases"))
     )
-    valid = codes.where("valid").select(F.col("cal_date").cast("date").alias("invoice_day"), "phase", "day_of_week")
-    days = days.join(valid, "invoice_day", "left")
-    customers = stops.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    slots = stops.select("customer_id", "phase", "day_of_week").distinct()
-    return (
-        days.join(customers, "customer_id", "left_semi")
-        .join(slots, ["customer_id", "phase", "day_of_week"], "left_anti")
-        .select("customer_id", "invoice_day", "lines", "cases")
-    )
+    # The calendar has one row per date.
+    placed = days.join(F.broadcast(calendar), "invoice_day", "left").join(visits, "customer_id")
+    scheduled = F.coalesce("slots", F.lit(0)).bitwiseAND(F.col("visits")) != 0
+    return placed.where(~scheduled).select("customer_id", "invoice_day", "lines", "cases")
 
 
 def checked_invoices(invoices: DataFrame) -> DataFrame:
