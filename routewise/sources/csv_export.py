@@ -3,8 +3,8 @@
 Export files may list their columns in any order, so a file's own header decides
 what each field is. Files are read by Spark's CSV reader as plain text fields (quoted
 fields may hold commas, doubled quotes and line breaks); each file's first record is
-its header, which says at which place each column stands, and the fields of every other record
-are cast to the declared types. A column without a header is called ``Unnamed: N`` after
+its header, which says at which place each column stands. Files with the same header are read
+together, and the fields of their other records are cast to the declared types. A column without a header is called ``Unnamed: N`` after
 its place, and the second of two equal headers gets ``_1``, the third ``_2``. Empty fields and missing-value tokens read as
 null; any other text that does not parse fails the job rather than becoming null.
 """
@@ -12,6 +12,8 @@ null; any other text that does not parse fails the job rather than becoming null
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import types as T
 
 from routewise.functions.text import null_missing_text
 
+LARGE_FILE = 8 * 1024 * 1024  # bytes from which a file's header is read on its own
+
 
 def present_text(text: Column, tokens: bool = True) -> Column:
     """Exported text, or null where it is missing.
@@ -63,32 +67,46 @@ def distinct_headers(names: Column) -> Column:
     return F.transform(filled, numbered)
 
 
-def _records(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None) -> tuple[DataFrame, DataFrame]:
-    """All records of the files as text fields, and each file's header, which is read at once."""
+def _first_records(rows: DataFrame) -> DataFrame:
+    """The first record of each file, found by looking through all of them."""
+    # Parts of a file are read front to back, so its header is the lowest record of the part at 0.
+    rows = rows.where("_part = 0").withColumn("_record", F.monotonically_increasing_id())
+    # The records are looked through by number alone; only the headers' own fields are kept.
+    first = rows.groupBy("_file").agg(F.min("_record").alias("_header"))
+    return rows.join(F.broadcast(first), "_file").where("_record = _header")
+
+
+def _records(spark: SparkSession, paths: str | Sequence[str], multiline: bool | None) -> tuple[DataFrame, dict[str, list[str]]]:
+    """All records of the files as text fields, and the header of each file, which is read at once."""
     paths = paths if isinstance(paths, str) else list(paths)
     if multiline is None:
         multiline = has_quoted_line_breaks(spark, paths)
-    raw = spark.read.options(header=False, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8").csv(paths)
-    # Parts of a file are read front to back, so its header is the lowest record of the part at 0.
+    reader = lambda header: spark.read.options(header=header, escape='"', multiLine=multiline, mode="FAILFAST", encoding="UTF-8")
+    raw = reader(False).csv(paths)
+    if not raw.columns:
+        return raw, {}
     rows = raw.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_part"),
-        F.monotonically_increasing_id().alias("_record"),
         F.array(*raw.columns).alias("_values"),
+        F.col("_metadata.file_size").alias("_size"),
     )
-    # The records are looked through by number alone; only the headers' own fields are kept.
-    first = rows.where("_part = 0").groupBy("_file").agg(F.min("_record").alias("_header"))
-    found = rows.where("_part = 0").join(F.broadcast(first), "_file").where("_record = _header")
-    headers = found.select("_file", "_header", distinct_headers(F.col("_values")).alias("_names"))
-    return rows, spark.createDataFrame(headers.toArrow(), headers.schema)
+    names = distinct_headers(F.col("_values")).alias("_names")
+    # Without their content, files are only listed. Reading a large one ends at its first record.
+    sizes = spark.read.format("binaryFile").load(paths).select("_metadata.file_path", "_metadata.file_size")
+    large = [row.file_path for row in sizes.where(F.col("file_size") >= LARGE_FILE).collect()]
+    first_of = lambda file: rows.where((F.col("_file") == file) & (F.col("_part") == 0)).select("_file", names).head(1)
+    with ThreadPoolExecutor(8) as pool:
+        found = [row for head in pool.map(first_of, large) for row in head]
+    if not sizes.where(F.col("file_size") < LARGE_FILE).isEmpty():
+        found += _first_records(rows.where(F.col("_size") < LARGE_FILE)).select("_file", names).collect()
+    return reader(True).schema(raw.schema).csv(paths), {row["_file"]: row["_names"] for row in found}
 
 
 def lacking_columns(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> list[str]:
     """Columns of ``schema`` that the header of at least one file does not have."""
     _, found = _records(spark, paths, None)
-    declared = F.array(*[F.lit(name) for name in schema.fieldNames()])
-    lacking = found.select(F.explode(F.array_except(declared, "_names")).alias("name")).distinct()
-    return sorted(row.name for row in lacking.collect())
+    return sorted({name for names in found.values() for name in schema.fieldNames() if name not in names})
 
 
 def read_csv_export(
@@ -111,36 +129,30 @@ def read_csv_export(
     for ``missing_tokens``. ``other_columns`` adds the columns that ``schema`` does not
     declare, as text; their names are read from the files at once.
     """
-    rows, found = _records(spark, paths, multiline)
+    records, found = _records(spark, paths, multiline)
     headers = {f.name: (headers or {}).get(f.name, f.name) for f in schema.fields}
-    others = []
-    if other_columns:
-        names = found.select(F.explode("_names").alias("name")).distinct().collect()
-        others = sorted({row.name for row in names} - set(headers.values()))
-    # Where each column stands is looked up once per file, so a record only takes its fields by place.
-    places = {name: f"_at_{i}" for i, name in enumerate([*dict.fromkeys(headers.values()), *others])}
-    found = found.select(
-        "_file", "_header", *[(F.array_position("_names", name) - 1).cast("int").alias(at) for name, at in places.items()]
-    )
-    # One row per file, a few hundred bytes each: far below any file's own size.
-    data = rows.join(F.broadcast(found), "_file")
-    data = data.withColumn("_is_header", (F.col("_part") == 0) & (F.col("_record") == F.col("_header")))
-
-    # The header test guards each parse too: the optimizer may evaluate predicates on
-    # parsed columns before the filter that drops header records.
-    def text_of(name: str) -> Column:
-        at = places[headers[name]]
-        absent = F.raise_error(F.concat(F.lit(f"no column {headers[name]!r} in "), F.col("_file"))).cast("string")
-        return F.when(F.col(at) >= 0, F.get("_values", at)).otherwise(absent)
-
-    # Each text is taken from its record once, then parsed.
-    wanted = [(f.name, text_of(f.name), f.dataType) for f in schema.fields]
-    wanted += [(name, F.get("_values", places[name]), T.StringType()) for name in others]
-    texts = data.select("_is_header", *[present_text(text, missing_tokens).alias(f"_text_{i}") for i, (_, text, _) in enumerate(wanted)])
-    parsed = [
-        F.when(F.col("_is_header"), F.lit(None).cast(dtype))
-        .otherwise(parse_field(F.col(f"_text_{i}"), name, dtype, (formats or {}).get(name)))
-        .alias(name)
-        for i, (name, _, dtype) in enumerate(wanted)
-    ]
-    return texts.where(~F.col("_is_header")).select(*parsed)
+    others = sorted({name for names in found.values() for name in names} - set(headers.values())) if other_columns else []
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, names in found.items():
+        layouts.setdefault(tuple(names), []).append(file)
+    if not layouts:
+        return spark.createDataFrame([], schema)
+    file = F.col("_metadata.file_path")
+
+    def typed(names: tuple[str, ...], files: list[str]) -> DataFrame:
+        """The records of files with the same header; other files are not opened."""
+        def text_of(name: str, needed: bool) -> Column:
+            if name in names:
+                return present_text(F.col(records.columns[names.index(name)]).cast("string"), missing_tokens)
+            return F.raise_error(F.concat(F.lit(f"no column {name!r} in "), file)).cast("string") if needed else F.lit(None).cast("string")
+
+        # Each text is taken from its record once, then parsed.
+        wanted = [(f.name, text_of(headers[f.name], True), f.dataType) for f in schema.fields]
+        wanted += [(name, text_of(name, False), T.StringType()) for name in others]
+        own = records.where(file.isin(files)) if len(layouts) > 1 else records
+        texts = own.select(*[text.alias(f"_text_{i}") for i, (_, text, _) in enumerate(wanted)])
+        return texts.select(
+            *[parse_field(F.col(f"_text_{i}"), name, dtype, (formats or {}).get(name)).alias(name) for i, (name, _, dtype) in enumerate(wanted)]
+        )
+
+    return reduce(DataFrame.unionByName, [typed(names, files) for names, files in layouts.items()])

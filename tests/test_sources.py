@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from routewise.schema import INVOICES, PHASES, REGION_LOOKUP, STOPS, WORKSHEET_COLUMNS
+from routewise.sources import csv_export
 from routewise.sources.csv_export import read_csv_export
 from routewise.sources.sink import read_worksheet, write_worksheet
 from routewise.sources.workbook import read_workbooks
@@ -221,3 +222,21 @@ def test_records_are_read_by_place_and_files_looked_through_by_number(spark, tmp
     # No map is built for each record, and no record is sorted to find the headers.
     plan = found._jdf.queryExecution().toString()
     assert "map_from_arrays" not in plan and "SortAggregate" not in plan
+
+
+def test_headers_of_large_files_are_read_alone_and_equal_ones_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "LARGE_FILE", 2000)
+    names = [f.name for f in PHASES.fields]
+    rows = [[str(i), "2024-01-26", "Friday", "One"] for i in range(400)]
+    write_csv(str(tmp_path / "large a.csv"), names, rows[:200])
+    write_csv(str(tmp_path / "large b.csv"), names[::-1], [row[::-1] for row in rows[200:390]])
+    write_csv(str(tmp_path / "small.csv"), names, rows[390:])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        found = read_csv_export(spark, str(tmp_path), PHASES)
+        assert sorted((row.line_no, row.day_name, row.phase_name) for row in found.collect()) == [(i, "Friday", "One") for i in range(400)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # Records are not joined with the headers: each order of columns is read as it stands.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan csv") == 2
