@@ -252,7 +252,8 @@ def merge_invoice_batch(batch: DataFrame, curated: str) -> None:
             .select("invoice_no", "line_no")
         )
         lines = lines.join(existing, ["invoice_no", "line_no"], "left_anti")
-    lines.write.mode("append").partitionBy("received_day").parquet(curated)
+    # Each day's lines come together first, so that a large batch does not write a file per task and day.
+    lines.hint("rebalance", F.col("received_day")).write.mode("append").partitionBy("received_day").parquet(curated)
 
 
 def read_curated_invoices(spark: SparkSession, curated: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from routewise.plans import maintenance
 from routewise.runs import RunSchedule
-from routewise.schema import WORKSHEET_COLUMNS
+from routewise.schema import INVOICES, WORKSHEET_COLUMNS
 from routewise.sources.tables import read_table
 from tests import golden
 from tests.helpers import data_dir
@@ -136,3 +136,18 @@ def test_run_days_are_written_without_a_join_on_the_date(spark, tmp_path):
         _write_run_days(rows, days, str(tmp_path / "days"))
     assert maintenance.read_run_day_table(spark, str(tmp_path / "days"), ["n"]).count() == 31
     assert spark.read.parquet(str(tmp_path / "days")).select("run_date").distinct().count() == 40
+
+
+def test_a_merged_batch_writes_each_day_as_few_files(spark, tmp_path):
+    day = F.expr("TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_interval(0, 0, 0, CAST(id % 3 AS INT))")
+    values = {"invoice_no": F.col("id"), "line_no": F.lit(1), "received_ts": day}
+    lines = spark.range(0, 600, 1, 6).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in INVOICES.fields]
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        maintenance.merge_invoice_batch(lines.union(lines), str(tmp_path / "curated"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("curated/received_day=*/*.parquet"))) == 3
+    assert sorted(row.invoice_no for row in maintenance.read_curated_invoices(spark, str(tmp_path / "curated")).collect()) == list(range(600))
