@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewise.functions.labels import (
@@ -21,7 +21,7 @@ from routewise.functions.labels import (
     label_no_sale,
 )
 from routewise.functions.text import null_missing_text
-from routewise.operators.sales import expected_day_lines, net_of, recent_sales
+from routewise.operators.sales import due_day_sales, expected_day_lines, net_of, recent_sales
 from routewise.operators.schedule import (
     due_lines,
     other_columns,
@@ -43,23 +43,24 @@ def customer_facts(due: DataFrame, tables: Tables, runs: DataFrame, schedule: Ru
     ``due`` has run_date, expected_day, customer_id and line_no; of further columns each
     customer's smallest value is kept.
 
-    Each task combines its rows before the single shuffle, so a customer with a large
-    share of all lines costs one row per task and run day.
+    For a range of run days, the invoice lines are combined by run day and customer beforehand,
+    and nearly all other rows are the only ones of their kind. So the facts are brought together
+    as they are: no task has to sort all that it reads only to combine little of it.
     """
     kept = [c for c in due.columns if c not in ("run_date", "expected_day", "customer_id", "line_no")]
-    parts = [
-        due,
-        expected_day_lines(tables.invoices, runs, schedule).drop("expected_day"),
-        recent_sales(tables.invoices, runs, schedule, due),
-        expected_day_responses(tables.surveys, runs, schedule)
-        .drop("expected_day")
-        .withColumnRenamed("customer_num", "customer_id"),
-    ]
-    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if schedule.is_single:
+        matches = expected_day_lines(tables.invoices, runs, schedule).drop("expected_day").withColumn("lines", F.lit(1).cast("long"))
+        sales = [matches, recent_sales(tables.invoices, runs, schedule)]
+    else:
+        sales = [due_day_sales(tables.invoices, runs, schedule, due)]
+    responses = expected_day_responses(tables.surveys, runs, schedule).drop("expected_day").withColumnRenamed("customer_num", "customer_id")
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [due, *sales, responses])
+    if not schedule.is_single:
+        facts = facts.repartition("run_date", "customer_id")
     grouped = facts.groupBy("run_date", "customer_id").agg(
         F.min("expected_day").alias("expected_day"),
         F.min("line_no").alias("line_no"),
-        F.count("cases").alias("lines"),
+        F.sum("lines").alias("lines"),
         F.sum("cases").alias("cases"),
         F.max("sale").alias("sale"),
         F.min("response").alias("response"),
@@ -72,7 +73,7 @@ def customer_facts(due: DataFrame, tables: Tables, runs: DataFrame, schedule: Ru
         "line_no",
         *kept,
         F.struct(
-            (F.col("lines") > 0).alias("sold"),
+            (F.coalesce("lines", F.lit(0)) > 0).alias("sold"),
             net_of(F.col("cases")).alias("net_sales"),
             F.col("sale.invoice_ts").alias("last_sale_ts"),
             F.col("sale.total_cases").alias("last_sale_amount"),
@@ -82,6 +83,28 @@ def customer_facts(due: DataFrame, tables: Tables, runs: DataFrame, schedule: Ru
     )
 
 
+def outcome_columns() -> dict[str, Column]:
+    """How the worksheet judges a visit, from the ``_facts`` of its run day and customer."""
+    sale_made, last_sale_date = flag_sale_made(F.col("_facts.sold")), label_no_sale(F.col("_facts.last_sale_ts"))
+    status = classify_service(sale_made, F.col("_facts.last_sale_amount"))
+    columns = {
+        "sale_made": sale_made,
+        "net_sales": F.col("_facts.net_sales"),
+        "last_sale_date": last_sale_date,
+        "last_sale_amount": F.col("_facts.last_sale_amount"),
+        "service_status": status,
+        "survey_result": classify_outcome(F.col("_facts.reason"), last_sale_date, status),
+    }
+    return {name: column.alias(name) for name, column in columns.items()}
+
+
+def run_day_outcomes(tables: Tables, schedule: RunSchedule) -> DataFrame:
+    """The judgement of every visit in :func:`worksheets`, without what the stops and the lookup say of it."""
+    runs = resolved_runs(tables.phases, schedule, strict=False)
+    facts = customer_facts(due_lines(tables.stops, runs), tables, runs, schedule)
+    return facts.select("run_date", "customer_id", *outcome_columns().values())
+
+
 def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFrame:
     """Worksheet rows of every run day of ``schedule``, with ``run_date`` and the survey reason.
 
@@ -94,23 +117,20 @@ def worksheets(tables: Tables, schedule: RunSchedule, *, strict: bool) -> DataFr
     w = with_stop_columns(customer_facts(due_lines(stops, runs), tables, runs, schedule), stops, runs)
     w = with_regions(w, region_lookup)
 
-    sold, net_sales = F.col("_facts.sold"), F.col("_facts.net_sales")
-    sale_made = flag_sale_made(sold)
-    last_sale_date = label_no_sale(F.col("_facts.last_sale_ts"))
-    status = classify_service(sale_made, F.col("_facts.last_sale_amount"))
+    judged = outcome_columns()
     return w.select(
         "run_date",
         *STOP_COLUMNS,
         *LOOKUP_COLUMNS,
         "expected_day",
-        F.when(sold, F.col("expected_day")).alias("invoice_on_expected_day"),
-        sale_made.alias("sale_made"),
-        net_sales.alias("net_sales"),
-        flag_positive_sale(net_sales).alias("positive_sale"),
-        last_sale_date.alias("last_sale_date"),
-        F.col("_facts.last_sale_amount").alias("last_sale_amount"),
-        status.alias("service_status"),
-        classify_outcome(F.col("_facts.reason"), last_sale_date, status).alias("survey_result"),
+        F.when(F.col("_facts.sold"), F.col("expected_day")).alias("invoice_on_expected_day"),
+        judged["sale_made"],
+        judged["net_sales"],
+        flag_positive_sale(F.col("_facts.net_sales")).alias("positive_sale"),
+        judged["last_sale_date"],
+        judged["last_sale_amount"],
+        judged["service_status"],
+        judged["survey_result"],
         F.col("_facts.reason").alias("_survey_reason"),
         F.col("_facts.response_id").alias("_response_id"),
         F.col("_facts.last_sale_ts").alias("_last_sale_ts"),
@@ -137,9 +157,7 @@ def worksheets_by_valid_schedule(history: DataFrame, tables: Tables, schedule: R
     )
     facts = customer_facts(due, tables, runs, schedule).select("*", "slot.*")
     regions = territory_regions(tables.region_lookup).select("territory", "region")
-    sale_made = flag_sale_made(F.col("_facts.sold"))
-    status = classify_service(sale_made, F.col("_facts.last_sale_amount"))
-    last_sale_date = label_no_sale(F.col("_facts.last_sale_ts"))
+    judged = outcome_columns()
     return facts.join(regions, "territory", "left").select(
         "run_date",
         "customer_id",
@@ -147,9 +165,9 @@ def worksheets_by_valid_schedule(history: DataFrame, tables: Tables, schedule: R
         "territory",
         "route_code",
         "region",
-        sale_made.alias("sale_made"),
-        status.alias("service_status"),
-        classify_outcome(F.col("_facts.reason"), last_sale_date, status).alias("survey_result"),
+        judged["sale_made"],
+        judged["service_status"],
+        judged["survey_result"],
     )
 
 

@@ -70,6 +70,17 @@ def _due_bit(run_date: Column) -> Column:
     return F.pmod(F.unix_date(run_date), F.lit(56)).cast("int")
 
 
+def _due_days(due: DataFrame) -> DataFrame:
+    """Each known customer's due run days, as the bits of one number ``due`` (see :func:`_due_bit`)."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _due_bit(F.col("run_date")))
+    return due.where("customer_id is not null").groupBy("customer_id").agg(F.bit_or(bit).alias("due"))
+
+
+def _only_due(days: Column) -> Column:
+    """Those of the run dates ``days`` that may be due by the number ``due``."""
+    return F.filter(days, lambda day: F.call_function("shiftright", F.col("due"), _due_bit(day)).bitwiseAND(1) == 1)
+
+
 def recent_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule, due: DataFrame | None = None) -> DataFrame:
     """Candidates for the last sale: run_date, customer_id and a ``sale`` that sorts by time.
 
@@ -93,9 +104,7 @@ def recent_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule, du
     days = F.sequence(lo, hi)
     if due is not None:
         # One number per customer, so a sale meets its customer once and not once per run day.
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), _due_bit(F.col("run_date")))
-        groups = groups.join(due.where("customer_id is not null").groupBy("customer_id").agg(F.bit_or(bit).alias("due")), "customer_id")
-        days = F.filter(days, lambda day: F.call_function("shiftright", F.col("due"), _due_bit(day)).bitwiseAND(1) == 1)
+        groups, days = groups.join(_due_days(due), "customer_id"), _only_due(days)
     candidates = groups.withColumn("run_date", F.explode(F.when(lo <= hi, days)))
     windows = F.broadcast(runs.select("run_date", "run_midnight", "lookback_start"))
     recent = candidates.join(windows, "run_date").where(
@@ -138,6 +147,45 @@ def expected_day_lines(invoices: DataFrame, runs: DataFrame, schedule: RunSchedu
     )
 
 
+def due_day_sales(invoices: DataFrame, runs: DataFrame, schedule: RunSchedule, due: DataFrame) -> DataFrame:
+    """What the invoices say of each run day's due customers: run_date, customer_id, lines, cases, sale.
+
+    ``lines`` and ``cases`` are the number and quantity of the :func:`expected_day_lines`,
+    ``sale`` is the latest of the :func:`recent_sales`. Each line meets its customer's due days
+    first, so only the few run days that it can matter for are looked at, and all that follows
+    stays with the customer. Other customers, and other days, may have rows too.
+    """
+    totals = [F.count("cases").alias("lines"), F.sum("cases").alias("cases")]
+    nobody = expected_day_lines(invoices.where("customer_id is null"), runs, schedule).groupBy("run_date", "customer_id").agg(*totals)
+    lines = invoices.where(
+        (F.col("received_ts") <= ts_literal(schedule.latest_run_ts))
+        & (F.col("invoice_ts") >= ts_literal(min(schedule.earliest_lookback, schedule.earliest_expected_day)))
+        & F.col("customer_id").isNotNull()
+    ).select("customer_id", "invoice_ts", "invoice_no", "line_no", "total_cases", first_run_date(F.col("received_ts"), schedule).alias("first_run_date"))
+    lo = F.greatest(F.col("first_run_date"), date_literal(schedule.first))
+    # A Monday's expected day is three days before it.
+    reach = max(schedule.lookback_days + 1, 3)
+    hi = F.least(F.date_add(F.col("invoice_ts").cast("date"), reach), date_literal(schedule.last))
+    # The limits are compared first, because a sequence may also run backwards.
+    days = F.when(lo <= hi, _only_due(F.sequence(lo, hi)))
+    windows = F.broadcast(runs.select("run_date", "run_midnight", "lookback_start", "expected_day"))
+    # One short row per customer is looked up, so the many lines need no sort.
+    seen = lines.join(_due_days(due).hint("shuffle_hash"), "customer_id").withColumn("run_date", F.explode(days)).join(windows, "run_date")
+    recent = (
+        (F.col("invoice_ts") >= F.col("lookback_start"))
+        & (F.col("invoice_ts") != F.col("run_midnight"))
+        & ~F.col("total_cases").eqNullSafe(0.0)
+    )
+    known = seen.select(
+        "run_date",
+        "customer_id",
+        F.when(F.col("invoice_ts") == F.col("expected_day"), F.coalesce("total_cases", F.lit(0.0))).alias("cases"),
+        F.when(recent, F.struct("invoice_ts", "invoice_no", "line_no", "total_cases")).alias("sale"),
+    ).where("cases is not null or sale is not null")
+    known = known.groupBy("run_date", "customer_id").agg(*totals, F.max("sale").alias("sale"))
+    return known.unionByName(nobody, allowMissingColumns=True)
+
+
 def net_of(cases: Column) -> Column:
     """Net sales from a customer's summed cases, half to even; null for the null customer."""
     return F.when(F.col("customer_id").isNull(), F.lit(None).cast("double")).otherwise(round_cases(cases))

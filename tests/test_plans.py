@@ -4,9 +4,11 @@ import contextlib
 import io
 import re
 
+from routewise.operators.history import range_worksheets
 from routewise.operators.report import service_report
 from routewise.plans import jobs
 from routewise.plans.defaults import RUN_TS
+from routewise.runs import RunSchedule
 from routewise.sources.tables import read_tables
 from tests.helpers import data_dir
 
@@ -16,10 +18,10 @@ def plan_text(df) -> str:
     return explained(df)
 
 
-def explained(df) -> str:
+def explained(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -56,3 +58,10 @@ def test_worksheet_facts_are_shuffled_once(spark):
     keys = [re.sub(r"#\d+L?", "", key) for key in keys]
     # The facts; the picked lines and their stops; the worksheet rows, the lookup and its rows by territory.
     assert sorted(keys) == ["line_no", "line_no", "run_date, customer_id", "territory", "territory"]
+
+
+def test_range_facts_are_not_sorted_before_they_are_brought_together(spark):
+    schedule = RunSchedule.daily("2024-01-08", "2024-03-29")
+    facts = explained(range_worksheets(read_tables(spark, data_dir("sf0.001")), schedule).select("customer_id", "survey_result"), "simple")
+    together = re.findall(r"Exchange hashpartitioning\(run_date#.*\n(.*)", facts)
+    assert together and not any("SortAggregate" in below for below in together)

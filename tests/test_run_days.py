@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.text import reason_code
 from routewise.operators.history import late_data_report_changes
-from routewise.operators.sales import last_sales, recent_sales
+from routewise.operators.sales import due_day_sales, expected_day_lines, last_sales, recent_sales
 from routewise.operators.schedule import resolved_runs
 from routewise.plans import jobs
 from routewise.runs import RunSchedule
@@ -71,3 +71,25 @@ def test_sales_are_only_spread_over_the_days_their_customer_is_due(spark):
     found = recent_sales(tables.invoices, runs, schedule, due).collect()
     assert len(every) > len(found) > 1
     assert sorted(found) == sorted(row for row in every if (row.run_date, row.customer_id) in some)
+
+
+def test_due_day_sales_hold_the_lines_of_the_expected_day_and_the_last_sale(spark):
+    # Made-up lines: one without a customer, and one of quantity 0, which is a visit but no sale.
+    on_friday = [(9001, 1, None), (9002, 1, 1)]
+    friday, night = dt.datetime(2024, 1, 26), dt.datetime(2024, 1, 27, 3)
+    lines = [(no, line, customer, friday, 0.0 if customer else 2.0, 1.0, "P1", night) for no, line, customer in on_friday]
+    tables = golden.tables(spark)
+    invoices = tables.invoices.union(spark.createDataFrame(lines, tables.invoices.schema))
+    schedule = RunSchedule(dt.date(2024, 1, 22), dt.date(2024, 2, 2), dt.time(8))
+    runs = resolved_runs(tables.phases, schedule, strict=False)
+    matches = expected_day_lines(invoices, runs, schedule).groupBy("run_date", "customer_id").agg(
+        F.count("cases").alias("lines"), F.sum("cases").alias("cases")
+    )
+    sales = recent_sales(invoices, runs, schedule).groupBy("run_date", "customer_id").agg(F.max("sale").alias("sale"))
+    wanted = {(r.run_date, r.customer_id): [r.lines, r.cases, None] for r in matches.collect()}
+    for row in sales.collect():
+        wanted.setdefault((row.run_date, row.customer_id), [0, None, None])[2] = row.sale
+    due = spark.createDataFrame(list(wanted), "run_date date, customer_id long")
+    found = {(r.run_date, r.customer_id): [r.lines, r.cases, r.sale] for r in due_day_sales(invoices, runs, schedule, due).collect()}
+    assert found == wanted
+    assert (dt.date(2024, 1, 29), None) in found and found[dt.date(2024, 1, 29), 1][0] > 0
