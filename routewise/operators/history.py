@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.calendar import week_start
 from routewise.operators.common import null_safe_join
-from routewise.operators.report import worksheets
+from routewise.operators.report import run_day_outcomes, worksheets
 from routewise.runs import RunSchedule, date_literal
 from routewise.schema import MISSED_STOP, NON_BUY, SERVED_RECENTLY, YES
 from routewise.sources.tables import Tables
@@ -265,12 +265,12 @@ def late_data_report_changes(tables: Tables, schedule: RunSchedule) -> DataFrame
     received by T when ``least(received_ts, stamp) <= T``, so one rewrite of the
     receipt time serves every run day of the range at once.
     """
-    known = range_worksheets(tables, schedule)
+    known = run_day_outcomes(tables, schedule)
     on_time = tables.replace(
         invoices=tables.invoices.withColumn("received_ts", F.least("received_ts", "invoice_ts")),
         surveys=tables.surveys.withColumn("received_ts", F.least("received_ts", "completed_ts")),
     )
-    final = range_worksheets(on_time, schedule).select(
+    final = run_day_outcomes(on_time, schedule).select(
         "run_date", "customer_id", *[F.col(c).alias(f"final_{c}") for c in COMPARED]
     )
     joined = null_safe_join(known, final, ["run_date", "customer_id"], how="inner", null_safe=["customer_id"])
