@@ -79,7 +79,8 @@ def test_due_day_sales_hold_the_lines_of_the_expected_day_and_the_last_sale(spar
     friday, night = dt.datetime(2024, 1, 26), dt.datetime(2024, 1, 27, 3)
     lines = [(no, line, customer, friday, 0.0 if customer else 2.0, 1.0, "P1", night) for no, line, customer in on_friday]
     tables = golden.tables(spark)
-    invoices = tables.invoices.union(spark.createDataFrame(lines, tables.invoices.schema))
+    columns = ", ".join(f"{name} {kind}" for name, kind in tables.invoices.dtypes)
+    invoices = tables.invoices.union(spark.createDataFrame(lines, columns))
     schedule = RunSchedule(dt.date(2024, 1, 22), dt.date(2024, 2, 2), dt.time(8))
     runs = resolved_runs(tables.phases, schedule, strict=False)
     matches = expected_day_lines(invoices, runs, schedule).groupBy("run_date", "customer_id").agg(
